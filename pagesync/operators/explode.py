@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 PAGE_COLUMNS = ["import_id", "entity", "account", "run_id", "page", "status"]
 
 
-def check_pages(raw: DataFrame) -> DataFrame:
+def check_pages(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     """Raw-log rows with `reason` (NULL for a valid page) and `docs` (array<variant>)."""
-    parsed = raw.select(*PAGE_COLUMNS, "response_json",
+    keep = [c for c in keep if c not in PAGE_COLUMNS and c != "response_json"]
+    parsed = raw.select(*PAGE_COLUMNS, *keep, "response_json",
                         F.try_parse_json("response_json").alias("_v"))
     docs = F.try_variant_get("_v", "$", "array<variant>")
     body = F.col("response_json")
@@ -26,7 +27,7 @@ def check_pages(raw: DataFrame) -> DataFrame:
         .when(F.col("_v").isNull(), F.lit("malformed_json"))
         .when(docs.isNull(), F.lit("not_array"))
     )
-    return parsed.select(*PAGE_COLUMNS, reason.alias("reason"),
+    return parsed.select(*PAGE_COLUMNS, *keep, reason.alias("reason"),
                          F.when(reason.isNull(), docs).alias("docs"))
 
 

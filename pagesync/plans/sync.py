@@ -34,21 +34,28 @@ def entity_pages(raw: DataFrame, spec: EntitySpec) -> DataFrame:
 
 def stage(raw: DataFrame, spec: EntitySpec, fields: list[str] | None = None) -> DataFrame:
     """Documents of `spec`'s pages flattened, with contract `reasons`, plus one row per
-    rejected page (`reason` set, `pos` NULL). Reads the raw log once."""
+    rejected page (`reason` set, `pos` NULL). Reads the raw log once. The page's HTTP
+    status is kept as `http_status`, since documents have a `status` field."""
     rows = pages_and_documents(entity_pages(raw, spec))
-    staged = rows.select(*PAGE_COLUMNS, "reason", "pos",
+    page_cols = [F.col(c).alias(PAGE_ALIASES.get(c, c)) for c in PAGE_COLUMNS]
+    staged = rows.select(*page_cols, "reason", "pos",
                          *staged_fields(F.col("doc"), spec, fields))
     return staged.withColumn(
         "reasons", F.when(F.col("pos").isNotNull(), contract_reasons(spec)))
 
 
+# Page columns renamed in staging, where a document field has the same name.
+PAGE_ALIASES = {"status": "http_status"}
+
+
 def staged_documents(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("pos").isNotNull())
 
 
 def rejected_pages(staged: DataFrame) -> DataFrame:
     return (staged.where(F.col("reason").isNotNull())
-            .select("import_id", "entity", "account", "run_id", "page", "status", "reason"))
+            .select("import_id", "entity", "account", "run_id", "page",
+                    F.col("http_status").alias("status"), "reason"))
 
 
 def rejected_documents(staged: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs keep their checkpoints and run outputs under it, never in a machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for run outputs")
     if spark.sparkContext.getCheckpointDir() is None:
