@@ -34,7 +34,14 @@ from pagesync.session import run_dir
 from pagesync.sources import landing
 from pagesync.sources.tables import read_table, write_and_read, write_table
 from pagesync.sources.targets import empty_target, write_clustered
-from pagesync.spec import EXPENSES, INVOICES, EntitySpec
+from pagesync.spec import (
+    EXPENSES, INVOICES, PAGE_FETCH_SCHEMA, RAW_LOG_SCHEMA, TOKEN_LOG_SCHEMA,
+    TOKEN_RESPONSE_SCHEMA, EntitySpec,
+)
+from pagesync.streaming import landing as stream_landing
+from pagesync.streaming import live
+from pagesync.streaming.batches import table_stream
+from pagesync.streaming.sync import sync_folder_incremental
 
 # Base URL of the listing API that page requests address.
 API_BASE_URL = "https://books.ledgerly.test/api/v3/accounts/"
@@ -464,10 +471,75 @@ def sample_pages_for_audit(spark: SparkSession, folder: str) -> DataFrame:
     return approx.sample_pages(_raw(spark, folder), seed=7)
 
 
+# ------------------------------------------------------------------ streaming
+
+
+def sync_invoices_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply landed invoice pages to the invoice target micro-batch by micro-batch."""
+    return sync_folder_incremental(spark, folder, _target(spark, folder, INVOICES), INVOICES,
+                                   run_dir(spark, "incremental-invoices"))
+
+
+def sync_expenses_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply landed expense pages to the expense target micro-batch by micro-batch."""
+    return sync_folder_incremental(spark, folder, _target(spark, folder, EXPENSES), EXPENSES,
+                                   run_dir(spark, "incremental-expenses"))
+
+
+def stream_invoice_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Subtotal per issuer and month, replaced after each incrementally applied batch."""
+    out = run_dir(spark, "monthly-totals")
+    root, after = live.monthly_totals_writer(out)
+    sync_folder_incremental(spark, folder, _target(spark, folder, INVOICES), INVOICES, out,
+                            after_batch=after)
+    return live.latest_totals(spark, root)
+
+
+def stream_land_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each recorded page response once as it arrives, restartable."""
+    out = run_dir(spark, "stream-land")
+    return stream_landing.stream_land(
+        table_stream(spark, folder, "page_fetches", PAGE_FETCH_SCHEMA), _raw(spark, folder),
+        out, f"{out}/checkpoint")
+
+
+def stream_ingest_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract and append each recorded token reply as it arrives, restartable."""
+    out = run_dir(spark, "stream-tokens")
+    rows = stream_landing.stream_tokens(
+        table_stream(spark, folder, "token_responses", TOKEN_RESPONSE_SCHEMA),
+        read_table(spark, folder, "token_log"), TOKEN_ACTOR, out, f"{out}/checkpoint")
+    return rows.select("response_id", "token_id", "account", "token", "used_flg", "crtd_dt",
+                       "crtd_by")
+
+
+def stream_latest_token(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's newest token, kept current while the token log grows."""
+    out = run_dir(spark, "stream-latest-token")
+    stream = table_stream(spark, folder, "token_log", TOKEN_LOG_SCHEMA)
+    return live.keep_current(live.latest_token_stream(stream), out, f"{out}/checkpoint")
+
+
+def stream_page_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running landed-page counts per account, entity and status."""
+    out = run_dir(spark, "stream-status")
+    stream = table_stream(spark, folder, "raw_pages", RAW_LOG_SCHEMA)
+    return live.keep_current(live.page_status_stream(stream), out, f"{out}/checkpoint")
+
+
+def stream_document_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Change feed of accepted document landings, kept by a stateful stream."""
+    out = run_dir(spark, "stream-feed")
+    stream = table_stream(spark, folder, "raw_pages", RAW_LOG_SCHEMA)
+    return live.change_feed_stream(stream, out, f"{out}/checkpoint")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "annotations", "approx", "reports", "landing", "tok",
     "read_table", "write_and_read", "write_table", "run_dir", "sync", "stage",
     "staged_documents", "accepted_typed", "entity_pages", "rejected_documents",
     "checked_fields", "last_write_wins", "empty_target", "write_clustered", "EntitySpec",
     "EXPENSES", "INVOICES", "DEFAULT_NOW", "SYNC_ACTOR", "TOKEN_ACTOR", "API_BASE_URL",
-    "PAGES_PER_RUN")]
+    "PAGES_PER_RUN", "PAGE_FETCH_SCHEMA", "RAW_LOG_SCHEMA", "TOKEN_LOG_SCHEMA",
+    "TOKEN_RESPONSE_SCHEMA", "stream_landing", "live", "table_stream",
+    "sync_folder_incremental")]

@@ -47,8 +47,9 @@ def token_rows(responses: DataFrame, start_id: int, now, actor: str,
     Every reply whose token fits the log column gives a row, a NULL token included;
     token_id runs from `start_id` in order of (received_at, response_id).
     """
+    extra = [c for c in keep if c not in ("response_id", "account", "received_at", "token")]
     ext = responses.select("response_id", "account", "received_at",
-                           extract_token(F.col("body")).alias("token"), *keep)
+                           extract_token(F.col("body")).alias("token"), *extra)
     too_long = F.octet_length("token") > TOKEN_MAX_BYTES
     fits = ext.where(~too_long | F.col("token").isNull())
     numbered = assign_ids(fits, "token_id", start_id, ["received_at", "response_id"])
