@@ -31,7 +31,7 @@ from pagesync.plans.sync import (
     stage, staged_documents, sync,
 )
 from pagesync.session import run_dir
-from pagesync.sources import landing
+from pagesync.sources import fetch, landing
 from pagesync.sources.tables import read_table, write_and_read, write_table
 from pagesync.sources.targets import empty_target, write_clustered
 from pagesync.spec import (
@@ -471,6 +471,95 @@ def sample_pages_for_audit(spark: SparkSession, folder: str) -> DataFrame:
     return approx.sample_pages(_raw(spark, folder), seed=7)
 
 
+# ------------------------------------------------------------------ fetching
+
+
+def _authorized(spark, folder, entity=None):
+    req = page_requests(spark, folder)
+    if entity is not None:
+        req = req.where(F.col("entity") == entity)
+    auth = tok.authorize_requests(req, read_table(spark, folder, "token_log"))
+    return auth.join(req.select("account", "entity", "page", "ordinal"),
+                     ["account", "entity", "page"])
+
+
+def _recorded_fetches(spark, folder):
+    """The newest recorded fetch run, as the transport's answers."""
+    return read_table(spark, folder, "page_fetches")
+
+
+def _recorded_landings(spark, folder):
+    """The newest landed body of every (account, entity, page), as recorded answers."""
+    raw = _raw(spark, folder)
+    newest = raw.groupBy("account", "entity", "page").agg(
+        F.max_by(F.struct("created_at", "status", "response_json"), "import_id").alias("r"))
+    return newest.select("account", "entity", "page", F.lit(1).alias("attempt"),
+                         F.col("r.created_at").alias("fetched_at"), F.col("r.status").alias("status"),
+                         F.lit("application/json").alias("content_type"),
+                         F.encode(F.col("r.response_json"), "UTF-8").alias("body"))
+
+
+def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every authorized page request answered by the transport, one row per response.
+
+    Offline, the transport replays the newest recorded fetch run; `HttpTransport` sends
+    the same requests to the API from the executors.
+    """
+    return fetch.fetch_pages(_authorized(spark, folder),
+                             fetch.RecordedTransport(_recorded_fetches(spark, folder)))
+
+
+def fetch_all_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Page through every listing until a page is short or fails, replaying the newest
+    landed body of each page as the API's answer."""
+    return fetch.fetch_all_pages(_authorized(spark, folder),
+                                 fetch.RecordedTransport(_recorded_landings(spark, folder)))
+
+
+def retry_throttled_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-request pages answered 429 or 5xx with back-off, up to three attempts, and land
+    each answer; returns the landed retries."""
+    fetches = _recorded_fetches(spark, folder)
+    first = fetches.where(F.col("attempt") == 1).dropDuplicates(["request_id", "attempt"])
+    authorized = _authorized(spark, folder)
+    retries = fetch.retry_throttled(first, authorized,
+                                    lambda a: fetch.RecordedTransport(fetches, attempt=a),
+                                    max_tries=3, backoff=0.1)
+    ids = first.select("account", "entity", "page", "request_id")
+    answers = retries.join(ids, ["account", "entity", "page"])
+    out = run_dir(spark, "retry")
+    rows, rejects = landing.land_responses(answers, _raw(spark, folder), DEFAULT_NOW)
+    rows = write_and_read(rows, f"{out}/new_rows")
+    write_table(rejects, f"{out}/quarantine/encoding")
+    landing.append_raw(rows, f"{out}/raw_log")
+    return rows
+
+
+def _fetch_and_sync(spark, folder, spec, min_interval):
+    authorized = _authorized(spark, folder, spec.entity)
+    transport = fetch.RecordedTransport(_recorded_fetches(spark, folder))
+    got = fetch.fetch_pages(authorized, transport).join(
+        authorized.select("account", "entity", "page", F.col("ordinal").alias("request_id")),
+        ["account", "entity", "page"])
+    out = run_dir(spark, f"fetch-{spec.entity}")
+    rows, rejects = landing.land_responses(got, _raw(spark, folder), DEFAULT_NOW)
+    rows = write_and_read(rows, f"{out}/new_rows")
+    write_table(rejects, f"{out}/quarantine/encoding")
+    landing.append_raw(rows, f"{out}/raw_log")
+    return sync(rows, _target(spark, folder, spec), spec, f"{out}/sync").target
+
+
+def fetch_and_sync_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest token per account, request invoice pages 1..3, land, then sync them."""
+    return _fetch_and_sync(spark, folder, INVOICES, 0.0)
+
+
+def fetch_and_sync_expenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest token per account, request expense pages 1..3 (paced per page when sent over
+    HTTP), land, then sync them."""
+    return _fetch_and_sync(spark, folder, EXPENSES, 0.5)
+
+
 # ------------------------------------------------------------------ streaming
 
 
@@ -542,4 +631,4 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "EXPENSES", "INVOICES", "DEFAULT_NOW", "SYNC_ACTOR", "TOKEN_ACTOR", "API_BASE_URL",
     "PAGES_PER_RUN", "PAGE_FETCH_SCHEMA", "RAW_LOG_SCHEMA", "TOKEN_LOG_SCHEMA",
     "TOKEN_RESPONSE_SCHEMA", "stream_landing", "live", "table_stream",
-    "sync_folder_incremental")]
+    "sync_folder_incremental", "fetch")]
