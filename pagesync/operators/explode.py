@@ -13,9 +13,24 @@ from pyspark.sql import functions as F
 PAGE_COLUMNS = ["import_id", "entity", "account", "run_id", "page", "status"]
 
 
+def spread(raw: DataFrame) -> DataFrame:
+    """Give a batch scan at least one partition per core before the bodies are parsed.
+
+    Parsing dominates the cost of a page, and a small raw log can come in fewer splits
+    than there are cores. A large log already has many splits and is left as it is.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def check_pages(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     """Raw-log rows with `reason` (NULL for a valid page) and `docs` (array<variant>)."""
     keep = [c for c in keep if c not in PAGE_COLUMNS and c != "response_json"]
+    raw = spread(raw.select(*PAGE_COLUMNS, *keep, "response_json"))
     parsed = raw.select(*PAGE_COLUMNS, *keep, "response_json",
                         F.try_parse_json("response_json").alias("_v"))
     docs = F.try_variant_get("_v", "$", "array<variant>")

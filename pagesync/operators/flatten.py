@@ -12,17 +12,34 @@ from pagesync.spec import STAGED_MAX_BYTES, EntitySpec
 SINGLE_MATCH_FIELDS = {"tags"}
 
 
-def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None) -> list[Column]:
-    """One staged text column per field of `spec` (or the listed subset), in spec order.
+STRUCT_COLUMN = "_st"
+
+
+def _wanted(spec: EntitySpec, fields: list[str] | None) -> list[str]:
+    return [f for f in spec.fields if fields is None or f in fields]
+
+
+def with_text_struct(df: DataFrame, spec: EntitySpec, fields: list[str] | None = None,
+                     doc: str = "doc") -> DataFrame:
+    """Add the document cast once to a struct of strings, in its own column.
 
-    The document is cast once to a struct of strings; only values that look like a
-    container are looked up again to tell a JSON object from a string starting with '{'.
-    A non-object element casts to NULL, so all its fields stage as NULL.
+    Being its own column keeps the cast from being repeated inside every field that
+    reads it; a non-object element casts to NULL, so all its fields stage as NULL.
     """
-    wanted = [f for f in spec.fields if fields is None or f in fields]
-    keys = sorted({spec.path(f) for f in wanted if f not in SINGLE_MATCH_FIELDS})
+    keys = sorted({spec.path(f) for f in _wanted(spec, fields) if f not in SINGLE_MATCH_FIELDS})
     struct_type = "struct<" + ",".join(f"`{k}`:string" for k in keys) + ">"
-    st = doc.try_cast(struct_type)
+    return df.withColumn(STRUCT_COLUMN, F.col(doc).try_cast(struct_type))
+
+
+def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None) -> list[Column]:
+    """One staged text column per field of `spec` (or the listed subset), in spec order,
+    over a DataFrame prepared by `with_text_struct`.
+
+    Only values that look like a container are looked up again in the document, to tell
+    a JSON object from a string that starts with '{'.
+    """
+    wanted = _wanted(spec, fields)
+    st = F.col(STRUCT_COLUMN)
     cols = []
     for f in wanted:
         if f in SINGLE_MATCH_FIELDS:
@@ -42,4 +59,5 @@ def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None
 def flatten_documents(docs: DataFrame, spec: EntitySpec, fields: list[str] | None = None,
                       keep: list[str] | tuple = ("import_id", "pos")) -> DataFrame:
     """Staging rows: the `keep` columns, then one text column per staged field."""
-    return docs.select(*keep, *staged_fields(F.col("doc"), spec, fields))
+    return with_text_struct(docs, spec, fields).select(
+        *keep, *staged_fields(F.col("doc"), spec, fields))

@@ -29,27 +29,23 @@ def last_write_wins(typed: DataFrame, keys: list[str]) -> DataFrame:
     """One row per non-NULL key: its greatest (import_id, pos), plus first_import_id and
     first_pos, its smallest. Rows with a NULL key part are kept on their own.
 
-    The aggregate combines map-side, so a key repeated across many pages costs one row
-    per map task in the shuffle, however hot it is.
+    One aggregation does both: a row with a NULL key part is grouped by its own
+    (import_id, pos), so it forms a group of one. The aggregate combines map-side, so a
+    key repeated across many pages costs one row per map task in the shuffle, however
+    hot it is.
     """
     values = [c for c in typed.columns if c not in keys]
     order = F.struct(*ORDER)
-    keyed = typed.where(~any_null(keys))
-    collapsed = keyed.groupBy(*keys).agg(
+    single = F.when(any_null(keys), order).alias("_single")
+    collapsed = typed.groupBy(*keys, single).agg(
         F.max_by(F.struct(*values), order).alias("_last"),
         F.min(order).alias("_first"),
     )
-    winners = collapsed.select(
+    return collapsed.select(
         *[F.col(f"_last.{c}").alias(c) if c in values else F.col(c) for c in typed.columns],
         F.col("_first.import_id").alias("first_import_id"),
         F.col("_first.pos").alias("first_pos"),
     )
-    singles = typed.where(any_null(keys)).select(
-        *typed.columns,
-        F.col("import_id").alias("first_import_id"),
-        F.col("pos").alias("first_pos"),
-    )
-    return winners.unionByName(singles)
 
 
 def matched_target_keys(target: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pagesync.functions.casts import to_number
 from pagesync.functions.json import tag_count_class
 from pagesync.operators.explode import check_pages, documents
-from pagesync.operators.flatten import staged_fields
+from pagesync.operators.flatten import staged_fields, with_text_struct
 from pagesync.operators.merge import any_null, last_write_wins
 from pagesync.operators.pandas_steps import overtaken_runs
 from pagesync.plans.sync import accepted_typed, entity_pages, stage, staged_documents
@@ -101,7 +101,7 @@ def staged_ids(raw: DataFrame, keep=PAGE_KEEP, fields=("id",)) -> DataFrame:
     """Staged id (and other listed fields) of every document of both entities."""
     parts = []
     for spec in (INVOICES, EXPENSES):
-        docs = documents(entity_pages(raw, spec))
+        docs = with_text_struct(documents(entity_pages(raw, spec)), spec, list(fields))
         parts.append(docs.select(*keep, "pos", *staged_fields(F.col("doc"), spec, list(fields))))
     return parts[0].unionByName(parts[1])
 

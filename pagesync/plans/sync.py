@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pagesync.operators.contract import checked_fields, contract_reasons
 from pagesync.operators.explode import PAGE_COLUMNS, pages_and_documents
-from pagesync.operators.flatten import staged_fields
+from pagesync.operators.flatten import staged_fields, with_text_struct
 from pagesync.operators.merge import last_write_wins, upsert
 from pagesync.operators.typed import type_documents
 from pagesync.sources.tables import write_and_read, write_table
@@ -36,7 +36,7 @@ def stage(raw: DataFrame, spec: EntitySpec, fields: list[str] | None = None) ->
     """Documents of `spec`'s pages flattened, with contract `reasons`, plus one row per
     rejected page (`reason` set, `pos` NULL). Reads the raw log once. The page's HTTP
     status is kept as `http_status`, since documents have a `status` field."""
-    rows = pages_and_documents(entity_pages(raw, spec))
+    rows = with_text_struct(pages_and_documents(entity_pages(raw, spec)), spec, fields)
     page_cols = [F.col(c).alias(PAGE_ALIASES.get(c, c)) for c in PAGE_COLUMNS]
     staged = rows.select(*page_cols, "reason", "pos",
                          *staged_fields(F.col("doc"), spec, fields))
