@@ -36,6 +36,8 @@ def stage(raw: DataFrame, spec: EntitySpec, fields: list[str] | None = None) ->
     """Documents of `spec`'s pages flattened, with contract `reasons`, plus one row per
     rejected page (`reason` set, `pos` NULL). Reads the raw log once. The page's HTTP
     status is kept as `http_status`, since documents have a `status` field."""
+    if fields is not None:
+        fields = sorted(set(fields) | set(checked_fields(spec)))
     rows = with_text_struct(pages_and_documents(entity_pages(raw, spec)), spec, fields)
     page_cols = [F.col(c).alias(PAGE_ALIASES.get(c, c)) for c in PAGE_COLUMNS]
     staged = rows.select(*page_cols, "reason", "pos",
