@@ -16,6 +16,7 @@ from pagesync.operators.explode import check_pages, documents
 from pagesync.operators.flatten import staged_fields, with_text_struct
 from pagesync.operators.merge import any_null, last_write_wins
 from pagesync.operators.pandas_steps import overtaken_runs
+from pagesync.operators.sequence import with_previous
 from pagesync.plans.sync import accepted_typed, entity_pages, stage, staged_documents
 from pagesync.spec import AMOUNT_TYPE, EXPENSES, INVOICES, EntitySpec
 
@@ -187,12 +188,10 @@ def changed_columns(cols: list[str], left: str, right: str):
 def change_feed(typed: DataFrame, spec: EntitySpec) -> DataFrame:
     """Landings of a key whose typed values differ from the key's previous landing."""
     keys, cols = spec.key, spec.updated
-    t = typed.where(~any_null(keys))
-    w = Window.partitionBy(*keys).orderBy("import_id", "pos")
-    prev = t.select("*", F.lag("import_id").over(w).alias("_prev_import"),
-                    *[F.lag(c).over(w).alias(f"_prev_{c}") for c in cols])
+    t = typed.where(~any_null(keys)).select("import_id", "pos", *keys, *cols)
+    prev = with_previous(t, keys, ["import_id", "pos"], cols)
     diff = changed_columns(cols, "", "_prev_")
-    first = F.col("_prev_import").isNull()
+    first = ~F.col("_has_prev")
     out = prev.select(
         F.lit(spec.entity).alias("entity"), "id_source",
         (F.col("your_name") if "your_name" in keys else F.lit(None).cast("string")).alias("your_name"),

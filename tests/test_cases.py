@@ -246,3 +246,17 @@ def test_token_extraction(spark, body, token, outcome):
                                "response_id bigint, account string, received_at timestamp_ntz, status int, body string")
     r = tok.extract_tokens(df).first()
     assert (r.token, r.outcome) == (token, outcome)
+
+
+def test_previous_row_of_a_hot_key_spanning_partitions(spark):
+    from pagesync.operators.sequence import with_previous
+    # one key holds most rows; a few small keys around it
+    rows = [("hot", i, i % 3) for i in range(3000)] + [(f"k{j}", i, i) for j in range(5) for i in range(4)]
+    df = spark.createDataFrame(rows, "k string, o int, v int")
+    out = with_previous(df, ["k"], ["o"], ["v"], num_partitions=11).collect()
+    got = {(r.k, r.o): (r._has_prev, r._prev_v) for r in out}
+    prev = {}
+    for k, o, v in sorted(rows):
+        want = (k in prev, prev.get(k))
+        assert got[(k, o)] == want, (k, o)
+        prev[k] = v
