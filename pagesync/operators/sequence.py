@@ -19,11 +19,16 @@ from pagesync.session import shared_dir
 def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
                   num_partitions: int | None = None) -> DataFrame:
     """`df` plus `_has_prev` and `_prev_<c>` for each of `cols`: the values of the row of
-    the same key just before this one in `order` ((keys, order) must be unique)."""
+    the same key just before this one in `order` ((keys, order) must be unique; a NULL
+    key part groups like a value)."""
     spark = df.sparkSession
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *keys, *order)
+    # Store the input once, so that sampling for the range split does not recompute it,
+    # then store the split itself: the sample is seeded per job, so the tails and the lag
+    # must read the same stored partition ids.
+    stored = df.checkpoint(eager=True)
+    ranged = (stored.repartitionByRange(n, *keys, *order)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     w = Window.partitionBy("_pid", *keys).orderBy(*order)
@@ -37,7 +42,10 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[s
               for i in range(len(tails) - 1)]
     schema = ranged.select(F.col("_pid"), *keys, *[F.col(c).alias(f"_tail_{c}") for c in cols]).schema
     tail_df = spark.createDataFrame(handed, schema).withColumn("_tail", F.lit(True))
-    j = lagged.join(F.broadcast(tail_df), ["_pid", *keys], "left")
+    tail_df = tail_df.select(*[F.col(c).alias(f"_tk_{c}") for c in ["_pid", *keys]],
+                             *[F.col(f"_tail_{c}") for c in cols], "_tail")
+    on = [lagged[c].eqNullSafe(tail_df[f"_tk_{c}"]) for c in ["_pid", *keys]]
+    j = lagged.join(F.broadcast(tail_df), on, "left")
     first = F.col("_rn") == 1
     return j.select(
         *df.columns,

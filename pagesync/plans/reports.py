@@ -18,7 +18,7 @@ from pagesync.operators.merge import any_null, last_write_wins
 from pagesync.operators.pandas_steps import overtaken_runs
 from pagesync.operators.sequence import with_previous
 from pagesync.plans.sync import accepted_typed, entity_pages, stage, staged_documents
-from pagesync.spec import AMOUNT_TYPE, EXPENSES, INVOICES, EntitySpec
+from pagesync.spec import AMOUNT_TYPE, EXPENSES, INVOICES, EntitySpec, column_type
 
 PAGE_KEEP = ("import_id", "entity", "account", "run_id", "page")
 
@@ -185,25 +185,42 @@ def changed_columns(cols: list[str], left: str, right: str):
     return F.array_sort(F.array_compact(F.array(*diffs)))
 
 
-def change_feed(typed: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Landings of a key whose typed values differ from the key's previous landing."""
-    keys, cols = spec.key, spec.updated
-    t = typed.where(~any_null(keys)).select("import_id", "pos", *keys, *cols)
-    prev = with_previous(t, keys, ["import_id", "pos"], cols)
-    diff = changed_columns(cols, "", "_prev_")
+# Typed columns compared by the change feed, over both entities; a column an entity
+# lacks is NULL on both sides of a comparison and so never differs.
+FEED_COLUMNS = ["num", "document_type", "variable_symbol", "issued_on", "client_name",
+                "client_ic", "supplier_name", "supplier_ic", "subtotal", "tags"]
+
+
+def feed_rows(typed: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Accepted typed rows of `spec` with a full key, in the feed's shared layout."""
+    t = typed.where(~any_null(spec.key))
+    name = F.col("your_name") if "your_name" in spec.key else F.lit(None).cast("string")
+    cols = [F.col(c) if c in t.columns else F.lit(None).cast(column_type(c)).alias(c)
+            for c in FEED_COLUMNS]
+    return t.select(F.lit(spec.entity).alias("entity"), "id_source", name.alias("your_name"),
+                    "import_id", "pos", *cols)
+
+
+def change_feed(rows: DataFrame) -> DataFrame:
+    """Landings of a key whose typed values differ from the key's previous landing.
+
+    The previous landing comes from a range-partitioned step, not a per-key window, so
+    a key landed very often is spread over several tasks.
+    """
+    keys = ["entity", "id_source", "your_name"]
+    prev = with_previous(rows, keys, ["import_id", "pos"], FEED_COLUMNS)
+    diff = changed_columns(FEED_COLUMNS, "", "_prev_")
     first = ~F.col("_has_prev")
     out = prev.select(
-        F.lit(spec.entity).alias("entity"), "id_source",
-        (F.col("your_name") if "your_name" in keys else F.lit(None).cast("string")).alias("your_name"),
-        "import_id", "pos",
+        *keys, "import_id", "pos",
         F.when(first, F.lit("new")).otherwise(F.lit("changed")).alias("change"),
         F.when(first, F.array().cast("array<string>")).otherwise(diff).alias("changed_columns"))
     return out.where(first | (F.size("changed_columns") > 0))
 
 
 def document_change_feed(raw: DataFrame) -> DataFrame:
-    parts = [change_feed(typed_with_pages(raw, s), s) for s in (INVOICES, EXPENSES)]
-    return parts[0].unionByName(parts[1])
+    parts = [feed_rows(typed_with_pages(raw, s), s) for s in (INVOICES, EXPENSES)]
+    return change_feed(parts[0].unionByName(parts[1]))
 
 
 def last_versions(raw: DataFrame, spec: EntitySpec) -> DataFrame:
