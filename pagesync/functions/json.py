@@ -42,14 +42,16 @@ def json_scalar(doc: Column, path: str, max_bytes: int = STAGED_MAX_BYTES) -> Co
 
 
 def json_single_match(doc: Column, key: str, multi: str = "null",
-                      max_bytes: int = STAGED_MAX_BYTES) -> Column:
+                      max_bytes: int = STAGED_MAX_BYTES, arr: Column | None = None) -> Column:
     """Staged text of a wildcard read `$.key[*]` into one scalar column.
 
     An array of exactly one element gives that element; a bare scalar gives itself; an
     empty array, NULL, or two or more elements give NULL. With `multi="join"` several
-    scalar elements are kept, comma-separated, instead of being lost.
+    scalar elements are kept, comma-separated, instead of being lost. `arr` may pass the
+    value already read as `array<variant>`, so that it is read once.
     """
-    arr = F.try_variant_get(doc, f"$.{key}", "array<variant>")
+    if arr is None:
+        arr = F.try_variant_get(doc, f"$.{key}", "array<variant>")
     bare = json_scalar(doc, f"$.{key}", max_bytes)
     one = variant_text(F.get(arr, 0), max_bytes)
     if multi == "join":

@@ -26,9 +26,12 @@ def with_text_struct(df: DataFrame, spec: EntitySpec, fields: list[str] | None =
     Being its own column keeps the cast from being repeated inside every field that
     reads it; a non-object element casts to NULL, so all its fields stage as NULL.
     """
-    keys = sorted({spec.path(f) for f in _wanted(spec, fields) if f not in SINGLE_MATCH_FIELDS})
+    wanted = _wanted(spec, fields)
+    keys = sorted({spec.path(f) for f in wanted if f not in SINGLE_MATCH_FIELDS})
     struct_type = "struct<" + ",".join(f"`{k}`:string" for k in keys) + ">"
-    return df.withColumn(STRUCT_COLUMN, F.col(doc).try_cast(struct_type))
+    arrays = [F.try_variant_get(F.col(doc), f"$.{f}", "array<variant>").alias(f"_arr_{f}")
+              for f in wanted if f in SINGLE_MATCH_FIELDS]
+    return df.select("*", F.col(doc).try_cast(struct_type).alias(STRUCT_COLUMN), *arrays)
 
 
 def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None) -> list[Column]:
@@ -43,7 +46,7 @@ def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None
     cols = []
     for f in wanted:
         if f in SINGLE_MATCH_FIELDS:
-            c = json_single_match(doc, f)
+            c = json_single_match(doc, f, arr=F.col(f"_arr_{f}"))
         else:
             key = spec.path(f)
             c = guard_text(st.getField(key), F.variant_get(doc, f"$.{key}", "variant"),
