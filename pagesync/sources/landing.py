@@ -16,6 +16,7 @@ from pagesync.functions.audit import load_time
 from pagesync.functions.text import decode_body
 from pagesync.operators.ids import assign_ids
 from pagesync.operators.merge import next_id
+from pagesync.spec import RAW_LOG_SCHEMA
 
 RAW_COLUMNS = ["import_id", "entity", "run_id", "account", "page", "status",
                "created_at", "response_json"]
@@ -73,7 +74,9 @@ def append_raw(rows: DataFrame, path: str) -> None:
 
 
 def read_raw(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RAW_COLUMNS)
+    """Read a raw log with its declared types (partition folders would otherwise give
+    `run_id` the narrowest type that fits its values)."""
+    return spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
 def partition_raw_log(raw: DataFrame, path: str) -> DataFrame:

@@ -132,6 +132,7 @@ def test_rewrites_change_no_row(spark, data_dir, sample):
         assert as_bag(out.where(cond).collect()) == as_bag(src.where(cond).collect())
     raw = spark.read.parquet(f"{folder}/raw_pages.parquet")
     part = jobs.partition_raw_log(spark, folder)
+    assert part.schema == raw.select(*part.columns).schema
     assert as_bag(part.collect()) == as_bag(raw.select(*part.columns).collect())
     one = raw.select("entity", "run_id").first()
     pick = (F.col("entity") == one.entity) & (F.col("run_id") == one.run_id)
