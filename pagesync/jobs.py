@@ -25,7 +25,7 @@ from pagesync.operators.explode import explode_documents as _explode
 from pagesync.operators.explode import page_rejects as _page_rejects
 from pagesync.operators.merge import last_write_wins
 from pagesync.operators.requests import page_requests as _page_requests
-from pagesync.plans import approx, reports
+from pagesync.plans import approx, pipelines, reports
 from pagesync.plans.sync import (
     DEFAULT_NOW, SYNC_ACTOR, TOKEN_ACTOR, accepted_typed, entity_pages, rejected_documents,
     stage, staged_documents, sync,
@@ -238,12 +238,9 @@ def extract_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Append one token-log row per recorded reply; over-long tokens are quarantined."""
-    out = run_dir(spark, "tokens")
-    log, rejects = tok.ingest_tokens(read_table(spark, folder, "token_responses"),
-                                     read_table(spark, folder, "token_log"),
-                                     DEFAULT_NOW, TOKEN_ACTOR)
-    write_table(rejects, f"{out}/quarantine")
-    return write_and_read(log, f"{out}/token_log")
+    return pipelines.refresh_tokens(read_table(spark, folder, "token_responses"),
+                                    read_table(spark, folder, "token_log"),
+                                    run_dir(spark, "tokens"), DEFAULT_NOW, TOKEN_ACTOR)
 
 
 def newest_token(spark: SparkSession, folder: str) -> DataFrame:
@@ -535,29 +532,24 @@ def retry_throttled_pages(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def _fetch_and_sync(spark, folder, spec, min_interval):
-    authorized = _authorized(spark, folder, spec.entity)
+def _fetch_and_sync(spark, folder, spec):
     transport = fetch.RecordedTransport(_recorded_fetches(spark, folder))
-    got = fetch.fetch_pages(authorized, transport).join(
-        authorized.select("account", "entity", "page", F.col("ordinal").alias("request_id")),
-        ["account", "entity", "page"])
-    out = run_dir(spark, f"fetch-{spec.entity}")
-    rows, rejects = landing.land_responses(got, _raw(spark, folder), DEFAULT_NOW)
-    rows = write_and_read(rows, f"{out}/new_rows")
-    write_table(rejects, f"{out}/quarantine/encoding")
-    landing.append_raw(rows, f"{out}/raw_log")
-    return sync(rows, _target(spark, folder, spec), spec, f"{out}/sync").target
+    return pipelines.fetch_and_sync(
+        page_requests(spark, folder), read_table(spark, folder, "token_log"),
+        _target(spark, folder, spec), _raw(spark, folder), spec, transport,
+        run_dir(spark, f"fetch-{spec.entity}")).target
 
 
 def fetch_and_sync_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Newest token per account, request invoice pages 1..3, land, then sync them."""
-    return _fetch_and_sync(spark, folder, INVOICES, 0.0)
+    return _fetch_and_sync(spark, folder, INVOICES)
 
 
 def fetch_and_sync_expenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest token per account, request expense pages 1..3 (paced per page when sent over
-    HTTP), land, then sync them."""
-    return _fetch_and_sync(spark, folder, EXPENSES, 0.5)
+    """Newest token per account, request expense pages 1..3, land, then sync them. Sent
+    over HTTP, expense pages are paced (`fetch.http_transport(EXPENSES)`); recorded
+    answers need no pause."""
+    return _fetch_and_sync(spark, folder, EXPENSES)
 
 
 # ------------------------------------------------------------------ streaming
@@ -631,4 +623,4 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "EXPENSES", "INVOICES", "DEFAULT_NOW", "SYNC_ACTOR", "TOKEN_ACTOR", "API_BASE_URL",
     "PAGES_PER_RUN", "PAGE_FETCH_SCHEMA", "RAW_LOG_SCHEMA", "TOKEN_LOG_SCHEMA",
     "TOKEN_RESPONSE_SCHEMA", "stream_landing", "live", "table_stream",
-    "sync_folder_incremental", "fetch")]
+    "sync_folder_incremental", "fetch", "pipelines")]

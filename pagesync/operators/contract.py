@@ -52,3 +52,25 @@ def contract_rejects(staged: DataFrame, spec: EntitySpec) -> DataFrame:
 def accepted(staged: DataFrame, spec: EntitySpec) -> DataFrame:
     """Staged documents passing every check."""
     return with_reasons(staged, spec).where(F.size("reasons") == 0).drop("reasons")
+
+
+def enforce_contract(staged: DataFrame, spec: EntitySpec, on_error: str = "quarantine"
+                     ) -> tuple[DataFrame, DataFrame]:
+    """(accepted documents, rejects with reasons).
+
+    With `on_error="fail"` the accepted side raises as soon as a failing document is
+    read, naming its page, position and reasons, so a strict run stops instead of
+    quarantining.
+    """
+    checked = with_reasons(staged, spec)
+    rejects = (checked.where(F.size("reasons") > 0)
+               .select("import_id", "pos", "id", "reasons"))
+    ok = F.size("reasons") == 0
+    if on_error == "fail":
+        message = F.concat(F.lit("document "), F.col("import_id").cast("string"), F.lit("/"),
+                           F.col("pos").cast("string"), F.lit(" fails: "),
+                           F.array_join("reasons", ","))
+        ok = F.when(ok, F.lit(True)).otherwise(F.raise_error(message))
+    elif on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    return checked.where(ok).drop("reasons"), rejects

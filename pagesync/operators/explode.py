@@ -27,13 +27,19 @@ def spread(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def check_pages(raw: DataFrame, keep: tuple = ()) -> DataFrame:
-    """Raw-log rows with `reason` (NULL for a valid page) and `docs` (array<variant>)."""
+def check_pages(raw: DataFrame, keep: tuple = (), non_array: str = "reject") -> DataFrame:
+    """Raw-log rows with `reason` (NULL for a valid page) and `docs` (array<variant>).
+
+    `non_array="wrap"` reads a valid JSON root that is not an array (an error object, say)
+    as a one-element array instead of rejecting the page, as a plain `$[*]` path does.
+    """
     keep = [c for c in keep if c not in PAGE_COLUMNS and c != "response_json"]
     raw = spread(raw.select(*PAGE_COLUMNS, *keep, "response_json"))
     parsed = raw.select(*PAGE_COLUMNS, *keep, "response_json",
                         F.try_parse_json("response_json").alias("_v"))
     docs = F.try_variant_get("_v", "$", "array<variant>")
+    if non_array == "wrap":
+        docs = F.coalesce(docs, F.array(F.col("_v")))
     body = F.col("response_json")
     status = F.col("status")
     reason = (
@@ -52,9 +58,9 @@ def page_rejects(raw: DataFrame) -> DataFrame:
             .select("import_id", "entity", "account", "run_id", "page", "status", "reason"))
 
 
-def documents(raw: DataFrame) -> DataFrame:
+def documents(raw: DataFrame, non_array: str = "reject") -> DataFrame:
     """One row per array element of each valid page: page columns, `pos` and `doc` (variant)."""
-    return (check_pages(raw).where(F.col("reason").isNull())
+    return (check_pages(raw, non_array=non_array).where(F.col("reason").isNull())
             .select(*PAGE_COLUMNS, F.posexplode("docs").alias("pos", "doc")))
 
 

@@ -58,9 +58,10 @@ def matched_target_keys(target: DataFrame, winners: DataFrame, keys: list[str])
 
 
 def update_matched(target: DataFrame, winners: DataFrame, spec: EntitySpec,
-                   now: Column, actor: str) -> DataFrame:
+                   now: Column, actor: str, upd_by: str = "creator") -> DataFrame:
     """Every target row; those whose key equals a winner's take its values (NULLs too),
-    a new upd_dt, and upd_by copied from crtd_by (a NULL crtd_by becomes the actor)."""
+    a new upd_dt, and upd_by copied from crtd_by (a NULL crtd_by becomes the actor).
+    With `upd_by="actor"` upd_by records who updated the row instead."""
     keys, vals = spec.key, spec.updated
     src = winners.where(~any_null(keys)).select(
         *keys, *[F.col(v).alias(f"_new_{v}") for v in vals], F.lit(True).alias("_matched"))
@@ -73,8 +74,10 @@ def update_matched(target: DataFrame, winners: DataFrame, spec: EntitySpec,
             out[c] = F.when(m, F.col(f"_new_{c}")).otherwise(F.col(c))
         elif c == "upd_dt":
             out[c] = F.when(m, now).otherwise(F.col(c))
-        elif c in ("crtd_by", "upd_by"):
+        elif c == "crtd_by" or (c == "upd_by" and upd_by == "creator"):
             out[c] = F.when(m, creator).otherwise(F.col(c))
+        elif c == "upd_by":
+            out[c] = F.when(m, F.lit(actor)).otherwise(F.col(c))
         else:
             out[c] = F.col(c)
     return j.select(*[v.alias(k) for k, v in out.items()])
@@ -111,7 +114,7 @@ def next_id(target: DataFrame, id_col: str) -> int:
 
 
 def upsert(target: DataFrame, winners: DataFrame, spec: EntitySpec,
-           now: dt.datetime | str, actor: str) -> DataFrame:
+           now: dt.datetime | str, actor: str, upd_by: str = "creator") -> DataFrame:
     """The new target: updated existing rows plus new rows numbered consecutively from
     the largest existing id plus one, in order of (first_import_id, first_pos).
 
@@ -119,7 +122,7 @@ def upsert(target: DataFrame, winners: DataFrame, spec: EntitySpec,
     non-NULL key) and should be materialized, since it is read three times.
     """
     ts = load_time(now)
-    updated = update_matched(target, winners, spec, ts, actor)
+    updated = update_matched(target, winners, spec, ts, actor, upd_by)
     new = insert_unmatched(target, winners, spec)
     numbered = assign_ids(new, spec.id_column, next_id(target, spec.id_column),
                           ["first_import_id", "first_pos"])

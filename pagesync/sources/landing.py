@@ -79,6 +79,20 @@ def read_raw(spark, path: str) -> DataFrame:
     return spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 
 
+def scan_raw(spark, path: str, entity: str | None = None, import_ids=None) -> DataFrame:
+    """Read landed pages back, by entity (a partition filter) and optionally by landing id:
+    `import_ids` is a list or a one-column DataFrame of ids. Used for replays."""
+    raw = read_raw(spark, path)
+    if entity is not None:
+        raw = raw.where(F.col("entity") == F.lit(entity))
+    if import_ids is None:
+        return raw
+    if isinstance(import_ids, DataFrame):
+        return raw.join(import_ids.select(F.col(import_ids.columns[0]).alias("import_id")),
+                        "import_id", "left_semi")
+    return raw.where(F.col("import_id").isin(list(import_ids)))
+
+
 def partition_raw_log(raw: DataFrame, path: str) -> DataFrame:
     """Rewrite the raw log partitioned by entity and run_id, changing no row."""
     (raw.repartition("entity", "run_id").write.mode("overwrite")

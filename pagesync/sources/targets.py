@@ -4,7 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesync.spec import EntitySpec, target_schema
+from pagesync.spec import (
+    EXPENSES, INVOICES, RAW_LOG_SCHEMA, TOKEN_LOG_SCHEMA, EntitySpec, staging_schema, target_schema,
+)
+
+TABLE_SCHEMAS = {
+    "token_log": TOKEN_LOG_SCHEMA,
+    "raw_log": RAW_LOG_SCHEMA,
+    "invoice_staging": staging_schema(INVOICES),
+    "expense_staging": staging_schema(EXPENSES),
+    "invoice_target": target_schema(INVOICES),
+    "expense_target": target_schema(EXPENSES),
+}
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An empty table of one of the six fixed layouts (see `TABLE_SCHEMAS`)."""
+    return spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+
+def replace_staging(staged: DataFrame, path: str) -> DataFrame:
+    """Replace the staging table at `path` with exactly `staged` and read it back; earlier
+    contents vanish."""
+    staged.write.mode("overwrite").parquet(path)
+    return staged.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 def empty_target(spark: SparkSession, spec: EntitySpec) -> DataFrame:

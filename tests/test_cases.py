@@ -260,3 +260,64 @@ def test_previous_row_of_a_hot_key_spanning_partitions(spark):
         want = (k in prev, prev.get(k))
         assert got[(k, o)] == want, (k, o)
         prev[k] = v
+
+
+def test_wrapped_non_array_root_reads_as_one_document(spark):
+    from pagesync.operators.explode import documents
+    df = raw(spark, [("invoices", '{"error":"unauthorized"}')])
+    assert documents(df).count() == 0
+    docs = documents(df, non_array="wrap").collect()
+    assert [(d.import_id, d.pos) for d in docs] == [(1, 0)]
+
+
+def test_strict_contract_fails_the_run(spark):
+    from pyspark.errors import PySparkException
+    from pagesync.operators.contract import enforce_contract
+    s = staged_documents(stage(raw(spark, [("invoices", [inv(), inv(id=102, subtotal="1,5")])]),
+                               INVOICES))
+    ok, rejects = enforce_contract(s, INVOICES)
+    assert ok.count() == 1 and rejects.count() == 1
+    ok, _ = enforce_contract(s, INVOICES, on_error="fail")
+    with pytest.raises(PySparkException):
+        ok.collect()
+
+
+def test_updater_can_be_recorded(spark):
+    from pagesync.operators.merge import last_write_wins, upsert
+    from pagesync.plans.sync import accepted_typed
+    first = run_sync(spark, [("invoices", [inv()])], actor="u1").target
+    s = stage(raw(spark, [("invoices", [inv(subtotal="7")])]), INVOICES)
+    winners = last_write_wins(accepted_typed(s, INVOICES), INVOICES.key)
+    row = upsert(first, winners, INVOICES, "2026-07-02", "u2", upd_by="actor").first()
+    assert (row.crtd_by, row.upd_by, row.subtotal) == ("u1", "u2", Decimal(7))
+
+
+def test_scan_raw_by_entity_and_ids(spark):
+    from pagesync.sources.landing import append_raw, scan_raw
+    path = run_dir(spark, "test-scan") + "/raw_log"
+    append_raw(raw(spark, [("invoices", "[]"), ("expenses", "[]"), ("invoices", "[1]")]), path)
+    assert sorted(r.import_id for r in scan_raw(spark, path, "invoices").collect()) == [1, 3]
+    assert [r.import_id for r in scan_raw(spark, path, "invoices", [3]).collect()] == [3]
+    ids = spark.createDataFrame([(2,)], "x bigint")
+    assert [r.import_id for r in scan_raw(spark, path, None, ids).collect()] == [2]
+
+
+def test_empty_tables_have_the_fixed_layouts(spark):
+    from pagesync.sources.targets import TABLE_SCHEMAS, empty_table
+    for name, schema in TABLE_SCHEMAS.items():
+        t = empty_table(spark, name)
+        assert t.count() == 0 and t.schema == schema
+    assert len(TABLE_SCHEMAS["invoice_staging"]) == 2 + 82
+    assert len(TABLE_SCHEMAS["expense_staging"]) == 2 + 47
+
+
+def test_http_step_reports_a_dropped_connection():
+    import pandas as pd
+    from pagesync.operators.pandas_steps import http_fetch_step
+    # an address under a reserved name that never resolves; no server is contacted
+    pdf = pd.DataFrame([{"account": "a", "entity": "invoices", "page": 1,
+                         "url": "http://pages.invalid/a/invoices.json?page=1",
+                         "authorization": "Bearer made-up"}])
+    out = next(http_fetch_step("pagesync-test", 2.0, 0.0, 1)(iter([pdf])))
+    assert out["status"].isna().all() and out["body"].isna().all()
+    assert list(out["attempt"]) == [1]
