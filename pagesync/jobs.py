@@ -615,12 +615,80 @@ def stream_document_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return live.change_feed_stream(stream, out, f"{out}/checkpoint")
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "annotations", "approx", "reports", "landing", "tok",
-    "read_table", "write_and_read", "write_table", "run_dir", "sync", "stage",
-    "staged_documents", "accepted_typed", "entity_pages", "rejected_documents",
-    "checked_fields", "last_write_wins", "empty_target", "write_clustered", "EntitySpec",
-    "EXPENSES", "INVOICES", "DEFAULT_NOW", "SYNC_ACTOR", "TOKEN_ACTOR", "API_BASE_URL",
-    "PAGES_PER_RUN", "PAGE_FETCH_SCHEMA", "RAW_LOG_SCHEMA", "TOKEN_LOG_SCHEMA",
-    "TOKEN_RESPONSE_SCHEMA", "stream_landing", "live", "table_stream",
-    "sync_folder_incremental", "fetch", "pipelines")]
+__all__ = [
+    "account_sync_health",
+    "approx_distinct_documents",
+    "approx_subtotal_quantiles",
+    "approx_top_clients",
+    "authorize_requests",
+    "client_registry",
+    "current_expense_documents_full",
+    "current_invoice_documents_full",
+    "document_change_feed",
+    "document_versions",
+    "duplicate_landings",
+    "expense_contract_rejects",
+    "expense_status_by_account",
+    "expense_subtotal_by_supplier_month",
+    "explode_documents",
+    "extract_tokens",
+    "fetch_all_pages",
+    "fetch_and_sync_expenses",
+    "fetch_and_sync_invoices",
+    "fetch_outcomes",
+    "fetch_pages",
+    "flatten_expense_pages",
+    "flatten_invoice_pages",
+    "ingest_tokens",
+    "invoice_contract_rejects",
+    "invoice_status_by_account",
+    "invoice_subtotal_by_issuer_month",
+    "issuer_renames",
+    "land_and_sync_fetched_expenses",
+    "land_and_sync_fetched_invoices",
+    "land_responses",
+    "last_version_expenses",
+    "last_version_invoices",
+    "late_landed_runs",
+    "latest_token_per_account",
+    "multi_tag_loss",
+    "newest_token",
+    "null_key_documents",
+    "orphan_target_rows",
+    "page_rejects",
+    "page_requests",
+    "page_status_counts",
+    "pagination_overlap",
+    "partition_raw_log",
+    "raw_log_summary",
+    "rebuild_expense_target",
+    "rebuild_invoice_target",
+    "recluster_expense_target",
+    "recluster_invoice_target",
+    "replay_latest_invoice_runs",
+    "retry_throttled_pages",
+    "sample_pages_for_audit",
+    "soft_deleted_expenses_touched",
+    "stream_document_change_feed",
+    "stream_ingest_tokens",
+    "stream_invoice_monthly_totals",
+    "stream_land_responses",
+    "stream_latest_token",
+    "stream_page_status_counts",
+    "supplier_registry",
+    "sync_expense_report",
+    "sync_expenses",
+    "sync_expenses_incremental",
+    "sync_invoice_report",
+    "sync_invoices",
+    "sync_invoices_incremental",
+    "target_drift_expenses",
+    "target_drift_invoices",
+    "target_duplicate_keys_expenses",
+    "target_duplicate_keys_invoices",
+    "token_health_by_account",
+    "truncated_listings",
+    "type_expenses",
+    "type_invoices",
+    "width_violation_summary",
+]

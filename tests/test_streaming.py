@@ -126,3 +126,57 @@ def test_sync_replay_of_same_pages_keeps_non_null_rows(spark, data_dir):
     keyed = F.col("id_source").isNotNull() & F.col("your_name").isNotNull()
     assert as_bag(twice.where(keyed).collect()) == as_bag(once.where(keyed).collect())
     assert twice.where(~keyed).count() == 2 * once.where(~keyed).count()
+
+
+def test_stream_landing_restart_lands_copies_once(spark, data_dir):
+    from pagesync.spec import PAGE_FETCH_SCHEMA, TOKEN_RESPONSE_SCHEMA
+    from pagesync.streaming.landing import stream_land, stream_tokens
+    src = str(data_dir / "odd")
+    folder = Path(tempfile.mkdtemp(prefix="pagesync-land-"))
+    fetches = spark.read.parquet(f"{src}/page_fetches.parquet")
+    cut = fetches.agg(F.percentile_approx("request_id", 0.5)).first()[0]
+    early = fetches.where(F.col("request_id") <= cut)
+    # the same delivery arrives again in the later file
+    late = fetches.where(F.col("request_id") > cut).unionByName(early.limit(1))
+    early.coalesce(1).write.parquet(str(folder / "page_fetches.parquet" / "a"))
+    _flat(folder / "page_fetches.parquet")
+    raw = spark.read.parquet(f"{src}/raw_pages.parquet")
+    out = run_dir(spark, "test-stream-land")
+
+    def land():
+        stream = table_stream(spark, str(folder), "page_fetches", PAGE_FETCH_SCHEMA)
+        return stream_land(stream, raw, out, f"{out}/checkpoint")
+
+    first = land().collect()
+    late.coalesce(1).write.parquet(str(folder / "page_fetches.parquet" / "b"))
+    _flat(folder / "page_fetches.parquet")
+    final = land().collect()
+    keys = [(r.request_id, r.attempt) for r in final]
+    assert len(keys) == len(set(keys)) == fetches.select("request_id", "attempt").distinct().count()
+    assert len({r.import_id for r in final}) == len(final)
+    first_ids = {r.import_id for r in first}
+    later_ids = {r.import_id for r in final} - first_ids
+    assert later_ids and min(later_ids) > max(first_ids)
+    assert land().count() == len(final)
+
+    responses = spark.read.parquet(f"{src}/token_responses.parquet")
+    mid = responses.agg(F.percentile_approx("response_id", 0.5)).first()[0]
+    responses.where(F.col("response_id") <= mid).coalesce(1).write.parquet(
+        str(folder / "token_responses.parquet" / "a"))
+    _flat(folder / "token_responses.parquet")
+    log = spark.read.parquet(f"{src}/token_log.parquet")
+    tout = run_dir(spark, "test-stream-tokens")
+
+    def ingest():
+        stream = table_stream(spark, str(folder), "token_responses", TOKEN_RESPONSE_SCHEMA)
+        return stream_tokens(stream, log, "svc", tout, f"{tout}/checkpoint")
+
+    ingest()
+    responses.where(F.col("response_id") > mid).coalesce(1).write.parquet(
+        str(folder / "token_responses.parquet" / "b"))
+    _flat(folder / "token_responses.parquet")
+    rows = ingest().collect()
+    batch = jobs.ingest_tokens(spark, src).count() - log.count()
+    assert len(rows) == batch == len({r.response_id for r in rows})
+    top = log.agg(F.max("token_id")).first()[0]
+    assert min(r.token_id for r in rows) > top and len({r.token_id for r in rows}) == len(rows)
