@@ -27,7 +27,7 @@ from pagesync.operators.merge import last_write_wins
 from pagesync.operators.requests import page_requests as _page_requests
 from pagesync.plans import approx, pipelines, reports
 from pagesync.plans.sync import (
-    DEFAULT_NOW, SYNC_ACTOR, TOKEN_ACTOR, accepted_typed, entity_pages, rejected_documents,
+    DEFAULT_NOW, TOKEN_ACTOR, accepted_typed, entity_pages, rejected_documents,
     stage, staged_documents, sync,
 )
 from pagesync.session import run_dir
