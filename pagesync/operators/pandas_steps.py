@@ -14,25 +14,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def overtaken_runs(pdf):
-    """Smallest later run landed earlier, per run, with a monotonic stack (O(runs))."""
-    pdf = pdf.sort_values("run_id").reset_index(drop=True)
-    firsts = pdf["first_import_id"].tolist()
-    runs = pdf["run_id"].tolist()
-    answer = [None] * len(runs)
-    stack = []  # indexes of later runs, first_import_id increasing from top to bottom
-    for i in range(len(runs) - 1, -1, -1):
-        while stack and firsts[stack[-1]] >= firsts[i]:
-            stack.pop()
-        # the nearest later run with a smaller first landing is the smallest such run_id
-        if stack:
-            answer[i] = runs[stack[-1]]
-        stack.append(i)
-    pdf["overtaken_by"] = pd.array(answer, dtype="Int64")
-    out = pdf[pdf["overtaken_by"].notna()]
-    return out[["run_id", "entity", "account", "first_import_id", "overtaken_by"]]
-
-
 def change_feed_step(compared_json: str):
     """Per key: compare each landing, in (import_id, pos) order, with the one before it
     (the key's state across batches); emit 'new' or 'changed' rows."""

@@ -52,3 +52,52 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[s
         (~first | F.col("_tail").isNotNull()).alias("_has_prev"),
         *[F.when(first, F.col(f"_tail_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"_prev_{c}")
           for c in cols])
+
+
+def next_smaller(df: DataFrame, group: list[str], order: str, value: str) -> DataFrame:
+    """`df` plus `_next`: the `order` value of the nearest later row of the same group (in
+    `order`) whose `value` is smaller than this row's, or NULL when there is none.
+
+    Rows get one global index in (group, order) order. Level k holds, for each index, the
+    minimum `value` over the next 2^k indexes of its group, built from level k-1 by a join
+    on the shifted index. Each row then jumps over whole blocks whose minimum is not
+    smaller than its value, from the largest block down, and lands on its answer. Every
+    join is on a unique index, so however many rows a group holds, no task holds a group:
+    the work is O(n log m) for n rows and a largest group of m rows.
+    """
+    from pagesync.operators.ids import assign_ids
+
+    spark = df.sparkSession
+    base = df.select(*group, order, value)
+    indexed = assign_ids(base, "_g", 0, [*group, order])
+    ends = indexed.groupBy(*group).agg(F.max("_g").alias("_ge"), F.count(F.lit(1)).alias("_n"))
+    rows = indexed.join(ends, group).checkpoint(eager=True)
+    largest = rows.agg(F.max("_n")).first()[0] or 0
+    top = max(0, (largest - 1).bit_length())
+
+    levels = [rows.select("_g", "_ge", F.col(value).alias("_m"))]
+    for k in range(top):
+        prev, step = levels[-1], 1 << k
+        shifted = prev.select((F.col("_g") - step).alias("_g"), F.col("_m").alias("_m2"))
+        nxt = prev.join(shifted, "_g", "left").select(
+            "_g", "_ge",
+            F.when(F.col("_g") + step <= F.col("_ge"), F.least("_m", "_m2"))
+            .otherwise(F.col("_m")).alias("_m"))
+        levels.append(nxt.checkpoint(eager=True))
+
+    query = rows.select("_g", "_ge", F.col(value).alias("_v"), (F.col("_g") + 1).alias("_pos"))
+    for k in range(top, -1, -1):
+        block = levels[k].select(F.col("_g").alias("_pos"), F.col("_m").alias("_bm"))
+        span = 1 << k
+        j = query.join(block, "_pos", "left")
+        skip = (F.col("_pos") + span - 1 <= F.col("_ge")) & (F.col("_bm") >= F.col("_v"))
+        query = j.select("_g", "_ge", "_v",
+                         F.when(skip, F.col("_pos") + span).otherwise(F.col("_pos")).alias("_pos")
+                         ).checkpoint(eager=True)
+    landing = rows.select(F.col("_g").alias("_pos"), F.col(order).alias("_at_order"),
+                          F.col(value).alias("_at_value"))
+    found = query.join(landing, "_pos", "left").select(
+        "_g", F.when((F.col("_pos") <= F.col("_ge")) & (F.col("_at_value") < F.col("_v")),
+                     F.col("_at_order")).alias("_next"))
+    out = rows.join(found, "_g").select(*group, order, value, "_next")
+    return df.join(out.select(*group, order, "_next"), [*group, order])

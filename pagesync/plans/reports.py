@@ -8,15 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagesync.functions.casts import to_number
 from pagesync.functions.json import tag_count_class
 from pagesync.operators.explode import check_pages, documents
 from pagesync.operators.flatten import staged_fields, with_text_struct
 from pagesync.operators.merge import any_null, last_write_wins
-from pagesync.operators.pandas_steps import overtaken_runs
-from pagesync.operators.sequence import with_previous
+from pagesync.operators.sequence import next_smaller, with_previous
 from pagesync.plans.sync import accepted_typed, entity_pages, stage, staged_documents
 from pagesync.spec import AMOUNT_TYPE, EXPENSES, INVOICES, EntitySpec, column_type
 
@@ -84,15 +82,13 @@ def duplicate_landings(raw: DataFrame) -> DataFrame:
 
 def late_landed_runs(raw: DataFrame) -> DataFrame:
     """Runs landed after a later run of the same account and entity, with the smallest
-    such later run. Works on one row per run, grouped by (account, entity)."""
+    such later run: the nearest later run (by run_id) whose first landing came earlier."""
     runs = raw.groupBy("run_id").agg(
         F.min("entity").alias("entity"), F.min("account").alias("account"),
         F.min("import_id").alias("first_import_id"))
-    schema = T.StructType([
-        T.StructField("run_id", T.LongType()), T.StructField("entity", T.StringType()),
-        T.StructField("account", T.StringType()), T.StructField("first_import_id", T.LongType()),
-        T.StructField("overtaken_by", T.LongType())])
-    return runs.groupBy("account", "entity").applyInPandas(overtaken_runs, schema)
+    found = next_smaller(runs, ["account", "entity"], "run_id", "first_import_id")
+    return found.where(F.col("_next").isNotNull()).select(
+        "run_id", "entity", "account", "first_import_id", F.col("_next").alias("overtaken_by"))
 
 
 # ---------------------------------------------------------------- documents

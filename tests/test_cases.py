@@ -321,3 +321,18 @@ def test_http_step_reports_a_dropped_connection():
     out = next(http_fetch_step("pagesync-test", 2.0, 0.0, 1)(iter([pdf])))
     assert out["status"].isna().all() and out["body"].isna().all()
     assert list(out["attempt"]) == [1]
+
+
+def test_next_smaller_matches_brute_force(spark):
+    import random
+    from pagesync.operators.sequence import next_smaller
+    rnd = random.Random(5)
+    rows = []
+    for g, size in (("hot", 300), ("a", 1), ("b", 7), ("c", 40)):
+        vals = rnd.sample(range(10_000), size)
+        rows += [(g, i, v) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "g string, o int, v int")
+    got = {(r.g, r.o): r._next for r in next_smaller(df, ["g"], "o", "v").collect()}
+    for g, o, v in rows:
+        later = [o2 for g2, o2, v2 in rows if g2 == g and o2 > o and v2 < v]
+        assert got[(g, o)] == (min(later) if later else None), (g, o)
