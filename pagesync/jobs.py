@@ -171,7 +171,8 @@ def _report(spark, folder, spec):
     raw, target = _raw(spark, folder), _target(spark, folder, spec)
     out = run_dir(spark, f"sync-{spec.entity}")
     result = sync(raw, target, spec, out)
-    return write_and_read(reports.sync_report(raw, target, spec), f"{out}/report"), result
+    report = reports.sync_report(raw, result.staged, target, spec)
+    return write_and_read(report, f"{out}/report"), result
 
 
 def sync_invoice_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -316,20 +316,21 @@ def registry(target: DataFrame, ic: str, name: str, count_name: str) -> DataFram
         F.sum("subtotal").cast(AMOUNT_TYPE).alias("subtotal"))
 
 
-def sync_report(raw: DataFrame, target: DataFrame, spec: EntitySpec) -> DataFrame:
+def sync_report(raw: DataFrame, staged: DataFrame, target: DataFrame,
+                spec: EntitySpec) -> DataFrame:
     """Per account of the entity's pages: pages, rejected pages, documents, rejected
-    documents, winners, inserted and updated target rows."""
+    documents, winners, inserted and updated target rows.
+
+    `staged` is the sync's stored staging table (documents and rejected pages), so the
+    report parses nothing again; the raw log is only counted.
+    """
     keys = spec.key
-    pages = entity_pages(raw, spec)
-    staged = stage(pages, spec)
-    page_stats = check_pages(pages).groupBy("account").agg(
-        F.count(F.lit(1)).alias("pages"),
+    pages = entity_pages(raw, spec).groupBy("account").agg(F.count(F.lit(1)).alias("pages"))
+    doc = F.col("pos").isNotNull()
+    staged_stats = staged.groupBy("account").agg(
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected_pages"),
-        F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.size("docs"))), F.lit(0))
-        .cast("bigint").alias("documents"))
-    docs = staged_documents(staged)
-    doc_stats = docs.groupBy("account").agg(
-        F.count(F.when(F.size("reasons") > 0, 1)).alias("rejected_documents"))
+        F.count(F.when(doc, 1)).alias("documents"),
+        F.count(F.when(doc & (F.size("reasons") > 0), 1)).alias("rejected_documents"))
     typed = accepted_typed(staged, spec, keep=("import_id", "pos", "account"))
     winners = last_write_wins(typed, keys)
     tkeys = target.where(~any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
@@ -338,7 +339,7 @@ def sync_report(raw: DataFrame, target: DataFrame, spec: EntitySpec) -> DataFram
         F.count(F.lit(1)).alias("winners"),
         F.count(F.when(F.col("_rows").isNull(), 1)).alias("inserted"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("updated_rows"))
-    out = page_stats.join(doc_stats, "account", "left").join(win_stats, "account", "left")
+    out = pages.join(staged_stats, "account", "left").join(win_stats, "account", "left")
     counts = ["pages", "rejected_pages", "documents", "rejected_documents", "winners",
               "inserted", "updated_rows"]
     return out.select("account", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
