@@ -17,7 +17,9 @@ def load_time(now: dt.datetime | str | None = None) -> Column:
         now = dt.datetime.now().replace(microsecond=0)
     if isinstance(now, str):
         now = dt.datetime.fromisoformat(now)
-    return F.lit(now.replace(microsecond=0)).cast("timestamp_ntz")
+    # from text, so that neither the session nor the process time zone shifts it
+    text = now.replace(microsecond=0, tzinfo=None).isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def resolve_actor(supplied: Column | None, actor: str) -> Column:
