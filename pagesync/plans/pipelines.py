@@ -36,6 +36,9 @@ def fetch_and_sync(requests: DataFrame, token_log: DataFrame, target: DataFrame,
         authorized = tok.require_authorized(authorized)
     ids = reqs.select("account", "entity", "page", F.col("ordinal").alias("request_id"))
     answers = fetch.fetch_pages(authorized, transport).join(ids, ["account", "entity", "page"])
+    # stored at once: landing reads the answers twice, and a recomputation after a lost
+    # executor must not call the API again
+    answers = answers.checkpoint(eager=True)
     rows, rejects = landing.land_responses(answers, raw_log, now)
     rows = write_and_read(rows, f"{out_dir}/new_rows")
     write_table(rejects, f"{out_dir}/quarantine/encoding")
