@@ -94,7 +94,8 @@ def scan_raw(spark, path: str, entity: str | None = None, import_ids=None) -> Da
 
 
 def partition_raw_log(raw: DataFrame, path: str) -> DataFrame:
-    """Rewrite the raw log partitioned by entity and run_id, changing no row."""
-    (raw.repartition("entity", "run_id").write.mode("overwrite")
+    """Write the raw log anew at `path` (which must not exist yet), partitioned by entity
+    and run_id, changing no row."""
+    (raw.repartition("entity", "run_id").write
      .partitionBy("entity", "run_id").parquet(path))
     return read_raw(raw.sparkSession, path)

@@ -10,7 +10,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
+    """Write `df` as a new table at `path`. By default the path must not exist yet, so a
+    job never replaces data it did not make: each run writes into a fresh folder."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -23,6 +25,6 @@ def write_and_read(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     Reading back cuts the lineage, gives the planner true file sizes for join decisions,
     and means a lost executor recomputes from stored files, not from the whole plan.
     """
-    write_table(df, path, "overwrite", partition_by)
+    write_table(df, path, partition_by=partition_by)
     out = df.sparkSession.read.parquet(path)
     return out.select(*df.columns)

@@ -24,9 +24,9 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def replace_staging(staged: DataFrame, path: str) -> DataFrame:
-    """Replace the staging table at `path` with exactly `staged` and read it back; earlier
-    contents vanish."""
-    staged.write.mode("overwrite").parquet(path)
+    """Write exactly `staged` as the staging table of a run at `path` (a fresh folder per
+    run, so earlier staging is never read again) and read it back."""
+    staged.write.parquet(path)
     return staged.sparkSession.read.schema(staged.schema).parquet(path)
 
 
@@ -37,8 +37,8 @@ def empty_target(spark: SparkSession, spec: EntitySpec) -> DataFrame:
 
 def write_clustered(target: DataFrame, path: str, range_by: list[str], sort_by: list[str],
                     num_partitions: int | None = None) -> DataFrame:
-    """Rewrite a target range-clustered by `range_by` and sorted within files by `sort_by`,
-    changing no row, and return it read back.
+    """Write a target anew at `path` (which must not exist yet), range-clustered by
+    `range_by` and sorted within files by `sort_by`, changing no row; return it read back.
 
     Files then cover narrow `range_by` ranges and Parquet min/max statistics skip the rest
     on a range filter. The sort keys also enter the range split, so one very common value
@@ -48,5 +48,5 @@ def write_clustered(target: DataFrame, path: str, range_by: list[str], sort_by:
     spark = target.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (target.repartitionByRange(n, *range_by, *sort_by).sortWithinPartitions(*sort_by)
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
     return spark.read.parquet(path).select(*target.columns)

@@ -1,8 +1,15 @@
-"""File-stream sources and idempotent per-batch outputs."""
+"""File-stream sources and idempotent per-batch outputs.
+
+Each micro-batch writes into a new attempt folder under `<root>/batch=<id>/`. An attempt
+counts once its writer has left a success marker; a batch with a counted attempt is
+skipped when it is replayed, and an unfinished attempt is simply never read. Nothing is
+overwritten or deleted.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,7 +35,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
@@ -45,29 +52,41 @@ def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """A batch output is complete once the writer has left its success marker."""
-    return exists(spark, f"{path}/_SUCCESS")
+def new_attempt(root: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at writing batch `batch_id`."""
+    return f"{batch_dir(root, batch_id)}/attempt={uuid.uuid4().hex}"
+
+
+def committed_attempt(spark: SparkSession, root: str, batch_id: int,
+                      marker: str = "") -> str | None:
+    """The first complete attempt of a batch (its `<attempt><marker>/_SUCCESS` exists)."""
+    base = batch_dir(root, batch_id)
+    for name in list_dirs(spark, base):
+        if name.startswith("attempt=") and exists(spark, f"{base}/{name}{marker}/_SUCCESS"):
+            return f"{base}/{name}"
+    return None
 
 
-def committed_batches(spark: SparkSession, root: str, marker: str = "") -> list[int]:
-    """Ids of complete batch outputs under `root`, ascending."""
+def committed_batches(spark: SparkSession, root: str, marker: str = "") -> list[tuple[int, str]]:
+    """(batch id, attempt folder) of every complete batch under `root`, ascending."""
     out = []
     for name in list_dirs(spark, root):
         if name.startswith("batch="):
             bid = int(name.split("=", 1)[1])
-            if committed(spark, f"{batch_dir(root, bid)}{marker}"):
-                out.append(bid)
-    return sorted(out)
+            done = committed_attempt(spark, root, bid, marker)
+            if done is not None:
+                out.append((bid, done))
+    return out
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType,
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, marker: str = "",
                  before: int | None = None) -> DataFrame:
     """Union of the complete batch outputs under `root` (those before `before`)."""
-    ids = [b for b in committed_batches(spark, root) if before is None or b < before]
-    if not ids:
+    paths = [f"{path}{marker}" for bid, path in committed_batches(spark, root, marker)
+             if before is None or bid < before]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[batch_dir(root, b) for b in ids])
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def batch_time() -> dt.datetime:

@@ -12,7 +12,7 @@ from pagesync.operators.ids import assign_ids
 from pagesync.operators.merge import next_id
 from pagesync.operators.tokens import token_rows
 from pagesync.streaming.batches import (
-    batch_dir, batch_time, committed, read_batches, run_available,
+    batch_time, committed_attempt, new_attempt, read_batches, run_available,
 )
 
 LANDED_SCHEMA = T.StructType([
@@ -37,15 +37,15 @@ def stream_land(fetch_stream: DataFrame, raw_log: DataFrame, out_dir: str,
     by streaming de-duplication (its keys are kept in the checkpoint's state), and each
     batch appends its rows with import ids after every id landed before."""
     spark = raw_log.sparkSession
-    landed, rejects = f"{out_dir}/raw_log", f"{out_dir}/quarantine"
+    landed = f"{out_dir}/raw_log"
     base = next_id(raw_log, "import_id")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        dest = batch_dir(landed, batch_id)
-        if committed(spark, dest):
+        if committed_attempt(spark, landed, batch_id, "/rows") is not None:
             return
-        start = max(base, next_id(read_batches(spark, landed, LANDED_SCHEMA, batch_id),
-                                  "import_id"))
+        dest = new_attempt(landed, batch_id)
+        before = read_batches(spark, landed, LANDED_SCHEMA, "/rows", batch_id)
+        start = max(base, next_id(before, "import_id"))
         numbered = assign_ids(batch, "import_id", start, ["fetched_at", "request_id", "attempt"])
         rows = numbered.select(
             "request_id", "attempt", "import_id", "entity", "account", "page", "status",
@@ -54,12 +54,12 @@ def stream_land(fetch_stream: DataFrame, raw_log: DataFrame, out_dir: str,
         (rows.where(F.col("response_json").isNull())
          .select("request_id", "attempt", "import_id",
                  F.when(F.col("body").isNull(), "null_body").otherwise("invalid_utf8").alias("reason"))
-         .write.mode("overwrite").parquet(batch_dir(rejects, batch_id)))
-        rows.drop("body").write.mode("overwrite").parquet(dest)
+         .write.parquet(f"{dest}/quarantine"))
+        rows.drop("body").write.parquet(f"{dest}/rows")
 
     once = fetch_stream.dropDuplicates(["request_id", "attempt"])
     run_available(once.writeStream.foreachBatch(land), checkpoint)
-    return read_batches(spark, landed, LANDED_SCHEMA)
+    return read_batches(spark, landed, LANDED_SCHEMA, "/rows")
 
 
 def stream_tokens(response_stream: DataFrame, log: DataFrame, actor: str, out_dir: str,
@@ -67,18 +67,18 @@ def stream_tokens(response_stream: DataFrame, log: DataFrame, actor: str, out_di
     """Extract and append each token reply as it arrives; over-long tokens go to
     quarantine. Ids continue after every id stored before the batch."""
     spark = log.sparkSession
-    appended, rejects = f"{out_dir}/token_log", f"{out_dir}/quarantine"
+    appended = f"{out_dir}/token_log"
     base = next_id(log, "token_id")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        dest = batch_dir(appended, batch_id)
-        if committed(spark, dest):
+        if committed_attempt(spark, appended, batch_id, "/rows") is not None:
             return
-        start = max(base, next_id(read_batches(spark, appended, TOKEN_ROW_SCHEMA, batch_id),
-                                  "token_id"))
+        dest = new_attempt(appended, batch_id)
+        before = read_batches(spark, appended, TOKEN_ROW_SCHEMA, "/rows", batch_id)
+        start = max(base, next_id(before, "token_id"))
         rows, too_long = token_rows(batch, start, batch_time(), actor, keep=("response_id",))
-        too_long.write.mode("overwrite").parquet(batch_dir(rejects, batch_id))
-        rows.write.mode("overwrite").parquet(dest)
+        too_long.write.parquet(f"{dest}/quarantine")
+        rows.write.parquet(f"{dest}/rows")
 
     run_available(response_stream.writeStream.foreachBatch(ingest), checkpoint)
-    return read_batches(spark, appended, TOKEN_ROW_SCHEMA)
+    return read_batches(spark, appended, TOKEN_ROW_SCHEMA, "/rows")

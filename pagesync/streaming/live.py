@@ -15,12 +15,14 @@ from pagesync.plans.reports import month_totals
 from pagesync.plans.sync import accepted_typed, stage
 from pagesync.operators.contract import checked_fields
 from pagesync.spec import EXPENSES, INVOICES
-from pagesync.streaming.batches import batch_dir, committed_batches, run_available
+from pagesync.streaming.batches import (
+    committed_attempt, committed_batches, new_attempt, run_available,
+)
 
 
 def _latest_version(spark: SparkSession, root: str) -> DataFrame:
     done = committed_batches(spark, root)
-    return spark.read.parquet(batch_dir(root, done[-1]))
+    return spark.read.parquet(done[-1][1])
 
 
 def keep_current(aggregated: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
@@ -30,7 +32,8 @@ def keep_current(aggregated: DataFrame, out_dir: str, checkpoint: str) -> DataFr
     root = f"{out_dir}/current"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_dir(root, batch_id))
+        if committed_attempt(spark, root, batch_id) is None:
+            batch.write.parquet(new_attempt(root, batch_id))
 
     run_available(aggregated.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
     return _latest_version(spark, root)
@@ -101,8 +104,10 @@ def monthly_totals_writer(out_dir: str):
     root = f"{out_dir}/totals"
 
     def after(target: DataFrame, batch_id: int) -> None:
-        (month_totals(target, "your_name", "invoices")
-         .write.mode("overwrite").parquet(batch_dir(root, batch_id)))
+        spark = target.sparkSession
+        if committed_attempt(spark, root, batch_id) is None:
+            (month_totals(target, "your_name", "invoices")
+             .write.parquet(new_attempt(root, batch_id)))
 
     return root, after
 

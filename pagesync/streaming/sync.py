@@ -17,19 +17,18 @@ from pyspark.sql import functions as F
 from pagesync.plans.sync import DEFAULT_NOW, SYNC_ACTOR, sync
 from pagesync.spec import RAW_LOG_SCHEMA, EntitySpec, target_schema
 from pagesync.streaming.batches import (
-    batch_dir, committed, committed_batches, run_available, table_stream,
+    committed_attempt, committed_batches, new_attempt, run_available, table_stream,
 )
 
 
 def current_version(spark: SparkSession, versions: str, initial: DataFrame, spec: EntitySpec,
                     before: int | None = None) -> DataFrame:
     """The newest complete target version (before batch `before`), else the start."""
-    done = [b for b in committed_batches(spark, versions, "/target")
-            if before is None or b < before]
+    done = [path for bid, path in committed_batches(spark, versions, "/target")
+            if before is None or bid < before]
     if not done:
         return initial
-    path = f"{batch_dir(versions, done[-1])}/target"
-    return spark.read.schema(target_schema(spec)).parquet(path)
+    return spark.read.schema(target_schema(spec)).parquet(f"{done[-1]}/target")
 
 
 def sync_incremental(raw_stream: DataFrame, initial: DataFrame, spec: EntitySpec,
@@ -42,10 +41,9 @@ def sync_incremental(raw_stream: DataFrame, initial: DataFrame, spec: EntitySpec
     versions = f"{out_dir}/versions"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dest = batch_dir(versions, batch_id)
-        if not committed(spark, f"{dest}/target"):
+        if committed_attempt(spark, versions, batch_id, "/target") is None:
             current = current_version(spark, versions, initial, spec, before=batch_id)
-            sync(batch, current, spec, dest, now, actor)
+            sync(batch, current, spec, new_attempt(versions, batch_id), now, actor)
         if after_batch is not None:
             after_batch(current_version(spark, versions, initial, spec, before=batch_id + 1),
                         batch_id)
