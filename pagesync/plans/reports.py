@@ -1,7 +1,9 @@
 """Reports over the raw log, the staged documents and the targets.
 
-All are grouped aggregations or joins over whole tables; they combine map-side before
+Most are grouped aggregations or joins over whole tables; they combine map-side before
 shuffling, so a hot account or key adds one partial row per task, not one row per page.
+The two order-dependent ones (change feed, overtaken runs) use range-partitioned steps
+from `operators.sequence` instead of windows over a whole key.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagesync.functions.casts import to_number
 from pagesync.functions.json import tag_count_class
+from pagesync.operators.contract import checked_fields
 from pagesync.operators.explode import check_pages, documents
 from pagesync.operators.flatten import staged_fields, with_text_struct
 from pagesync.operators.merge import any_null, last_write_wins
@@ -137,7 +140,6 @@ def multi_tag_loss(raw: DataFrame) -> DataFrame:
 
 def staged_with_account(raw: DataFrame, spec: EntitySpec, fields=None) -> DataFrame:
     """Staged documents of `spec` with page columns and contract reasons (no writes)."""
-    from pagesync.operators.contract import checked_fields
     return staged_documents(stage(raw, spec, fields or checked_fields(spec)))
 
 
