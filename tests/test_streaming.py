@@ -180,3 +180,31 @@ def test_stream_landing_restart_lands_copies_once(spark, data_dir):
     assert len(rows) == batch == len({r.response_id for r in rows})
     top = log.agg(F.max("token_id")).first()[0]
     assert min(r.token_id for r in rows) > top and len({r.token_id for r in rows}) == len(rows)
+
+
+def test_stateful_streams_restart_to_the_batch_result(spark, data_dir, split_folder):
+    from pagesync.spec import RAW_LOG_SCHEMA
+    folder, later = split_folder
+    _flat(folder / "raw_pages.parquet")
+    feed_out = run_dir(spark, "test-feed-restart")
+    counts_out = run_dir(spark, "test-counts-restart")
+
+    def run():
+        stream = table_stream(spark, str(folder), "raw_pages", RAW_LOG_SCHEMA)
+        feed = live.change_feed_stream(stream, feed_out, f"{feed_out}/checkpoint")
+        stream = table_stream(spark, str(folder), "raw_pages", RAW_LOG_SCHEMA)
+        counts = live.keep_current(live.page_status_stream(stream), counts_out,
+                                   f"{counts_out}/checkpoint")
+        return feed, counts
+
+    run()
+    later["raw"].coalesce(1).write.parquet(str(folder / "raw_pages.parquet" / "b"))
+    _flat(folder / "raw_pages.parquet")
+    feed, counts = run()
+    full = str(data_dir / "sf0.001")
+    want = jobs.document_change_feed(spark, full)
+    assert as_bag(feed.select(*want.columns).collect()) == as_bag(want.collect())
+    want = jobs.page_status_counts(spark, full).drop("share")
+    assert as_bag(counts.select(*want.columns).collect()) == as_bag(want.collect())
+    again, _ = run()
+    assert again.count() == feed.count()
