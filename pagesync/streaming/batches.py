@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -89,6 +90,22 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, marker: s
     return spark.read.schema(schema).parquet(*paths)
 
 
+def last_id(spark: SparkSession, root: str, schema: T.StructType, column: str,
+            marker: str = "", before: int | None = None):
+    """Largest `column` value written by the batches before `before`, or None.
+
+    Ids grow with the batch id, so only the newest batch that wrote any row is read, not
+    every batch before it.
+    """
+    done = [path for bid, path in committed_batches(spark, root, marker)
+            if before is None or bid < before]
+    for path in reversed(done):
+        top = spark.read.schema(schema).parquet(f"{path}{marker}").agg(F.max(column)).first()[0]
+        if top is not None:
+            return top
+    return None
+
+
 def batch_time() -> dt.datetime:
     """Landing time of a micro-batch, to the second."""
     return dt.datetime.now().replace(microsecond=0)

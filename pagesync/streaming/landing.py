@@ -12,7 +12,7 @@ from pagesync.operators.ids import assign_ids
 from pagesync.operators.merge import next_id
 from pagesync.operators.tokens import token_rows
 from pagesync.streaming.batches import (
-    batch_time, committed_attempt, new_attempt, read_batches, run_available,
+    batch_time, committed_attempt, last_id, new_attempt, read_batches, run_available,
 )
 
 LANDED_SCHEMA = T.StructType([
@@ -44,8 +44,8 @@ def stream_land(fetch_stream: DataFrame, raw_log: DataFrame, out_dir: str,
         if committed_attempt(spark, landed, batch_id, "/rows") is not None:
             return
         dest = new_attempt(landed, batch_id)
-        before = read_batches(spark, landed, LANDED_SCHEMA, "/rows", batch_id)
-        start = max(base, next_id(before, "import_id"))
+        top = last_id(spark, landed, LANDED_SCHEMA, "import_id", "/rows", batch_id)
+        start = base if top is None else max(base, top + 1)
         numbered = assign_ids(batch, "import_id", start, ["fetched_at", "request_id", "attempt"])
         rows = numbered.select(
             "request_id", "attempt", "import_id", "entity", "account", "page", "status",
@@ -74,8 +74,8 @@ def stream_tokens(response_stream: DataFrame, log: DataFrame, actor: str, out_di
         if committed_attempt(spark, appended, batch_id, "/rows") is not None:
             return
         dest = new_attempt(appended, batch_id)
-        before = read_batches(spark, appended, TOKEN_ROW_SCHEMA, "/rows", batch_id)
-        start = max(base, next_id(before, "token_id"))
+        top = last_id(spark, appended, TOKEN_ROW_SCHEMA, "token_id", "/rows", batch_id)
+        start = base if top is None else max(base, top + 1)
         rows, too_long = token_rows(batch, start, batch_time(), actor, keep=("response_id",))
         too_long.write.parquet(f"{dest}/quarantine")
         rows.write.parquet(f"{dest}/rows")
