@@ -185,7 +185,8 @@ def _groups(sketches: DataFrame, folder: str) -> DataFrame:
 
 def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (`a`, `b`) between similar texts, enough to connect each class."""
-    wanted = texts.join(groups.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    # The texts to compare grow with the corpus, so they are never broadcast.
+    wanted = texts.join(groups.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"])
     key = ["pivot", "left", "right"]
 
     def found(pivot, rows):
