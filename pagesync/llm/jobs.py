@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesync.llm import bpe, language, licenses, near_dups, overlap, quality, sharding, warc
+from pagesync.llm import bpe, language, licenses, near_dups, overlap, pitman_yor, quality, sharding, warc
 from pagesync.session import run_dir
 from pagesync.sources.tables import read_table
 
@@ -47,6 +47,11 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.round_trip_digests(read_table(spark, folder, "documents"), load_encoding())
 
 
+def score_with_pitman_yor(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document's text; one document in seven is held out of training."""
+    return pitman_yor.score_documents(read_table(spark, folder, "documents"), remainder("doc_id", 7) != 2)
+
+
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality.quality_scores(read_table(spark, folder, "documents"))
