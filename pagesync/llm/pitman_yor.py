@@ -35,6 +35,8 @@ EXACT_CUSTOMERS = 48
 
 _END = mix(np.array([0x656E64], np.uint64))[0]  # the token that ends every text
 
+_NEXT_WORD = np.uint32(1 << 31)  # on the first place of each word
+
 
 class Totals(NamedTuple):
     """What all words share: training tokens and types, discounts of contexts and parent,
@@ -67,10 +69,10 @@ def _tokens(data: np.ndarray, offsets: np.ndarray):
 
 
 def _pack(texts: DataFrame, partitions: int) -> DataFrame:
-    """Occurrences by word: rows (`part`, `chunk`, `docs`, `words`, `counts`, `places`). A
-    chunk is a run of documents of one task; `places` holds context and document of each
-    occurrence of its words, in order of the words. The chunk's documents travel with one of
-    its rows."""
+    """Occurrences by word: rows (`part`, `chunk`, `docs`, `words`, `places`). A chunk is a run
+    of documents of one task; `places` holds context and document of each occurrence of its
+    words, in order of the words, and marks where the next word begins. The chunk's documents
+    travel with one of its rows."""
     def step(batches):
         task, serial = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -84,7 +86,7 @@ def _pack(texts: DataFrame, partitions: int) -> DataFrame:
                     serial += 1
 
     return texts.select("row", "text", "train").mapInArrow(
-        step, "part int, chunk long, docs binary, words binary, counts binary, places binary")
+        step, "part int, chunk long, docs binary, words binary, places binary")
 
 
 def _packed_chunk(ids, train, data, offsets, partitions, chunk):
@@ -95,7 +97,8 @@ def _packed_chunk(ids, train, data, offsets, partitions, chunk):
     places = (context[order].astype(np.uint32) << np.uint32(16)) | (
         text[order].astype(np.uint32) << np.uint32(1)) | train[text[order]].astype(np.uint32)
     opens = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-    words, counts = tokens[opens], np.diff(np.append(opens, len(tokens))).astype(np.uint32)
+    places[opens] |= _NEXT_WORD
+    words = tokens[opens]
     by_word = np.searchsorted(part[opens], np.arange(partitions + 1))
     by_place = np.searchsorted(part, np.arange(partitions + 1))
     documents = pa.RecordBatch.from_arrays([ids, pa.array(count), pa.array(train)], ["row", "n_tokens", "train"])
@@ -108,7 +111,6 @@ def _packed_chunk(ids, train, data, offsets, partitions, chunk):
         "chunk": pa.array([chunk] * partitions, pa.int64()),
         "docs": pa.array([sink.getvalue().to_pybytes() if p == home else None for p in range(partitions)], pa.binary()),
         "words": pa.array([words[a:b].tobytes() for a, b in zip(by_word, by_word[1:])], pa.binary()),
-        "counts": pa.array([counts[a:b].tobytes() for a, b in zip(by_word, by_word[1:])], pa.binary()),
         "places": pa.array([places[a:b].tobytes() for a, b in zip(by_place, by_place[1:])], pa.binary())})
 
 
@@ -119,11 +121,12 @@ class Part:
     def __init__(self, batches):
         self.chunks, self.docs, words, places, sizes = [], [], [], [], []
         for batch in batches:
-            for chunk, docs, w, n, p in zip(*(batch.column(i).to_pylist() for i in range(1, 6))):
+            for chunk, docs, w, p in zip(*(batch.column(i).to_pylist() for i in range(1, 5))):
                 self.chunks.append(chunk)
                 self.docs.append(docs)
-                words.append(np.repeat(np.frombuffer(w, np.uint64), np.frombuffer(n, np.uint32)))
-                places.append(np.frombuffer(p, np.uint32))
+                here = np.frombuffer(p, np.uint32)
+                words.append(np.frombuffer(w, np.uint64)[np.cumsum(here >> 31, dtype=np.int64) - 1])
+                places.append(here & ~_NEXT_WORD)
                 sizes.append(len(places[-1]))
         self.bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
         words = np.concatenate([*words, np.zeros(0, np.uint64)])
