@@ -75,7 +75,7 @@ class Patterns:
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
     """Spans from word to word (end excluded), sorted, with touching ones joined."""
     out: list[list[int]] = []
-    for start, end in sorted(spans):
+    for start, end in sorted(map(tuple, spans)):
         if out and start <= out[-1][1]:
             out[-1][1] = max(out[-1][1], end)
         else:
