@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pagesync.spec import AMOUNT_TYPE, ID_TYPE
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def is_integer_text(c: Column) -> Column:

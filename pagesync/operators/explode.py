@@ -7,24 +7,33 @@ which keeps exact decimals and lets one bad element stay one bad element.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAGE_COLUMNS = ["import_id", "entity", "account", "run_id", "page", "status"]
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Give a batch scan at least one partition per core before the bodies are parsed.
+# Follows a body inside one array, to show that the body was a single JSON value.
+_END_OF_BODY = "end of body"
 
-    Parsing dominates the cost of a page, and a small raw log can come in fewer splits
-    than there are cores. A large log already has many splits and is left as it is.
-    """
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
+
+def json_root(body: Column) -> tuple[Column, Callable[[Column], Column]]:
+    """How to read the root value of a JSON text strictly: the expression that parses it, to be
+    made a column of its own so that a body is parsed once, and a function that takes the root
+    (VARIANT, NULL if malformed) from that column.
+
+    The parser ignores what follows a value, so the body is read as the first of two elements
+    of an array; with any text after it, the marker is not the second and last."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_OF_BODY}"]')))
+
+    def root(value: Column) -> Column:
+        whole = F.try_variant_get(value, "$[1]", "string") == _END_OF_BODY
+        return F.when(whole & F.try_variant_get(value, "$[2]", "variant").isNull(),
+                      F.variant_get(value, "$[0]", "variant"))
+
+    return parsed, root
 
 
 def check_pages(raw: DataFrame, keep: tuple = (), non_array: str = "reject") -> DataFrame:
@@ -34,9 +43,9 @@ def check_pages(raw: DataFrame, keep: tuple = (), non_array: str = "reject") ->
     as a one-element array instead of rejecting the page, as a plain `$[*]` path does.
     """
     keep = [c for c in keep if c not in PAGE_COLUMNS and c != "response_json"]
-    raw = spread(raw.select(*PAGE_COLUMNS, *keep, "response_json"))
-    parsed = raw.select(*PAGE_COLUMNS, *keep, "response_json",
-                        F.try_parse_json("response_json").alias("_v"))
+    value, root = json_root(F.col("response_json"))
+    parsed = (raw.select(*PAGE_COLUMNS, *keep, "response_json", value.alias("_parsed"))
+              .withColumn("_v", root(F.col("_parsed"))))
     docs = F.try_variant_get("_v", "$", "array<variant>")
     if non_array == "wrap":
         docs = F.coalesce(docs, F.array(F.col("_v")))

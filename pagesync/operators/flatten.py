@@ -53,7 +53,7 @@ def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None
                            STAGED_MAX_BYTES)
         if f == "id" and spec.id_is_number:
             # read as a number: integer text becomes its decimal text, anything else NULL
-            c = F.when(c.rlike(r"^[+-]?[0-9]+$"),
+            c = F.when(c.rlike(r"^[+-]?[0-9]+\z"),
                        c.try_cast("decimal(38,0)").cast("string"))
         cols.append(c.alias(f))
     return cols

@@ -65,7 +65,8 @@ def update_matched(target: DataFrame, winners: DataFrame, spec: EntitySpec,
     keys, vals = spec.key, spec.updated
     src = winners.where(~any_null(keys)).select(
         *keys, *[F.col(v).alias(f"_new_{v}") for v in vals], F.lit(True).alias("_matched"))
-    j = target.join(src, keys, "left")
+    # Rows with a NULL key part match nothing, and would all meet in one task of the join.
+    j = target.where(~any_null(keys)).join(src, keys, "left")
     m = F.col("_matched").isNotNull()
     creator = F.coalesce(F.col("crtd_by"), F.lit(actor))
     out = {}
@@ -80,7 +81,8 @@ def update_matched(target: DataFrame, winners: DataFrame, spec: EntitySpec,
             out[c] = F.when(m, F.lit(actor)).otherwise(F.col(c))
         else:
             out[c] = F.col(c)
-    return j.select(*[v.alias(k) for k, v in out.items()])
+    return j.select(*[v.alias(k) for k, v in out.items()]).unionByName(
+        target.where(any_null(keys)).select(*out))
 
 
 def insert_unmatched(target: DataFrame, winners: DataFrame, spec: EntitySpec) -> DataFrame:

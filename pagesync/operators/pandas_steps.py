@@ -47,8 +47,10 @@ def change_feed_step(compared_json: str):
 
 def http_fetch_step(user_agent: str, timeout: float, min_interval: float, attempt: int):
     """GET each request of a partition in order, pausing `min_interval` seconds after each
-    page; a connection failure gives a row with NULL status and body."""
+    page; a connection failure gives a row with NULL status and body. Each response is handed
+    on as it arrives, so one body is held at a time."""
     import datetime as dt
+    import http.client
     import time
     import urllib.error
     import urllib.request
@@ -59,24 +61,23 @@ def http_fetch_step(user_agent: str, timeout: float, min_interval: float, attemp
             headers["Authorization"] = authorization
         req = urllib.request.Request(url, headers=headers, method="GET")
         try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, resp.headers.get("Content-Type"), resp.read()
-        except urllib.error.HTTPError as e:
-            return e.code, e.headers.get("Content-Type") if e.headers else None, e.read()
-        except (urllib.error.URLError, OSError):
+            try:
+                with urllib.request.urlopen(req, timeout=timeout) as resp:
+                    return resp.status, resp.headers.get("Content-Type"), resp.read()
+            except urllib.error.HTTPError as e:
+                return e.code, e.headers.get("Content-Type") if e.headers else None, e.read()
+        except (OSError, http.client.HTTPException):  # also while a body is being read
             return None, None, None
 
     def step(batches):
         for pdf in batches:
-            out = []
             for rec in pdf.to_dict("records"):
                 fetched_at = dt.datetime.now()
                 status, ctype, body = get(rec["url"], rec["authorization"])
-                out.append({**rec, "attempt": attempt, "fetched_at": fetched_at,
-                            "status": status, "content_type": ctype, "body": body})
+                row = {**rec, "attempt": attempt, "fetched_at": fetched_at,
+                       "status": status, "content_type": ctype, "body": body}
+                yield pd.DataFrame([row], columns=list(row))
                 if min_interval > 0:
                     time.sleep(min_interval)
-            yield pd.DataFrame(out, columns=list(pdf.columns) + [
-                "attempt", "fetched_at", "status", "content_type", "body"])
 
     return step

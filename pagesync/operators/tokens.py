@@ -112,9 +112,10 @@ def authorize_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def require_authorized(authorized: DataFrame) -> DataFrame:
-    """Strict mode: fail the job when any request has no usable token."""
+    """Strict mode: fail the job when any request has no usable token. The failure sits in the
+    `error` column, which every sender reads before it sends anything."""
     return authorized.withColumn(
-        "authorization",
-        F.when(F.col("error").isNull(), F.col("authorization"))
-        .otherwise(F.raise_error(F.concat(F.lit("no usable token for account "),
-                                          F.col("account")))))
+        "error",
+        F.when(F.col("error").isNotNull(),
+               F.raise_error(F.concat(F.lit("no usable token for account "),
+                                      F.coalesce("account", F.lit("without a name")))).cast("string")))

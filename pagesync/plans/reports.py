@@ -72,15 +72,17 @@ def truncated_listings(raw: DataFrame, page_size: int = 40) -> DataFrame:
 
 def duplicate_landings(raw: DataFrame) -> DataFrame:
     """(run_id, page) landed more than once, with all import ids and whether every copy
-    carries the same body (NULL equal to NULL, exact text)."""
-    g = raw.groupBy("run_id", "page").agg(
+    carries the same body (NULL equal to NULL, exact text). Only bodies of repeated pages are
+    compared."""
+    again = (raw.groupBy("run_id", "page").agg(F.count(F.lit(1)).alias("_n"))
+             .where("_n >= 2").select("run_id", "page"))
+    g = raw.join(again, ["run_id", "page"], "left_semi").groupBy("run_id", "page").agg(
         F.min("entity").alias("entity"), F.min("account").alias("account"),
         F.count(F.lit(1)).alias("_n"), F.count("response_json").alias("_nn"),
         F.array_sort(F.collect_list("import_id")).alias("import_ids"),
         F.min("response_json").alias("_lo"), F.max("response_json").alias("_hi"))
     same = (F.col("_nn") == 0) | ((F.col("_nn") == F.col("_n")) & (F.col("_lo") == F.col("_hi")))
-    return g.where(F.col("_n") >= 2).select("run_id", "page", "entity", "account",
-                                            "import_ids", same.alias("same_body"))
+    return g.select("run_id", "page", "entity", "account", "import_ids", same.alias("same_body"))
 
 
 def late_landed_runs(raw: DataFrame) -> DataFrame:

@@ -68,8 +68,9 @@ def land_responses(fetches: DataFrame, raw_log: DataFrame, now: dt.datetime | st
 
 
 def append_raw(rows: DataFrame, path: str) -> None:
-    """Append landed rows to the raw log at `path`, one file per new run partition."""
-    (rows.repartition("entity", "run_id").write.mode("append")
+    """Append landed rows to the raw log at `path`, by run. A run too large for one task
+    is written by several."""
+    (rows.hint("rebalance", "entity", "run_id").write.mode("append")
      .partitionBy("entity", "run_id").parquet(path))
 
 
@@ -96,6 +97,6 @@ def scan_raw(spark, path: str, entity: str | None = None, import_ids=None) -> Da
 def partition_raw_log(raw: DataFrame, path: str) -> DataFrame:
     """Write the raw log anew at `path` (which must not exist yet), partitioned by entity
     and run_id, changing no row."""
-    (raw.repartition("entity", "run_id").write
+    (raw.hint("rebalance", "entity", "run_id").write
      .partitionBy("entity", "run_id").parquet(path))
     return read_raw(raw.sparkSession, path)

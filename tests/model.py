@@ -16,9 +16,9 @@ from pagesync.spec import EXPENSES, INVOICES
 
 NOW = dt.datetime(2026, 7, 1)
 ACTOR = "svc_ledger_sync"
-INT = re.compile(r"^[+-]?[0-9]+$")
-DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-DAY = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$")
+INT = re.compile(r"^[+-]?[0-9]+\Z")
+DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\Z")
+DAY = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\Z")
 
 
 class Dup(Exception):
