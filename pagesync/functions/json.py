@@ -17,14 +17,6 @@ def _is_container(v: Column) -> Column:
     return F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)")
 
 
-def plain_number(text: Column, v: Column) -> Column:
-    """Text of a JSON number written with an exponent as plain decimal text; other text as
-    it is. Only text that looks like such a number pays for a type lookup."""
-    plain = F.regexp_replace(text.try_cast("decimal(38,10)").cast("string"), r"\.?0+\z", "")
-    number = text.rlike(r"^-?[0-9.]+(E-?[0-9]+|\.0)\z") & (F.schema_of_variant(v) == "DOUBLE")
-    return F.when(number, F.coalesce(plain, text)).otherwise(text)
-
-
 def guard_text(text: Column, v: Column, max_bytes: int = STAGED_MAX_BYTES) -> Column:
     """Apply the staging rules to `text`, the string cast of the variant value `v`.
 
@@ -35,7 +27,7 @@ def guard_text(text: Column, v: Column, max_bytes: int = STAGED_MAX_BYTES) -> Co
         F.when(text.isNull() | (text == F.lit("")), F.lit(None))
         .when(F.octet_length(text) > max_bytes, F.lit(None))
         .when((text.startswith("{") | text.startswith("[")) & _is_container(v), F.lit(None))
-        .otherwise(plain_number(text, v))
+        .otherwise(text)
     )
 
 
