@@ -10,6 +10,11 @@ Everything else about a word is needed only where the word itself is. So the occ
 each word, from all documents, are brought to one partition once, packed. There its seating
 is sampled by Gibbs sweeps, given the restaurants' totals of the round before, and there its
 occurrences are scored; only sums per document travel back.
+
+Some words are too frequent for that: a few make up a good part of any text. Words with more
+occurrences than an even partition holds are split by context, and dishes (a word in a
+context) with that many stay with their documents. There are at most some such words and
+dishes for each partition, so their counts and tables are shared like those of restaurants.
 """
 
 from __future__ import annotations
@@ -38,9 +43,20 @@ _END = mix(np.array([0x656E64], np.uint64))[0]  # the token that ends every text
 _NEXT_WORD = np.uint32(1 << 31)  # on the first place of each word
 
 
+class Frequent(NamedTuple):
+    """Words and dishes that are split over partitions, by ascending hash; for the dishes also
+    the place of their word among the words, and their context."""
+    words: np.ndarray
+    dishes: np.ndarray
+    dish_word: np.ndarray
+    dish_context: np.ndarray
+
+
 class Totals(NamedTuple):
-    """What all words share: training tokens and types, discounts of contexts and parent,
-    customers and tables per restaurant, and the parent's customers and tables."""
+    """What all partitions share: training tokens and types, discounts of contexts and parent,
+    customers and tables per restaurant, the parent's customers and tables; then the training
+    occurrences, tables and parent tables of frequent words, and the customers and tables of
+    frequent dishes."""
     tokens: int
     types: int
     discount: float
@@ -49,6 +65,11 @@ class Totals(NamedTuple):
     tables: np.ndarray
     parent_customers: float
     parent_tables: float
+    word_count: np.ndarray
+    word_tables: np.ndarray
+    word_parent_tables: np.ndarray
+    dish_customers: np.ndarray
+    dish_tables: np.ndarray
 
 
 # ---------------------------------------------------------------- packing occurrences
@@ -68,7 +89,55 @@ def _tokens(data: np.ndarray, offsets: np.ndarray):
     return tokens, context, np.repeat(np.arange(len(count)), count), count
 
 
-def _pack(texts: DataFrame, partitions: int) -> DataFrame:
+def _dish_hashes(words: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return mix(words + (context.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
+
+
+def _places(hashes: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of `hashes` are in the ascending `among`, and where there."""
+    if not len(among):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(among, hashes), len(among) - 1)
+    here = np.flatnonzero(among[at] == hashes)
+    return here, at[here]
+
+
+def find_frequent(texts: DataFrame, partitions: int) -> Frequent:
+    """All words and dishes with at least 1 in `partitions` of all occurrences, and none with
+    less than half of that, so at most 2 * `partitions` of each.
+
+    Each slice of texts only counts those that have half that share in it: what is left out of
+    a count is then less than half of that share of all occurrences."""
+    def step(batches):
+        for batch in batches:
+            for _, _, data, offsets in slices(batch.column(0)):
+                tokens, context, _, _ = _tokens(data, offsets)
+                words, count = np.unique(tokens, return_counts=True)
+                often = count * 2 * partitions >= len(tokens)
+                words, count = words[often], count[often]
+                here, at = _places(tokens, words)
+                pairs, times = np.unique(at << 14 | context[here], return_counts=True)
+                often = times * 2 * partitions >= len(tokens)
+                pairs, times = pairs[often], times[often]
+                yield pa.RecordBatch.from_pydict({
+                    "word": pa.array(np.concatenate([[0], words.view(np.int64), words[pairs >> 14].view(np.int64)])),
+                    "context": pa.array(np.concatenate([[-2], np.full(len(words), -1), pairs & (RESTAURANTS - 1)]), pa.int32()),
+                    "times": pa.array(np.concatenate([[len(tokens)], count, times]), pa.int64())})
+
+    counted = (texts.select("text").mapInArrow(step, "word long, context int, times long")
+               .groupBy("word", "context").agg(F.sum("times").alias("times"))
+               .orderBy(F.desc("times")).limit(4 * partitions + 1).collect())
+    total = max((r.times for r in counted), default=0)  # of all occurrences, in context -2
+    often = [r for r in counted if r.context != -2 and r.times * 2 * partitions >= total]
+    words = np.sort(np.array([r.word for r in often if r.context == -1], np.int64).view(np.uint64))
+    dish_word = np.array([r.word for r in often if r.context >= 0], np.int64).view(np.uint64)
+    dish_context = np.array([r.context for r in often if r.context >= 0], np.int64)
+    dishes = _dish_hashes(dish_word, dish_context)
+    order = np.argsort(dishes)
+    return Frequent(words, dishes[order], np.searchsorted(words, dish_word[order]), dish_context[order])
+
+
+def _pack(texts: DataFrame, partitions: int, frequent: Frequent) -> DataFrame:
     """Occurrences by word: rows (`part`, `chunk`, `docs`, `words`, `places`). A chunk is a run
     of documents of one task; `places` holds context and document of each occurrence of its
     words, in order of the words, and marks where the next word begins. The chunk's documents
@@ -81,22 +150,26 @@ def _pack(texts: DataFrame, partitions: int) -> DataFrame:
                 for a in range(row, end, 1 << 15):  # documents are numbered in 15 bits
                     b = min(end, a + (1 << 15))
                     part = offsets[a - row:b - row + 1]
-                    yield _packed_chunk(ids.slice(a, b - a), train[a:b], data[part[0]:part[-1]],
-                                        part - part[0], partitions, (task << 32) + serial)
+                    yield _packed_chunk(ids.slice(a, b - a), train[a:b], data[part[0]:part[-1]], part - part[0],
+                                        partitions, frequent, (task << 32) + serial, (task + serial) % partitions)
                     serial += 1
 
     return texts.select("row", "text", "train").mapInArrow(
         step, "part int, chunk long, docs binary, words binary, places binary")
 
 
-def _packed_chunk(ids, train, data, offsets, partitions, chunk):
+def _packed_chunk(ids, train, data, offsets, partitions, frequent, chunk, home):
     tokens, context, text, count = _tokens(data, offsets)
     part = (tokens >> np.uint64(20)) % np.uint64(partitions)
+    split, _ = _places(tokens, frequent.words)
+    dishes = _dish_hashes(tokens[split], context[split])
+    part[split] = (dishes >> np.uint64(20)) % np.uint64(partitions)
+    part[split[_places(dishes, frequent.dishes)[0]]] = home
     order = np.lexsort((tokens, part))
     tokens, part = tokens[order], part[order]
     places = (context[order].astype(np.uint32) << np.uint32(16)) | (
         text[order].astype(np.uint32) << np.uint32(1)) | train[text[order]].astype(np.uint32)
-    opens = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+    opens = np.flatnonzero(np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (part[1:] != part[:-1])]))
     places[opens] |= _NEXT_WORD
     words = tokens[opens]
     by_word = np.searchsorted(part[opens], np.arange(partitions + 1))
@@ -105,7 +178,6 @@ def _packed_chunk(ids, train, data, offsets, partitions, chunk):
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, documents.schema) as writer:
         writer.write_batch(documents)
-    home = chunk % partitions
     return pa.RecordBatch.from_pydict({
         "part": pa.array(range(partitions), pa.int32()),
         "chunk": pa.array([chunk] * partitions, pa.int64()),
@@ -115,10 +187,10 @@ def _packed_chunk(ids, train, data, offsets, partitions, chunk):
 
 
 class Part:
-    """All occurrences of the words of one partition, and its dishes: a word in a context,
-    with its customers (training occurrences)."""
+    """The occurrences in one partition, and its dishes: a word in a context, with its customers
+    (training occurrences). Words and dishes are all here, but for the frequent ones."""
 
-    def __init__(self, batches):
+    def __init__(self, batches, frequent: Frequent):
         self.chunks, self.docs, words, places, sizes = [], [], [], [], []
         for batch in batches:
             for chunk, docs, w, p in zip(*(batch.column(i).to_pylist() for i in range(1, 5))):
@@ -131,13 +203,25 @@ class Part:
         self.bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
         words = np.concatenate([*words, np.zeros(0, np.uint64)])
         self.places = np.concatenate([*places, np.zeros(0, np.uint32)])
-        _, self.word = np.unique(words, return_inverse=True)
+        hashes, self.word = np.unique(words, return_inverse=True)
         key = self.word.astype(np.int64) << 14 | self.places >> 16
         dishes, self.dish = np.unique(key, return_inverse=True)
         train = (self.places & 1).astype(bool)
         self.customers = np.bincount(self.dish[train], minlength=len(dishes))
         self.dish_word, self.dish_context = dishes >> 14, dishes & (RESTAURANTS - 1)
-        self.word_count = np.bincount(self.word[train], minlength=int(self.word.max()) + 1 if len(words) else 0)
+        self.word_count = np.bincount(self.word[train], minlength=len(hashes))
+        self.split_words, self.words_at = _places(hashes, frequent.words)
+        self.split_dishes, self.dishes_at = _places(
+            _dish_hashes(hashes[self.dish_word], self.dish_context), frequent.dishes)
+        self.own_word, self.own_dish = np.ones(len(hashes), bool), np.ones(len(dishes), bool)
+        self.own_word[self.split_words] = False
+        self.own_dish[self.split_dishes] = False
+
+    def complete(self, totals: Totals) -> Part:
+        """Give frequent words and dishes their counts over all partitions."""
+        self.word_count[self.split_words] = totals.word_count[self.words_at]
+        self.customers[self.split_dishes] = totals.dish_customers[self.dishes_at]
+        return self
 
 
 # ---------------------------------------------------------------- seating
@@ -179,97 +263,139 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float,
     return tables
 
 
+def _new_in_parent(totals: Totals) -> float:
+    """Weight of a word of its own at a new table of the parent."""
+    return (STRENGTH + totals.parent_discount * totals.parent_tables) / (totals.types + 1)
+
+
+def _parent_chance(customers: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
+    """Probability in the parent of words with so many customers and tables there."""
+    return ((customers - totals.parent_discount * tables + _new_in_parent(totals))
+            / (STRENGTH + totals.parent_customers))
+
+
 def seat(part: Part, totals: Totals, seed: int):
-    """Gibbs sweeps over the dishes of a partition. Yields, after each, the tables per dish,
-    and per word its tables in the parent and its probability there."""
+    """Gibbs sweeps over the dishes of a completed partition. Yields, after each, the tables per
+    dish, and per word its tables in the parent and its probability there. Frequent words and
+    dishes keep the tables of the round before."""
     random = np.random.default_rng(seed)
-    tables = np.minimum(part.customers, 1)
-    parent_tables = np.minimum(part.word_count, 1)
-    new_parent = ((STRENGTH + totals.parent_discount * totals.parent_tables)
-                  / (STRENGTH + totals.parent_customers) / (totals.types + 1))
+    shared_chance = _parent_chance(totals.word_tables, totals.word_parent_tables, totals)[part.words_at]
     open_table = STRENGTH + totals.discount * totals.tables[part.dish_context]
+    new_parent = np.full(len(part.word_count), _new_in_parent(totals))
+
+    def chances(parent, parent_tables):
+        chance = _parent_chance(parent, parent_tables, totals)
+        chance[part.split_words] = shared_chance
+        return chance
+
+    tables = np.minimum(part.customers, 1)
+    chance = chances(np.bincount(part.dish_word, tables, len(part.word_count)), np.minimum(part.word_count, 1))
     for _ in range(SWEEPS):
-        parent = np.bincount(part.dish_word, tables, len(part.word_count))
-        chance = ((parent - totals.parent_discount * parent_tables)
-                  / (STRENGTH + totals.parent_customers) + new_parent)
         tables = draw_tables(part.customers, open_table * chance[part.dish_word], totals.discount, random)
+        tables[part.split_dishes] = totals.dish_tables[part.dishes_at]
         parent = np.bincount(part.dish_word, tables, len(part.word_count)).astype(np.int64)
-        weight = np.full(len(parent), new_parent * (STRENGTH + totals.parent_customers))
-        parent_tables = draw_tables(parent, weight, totals.parent_discount, random)
-        chance = ((parent - totals.parent_discount * parent_tables)
-                  / (STRENGTH + totals.parent_customers) + new_parent)
+        parent_tables = draw_tables(parent, new_parent, totals.parent_discount, random)
+        chance = chances(parent, parent_tables)
         yield tables, parent_tables, chance
 
 
-# ---------------------------------------------------------------- the three passes
-
+def seat_frequent(frequent: Frequent, totals: Totals, elsewhere: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sample the tables of frequent dishes, and the tables and parent tables of frequent words,
+    of which `elsewhere` counts the tables at other dishes."""
+    random = np.random.default_rng(0)
+    chance = _parent_chance(totals.word_tables, totals.word_parent_tables, totals)
+    open_table = STRENGTH + totals.discount * totals.tables[frequent.dish_context]
+    dish_tables = draw_tables(totals.dish_customers, open_table * chance[frequent.dish_word], totals.discount, random)
+    tables = elsewhere + np.bincount(frequent.dish_word, dish_tables, len(elsewhere)).astype(np.int64)
+    return dish_tables, tables, draw_tables(
+        tables, np.full(len(tables), _new_in_parent(totals)), totals.parent_discount, random)
 
-def _summed(packed: DataFrame, measure) -> dict[int, np.ndarray]:
-    """Add up rows (`key`, `a`, `b`) that `measure` gives for every partition. There are at
-    most RESTAURANTS keys and a few more, which is all that reaches the driver."""
-    def step(batches):
-        key, a, b = measure(Part(batches))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(key, pa.int32()), pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["key", "a", "b"])
 
-    sums = packed.mapInArrow(step, "key int, a long, b long").groupBy("key").agg(F.sum("a"), F.sum("b"))
-    return {key: (a, b) for key, a, b in sums.collect()}
+# ---------------------------------------------------------------- the three passes
 
 
-def _per_context(part: Part, tables: np.ndarray):
-    return (np.arange(RESTAURANTS), np.bincount(part.dish_context, part.customers, RESTAURANTS).astype(np.int64),
-            np.bincount(part.dish_context, tables, RESTAURANTS).astype(np.int64))
+def _summed(packed: DataFrame, frequent: Frequent, measure) -> list[np.ndarray]:
+    """Add up what `measure` gives for every partition: pairs of arrays, for the restaurants, for
+    three single figures, for the frequent words and for the frequent dishes. Their number is
+    bounded by that of restaurants and partitions, and the sums are all that reaches the driver."""
+    sizes = [RESTAURANTS, 3, len(frequent.words), len(frequent.dishes)]
 
+    def step(batches):
+        found = [np.concatenate(side).astype(np.int64) for side in zip(*measure(Part(batches, frequent)))]
+        key = np.flatnonzero(found[0] | found[1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key, pa.int32()), pa.array(found[0][key]), pa.array(found[1][key])], ["key", "a", "b"])
 
-def _arrays(sums) -> tuple[np.ndarray, np.ndarray]:
-    both = np.array([sums.get(k, (0, 0)) for k in range(RESTAURANTS)], np.float64)
-    return both[:, 0], both[:, 1]
+    sums = np.zeros((sum(sizes), 2), np.int64)
+    for key, *pair in (packed.mapInArrow(step, "key int, a long, b long")
+                       .groupBy("key").agg(F.sum("a"), F.sum("b")).collect()):
+        sums[key] = pair
+    return np.split(sums, np.cumsum(sizes)[:-1])
 
 
-def _first_totals(packed: DataFrame) -> Totals:
+def _first_totals(packed: DataFrame, frequent: Frequent) -> Totals:
     """Counts of tokens, types and restaurants, with one table per dish, and discounts from
     how many dishes have one and two customers."""
+    def once_and_twice(customers):
+        return (customers == 1).sum(), (customers == 2).sum()
+
     def measure(part):
-        key, a, b = _per_context(part, np.minimum(part.customers, 1))
-        parents = np.bincount(part.dish_word, part.customers > 0, len(part.word_count))
-        more = [(part.word_count.sum(), (part.word_count > 0).sum()),
-                ((part.customers == 1).sum(), (part.customers == 2).sum()),
-                ((parents == 1).sum(), (parents == 2).sum())]
-        return (np.append(key, RESTAURANTS + np.arange(3)), np.append(a, [x for x, _ in more]),
-                np.append(b, [x for _, x in more]))
+        laid = (part.customers > 0) & part.own_dish
+        parents = np.bincount(part.dish_word, laid, len(part.word_count))
+        figures = np.array([(part.word_count.sum(), (part.word_count[part.own_word] > 0).sum()),
+                            once_and_twice(part.customers[part.own_dish]), once_and_twice(parents[part.own_word])])
+        words, dishes = len(frequent.words), len(frequent.dishes)
+        return [(np.bincount(part.dish_context, part.customers, RESTAURANTS), np.bincount(part.dish_context, laid, RESTAURANTS)),
+                (figures[:, 0], figures[:, 1]),
+                (np.bincount(part.words_at, part.word_count[part.split_words], words),
+                 np.bincount(part.words_at, parents[part.split_words], words)),
+                (np.bincount(part.dishes_at, part.customers[part.split_dishes], dishes), np.zeros(dishes))]
 
     def discount(ones, twos):
         return min(max(ones / (ones + 2 * twos), 0.1), 0.9) if ones else 0.5
 
-    sums = _summed(packed, measure)
-    (tokens, types), once, parent_once = (sums.get(RESTAURANTS + i, (0, 0)) for i in range(3))
-    customers, tables = _arrays(sums)
-    return Totals(tokens, types, discount(*once), discount(*parent_once), customers, tables,
-                  float(tables.sum()), float(types))
+    restaurants, figures, words, dishes = _summed(packed, frequent, measure)
+    customers = dishes[:, 0]
+    laid = np.minimum(customers, 1)
+    word_tables = words[:, 1] + np.bincount(frequent.dish_word, laid, len(words)).astype(np.int64)
+    tables = restaurants[:, 1] + np.bincount(frequent.dish_context, laid, RESTAURANTS)
+    types = int(figures[0, 1] + (words[:, 0] > 0).sum())
+    return Totals(int(figures[0, 0]), types, discount(*(figures[1] + once_and_twice(customers))),
+                  discount(*(figures[2] + once_and_twice(word_tables))), restaurants[:, 0].astype(float), tables,
+                  float(tables.sum()), float(types), words[:, 0], word_tables, np.minimum(word_tables, 1),
+                  customers, laid)
 
 
-def _sampled_totals(packed: DataFrame, totals: Totals) -> Totals:
-    """The restaurants' totals after a round of Gibbs sweeps in all partitions."""
+def _sampled_totals(packed: DataFrame, frequent: Frequent, totals: Totals) -> Totals:
+    """The shared totals after a round of Gibbs sweeps in all partitions."""
     known = packed.sparkSession.sparkContext.broadcast(totals)
 
     def measure(part):
-        for tables, parent_tables, _ in seat(part, known.value, TaskContext.get().partitionId()):
+        for tables, parent_tables, _ in seat(part.complete(known.value), known.value, TaskContext.get().partitionId()):
             pass
-        key, a, b = _per_context(part, tables)
-        return np.append(key, RESTAURANTS), np.append(a, parent_tables.sum()), np.append(b, 0)
-
-    sums = _summed(packed, measure)
-    _, tables = _arrays(sums)
-    return totals._replace(tables=tables, parent_customers=float(tables.sum()),
-                           parent_tables=float(sums.get(RESTAURANTS, (0, 0))[0]))
-
-
-def _scores(packed: DataFrame, totals: Totals) -> DataFrame:
+        tables = tables * part.own_dish
+        parents = np.bincount(part.dish_word, tables, len(part.word_count))
+        words, dishes = len(frequent.words), len(frequent.dishes)
+        return [(np.zeros(RESTAURANTS), np.bincount(part.dish_context, tables, RESTAURANTS)),
+                (np.array([parent_tables[part.own_word].sum(), 0, 0]), np.zeros(3)),
+                (np.zeros(words), np.bincount(part.words_at, parents[part.split_words], words)),
+                (np.zeros(dishes), np.zeros(dishes))]
+
+    restaurants, figures, words, _ = _summed(packed, frequent, measure)
+    dish_tables, word_tables, word_parent_tables = seat_frequent(frequent, totals, words[:, 1])
+    tables = restaurants[:, 1] + np.bincount(frequent.dish_context, dish_tables, RESTAURANTS)
+    return totals._replace(
+        tables=tables, parent_customers=float(tables.sum()), parent_tables=float(figures[0, 0] + word_parent_tables.sum()),
+        word_tables=word_tables, word_parent_tables=word_parent_tables, dish_tables=dish_tables)
+
+
+def _scores(packed: DataFrame, frequent: Frequent, totals: Totals) -> DataFrame:
     """Per chunk and partition, sums over each document's tokens, as packed arrays."""
     known = packed.sparkSession.sparkContext.broadcast(totals)
 
     def step(batches):
-        part, all_ = Part(batches), known.value
+        all_ = known.value
+        part = Part(batches, frequent).complete(all_)
         room = STRENGTH + all_.customers[part.dish_context]
         chance = np.zeros(len(part.customers))
         for sweep, (tables, _, parent) in enumerate(seat(part, all_, TaskContext.get().partitionId())):
@@ -347,10 +473,12 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text"),
                         F.coalesce(train, F.lit(False)).alias("train"))
-    packed = _pack(texts, partitions).repartitionById(partitions, F.col("part")).persist(StorageLevel.DISK_ONLY)
-    totals = _first_totals(packed)
-    totals = _sampled_totals(packed, totals)
-    found = _by_document(_scores(packed, totals), totals, docs.schema[id_col].dataType.simpleString())
+    frequent = find_frequent(texts, partitions)
+    packed = (_pack(texts, partitions, frequent).repartitionById(partitions, F.col("part"))
+              .persist(StorageLevel.DISK_ONLY))
+    totals = _first_totals(packed, frequent)
+    totals = _sampled_totals(packed, frequent, totals)
+    found = _by_document(_scores(packed, frequent, totals), totals, docs.schema[id_col].dataType.simpleString())
     return found.select(
         F.col("row").alias(id_col), (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
         F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
