@@ -337,7 +337,7 @@ def null_key_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_full(spark, folder, spec):
-    out = reports.current_documents_full(_raw(spark, folder), spec)
+    out = reports.current_documents(_raw(spark, folder), spec, spec.fields)
     return write_and_read(out, f"{run_dir(spark, 'current')}/{spec.entity}")
 
 
@@ -353,12 +353,12 @@ def current_expense_documents_full(spark: SparkSession, folder: str) -> DataFram
 
 def invoice_status_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Current invoices and subtotal per account and API status."""
-    return reports.status_by_account(reports.current_documents_full(_raw(spark, folder), INVOICES))
+    return reports.status_by_account(_raw(spark, folder), INVOICES)
 
 
 def expense_status_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Current expenses and subtotal per account and API status."""
-    return reports.status_by_account(reports.current_documents_full(_raw(spark, folder), EXPENSES))
+    return reports.status_by_account(_raw(spark, folder), EXPENSES)
 
 
 # ------------------------------------------------------------------ target reports
@@ -393,14 +393,8 @@ def target_drift_expenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_target_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Target rows whose key appears among no accepted document of the raw log."""
-    raw = _raw(spark, folder)
-    parts = [reports.orphan_rows(_target(spark, folder, s), _typed_from(raw, s), s)
-             for s in (INVOICES, EXPENSES)]
-    return parts[0].unionByName(parts[1])
-
-
-def _typed_from(raw, spec):
-    return accepted_typed(stage(raw, spec, checked_fields(spec)), spec)
+    return reports.orphan_rows(_raw(spark, folder),
+                               [(_target(spark, folder, s), s) for s in (INVOICES, EXPENSES)])
 
 
 def soft_deleted_expenses_touched(spark: SparkSession, folder: str) -> DataFrame:
@@ -466,7 +460,8 @@ def approx_top_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_pages_for_audit(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded 1% sample of each account's valid landed pages, at least one each."""
-    return approx.sample_pages(_raw(spark, folder), seed=7)
+    valid = write_and_read(approx.valid_pages(_raw(spark, folder)), f"{run_dir(spark, 'audit')}/valid_pages")
+    return approx.sample_pages(valid, seed=7)
 
 
 # ------------------------------------------------------------------ fetching

@@ -34,6 +34,11 @@ def with_text_struct(df: DataFrame, spec: EntitySpec, fields: list[str] | None =
     return df.select("*", F.col(doc).try_cast(struct_type).alias(STRUCT_COLUMN), *arrays)
 
 
+def number_id(c: Column) -> Column:
+    """An id read as a number: integer text becomes its decimal text, anything else NULL."""
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("decimal(38,0)").cast("string"))
+
+
 def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None) -> list[Column]:
     """One staged text column per field of `spec` (or the listed subset), in spec order,
     over a DataFrame prepared by `with_text_struct`.
@@ -52,9 +57,7 @@ def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None
             c = guard_text(st.getField(key), F.variant_get(doc, f"$.{key}", "variant"),
                            STAGED_MAX_BYTES)
         if f == "id" and spec.id_is_number:
-            # read as a number: integer text becomes its decimal text, anything else NULL
-            c = F.when(c.rlike(r"^[+-]?[0-9]+\z"),
-                       c.try_cast("decimal(38,0)").cast("string"))
+            c = number_id(c)
         cols.append(c.alias(f))
     return cols
 

@@ -1,4 +1,4 @@
-"""Per-group steps that run in Python on Arrow batches (applyInPandas).
+"""Steps that run in Python on Arrow batches.
 
 Only logic that Spark's built-in expressions cannot state lives here. The module is
 pickled by value, so executors need not have this package installed to run it.
@@ -14,37 +14,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def change_feed_step(compared_json: str):
-    """Per key: compare each landing, in (import_id, pos) order, with the one before it
-    (the key's state across batches); emit 'new' or 'changed' rows."""
-    import json
-
-    compared = json.loads(compared_json)
-    out_cols = ["entity", "id_source", "your_name", "import_id", "pos", "change",
-                "changed_columns"]
-
-    def step(key, pdfs, state):
-        pdf = pd.concat(list(pdfs)).sort_values(["import_id", "pos"])
-        cols = compared[key[0]]
-        prev = json.loads(state.get[0]) if state.exists else None
-        rows = []
-        for rec in pdf.to_dict("records"):
-            cur = {c: (None if pd.isna(rec[c]) else str(rec[c])) for c in cols}
-            if prev is None:
-                rows.append((rec["entity"], rec["id_source"], rec["your_name"],
-                             rec["import_id"], rec["pos"], "new", []))
-            else:
-                diff = sorted(c for c in cols if cur[c] != prev[c])
-                if diff:
-                    rows.append((rec["entity"], rec["id_source"], rec["your_name"],
-                                 rec["import_id"], rec["pos"], "changed", diff))
-            prev = cur
-        state.update((json.dumps(prev),))
-        yield pd.DataFrame(rows, columns=out_cols)
-
-    return step
-
-
 def http_fetch_step(user_agent: str, timeout: float, min_interval: float, attempt: int):
     """GET each request of a partition in order, pausing `min_interval` seconds after each
     page; a connection failure gives a row with NULL status and body. Each response is handed

@@ -44,15 +44,20 @@ def top_clients(target: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("invoices"), "client_ic").limit(k)
 
 
-def sample_pages(raw: DataFrame, seed: int = 7, fraction: float = 0.01) -> DataFrame:
+def valid_pages(raw: DataFrame) -> DataFrame:
+    """The landed pages that hold a listing, without their bodies."""
+    return check_pages(raw).where(F.col("reason").isNull()).select(
+        "import_id", "account", "entity", "run_id", "page")
+
+
+def sample_pages(valid: DataFrame, seed: int = 7, fraction: float = 0.01) -> DataFrame:
     """Per account, max(1, round(v * fraction)) of its v valid pages, chosen uniformly
     without replacement by a seeded hash of import_id (same seed, same sample).
 
     Pages are ranked by hash only inside the one hash range that holds each account's
-    cut-off, so a hot account's pages are never ranked in a single task.
+    cut-off, so a hot account's pages are never ranked in a single task. `valid` is read
+    several times, so it should be a stored table.
     """
-    valid = check_pages(raw).where(F.col("reason").isNull()).select(
-        "import_id", "account", "entity", "run_id", "page")
     h = F.xxhash64(F.col("import_id"), F.lit(seed))
     bucket = (F.shiftright(h, 64 - 10) + SAMPLE_BUCKETS // 2).cast("int")
     keyed = valid.withColumn("_h", h).withColumn("_b", bucket)

@@ -8,18 +8,20 @@ from `operators.sequence` instead of windows over a whole key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesync.functions.casts import to_number
 from pagesync.functions.json import tag_count_class
 from pagesync.operators.contract import checked_fields
 from pagesync.operators.explode import check_pages, documents
-from pagesync.operators.flatten import staged_fields, with_text_struct
 from pagesync.operators.merge import any_null, last_write_wins
 from pagesync.operators.sequence import next_smaller, with_previous
-from pagesync.plans.sync import accepted_typed, entity_pages, stage, staged_documents
-from pagesync.spec import AMOUNT_TYPE, EXPENSES, INVOICES, EntitySpec, column_type
+from pagesync.operators.typed import type_all_documents
+from pagesync.plans.sync import accepted_typed, entity_pages, stage, stage_all, staged_documents
+from pagesync.spec import AMOUNT_TYPE, SPECS, EntitySpec
 
 PAGE_KEEP = ("import_id", "entity", "account", "run_id", "page")
 
@@ -99,13 +101,9 @@ def late_landed_runs(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- documents
 
 
-def staged_ids(raw: DataFrame, keep=PAGE_KEEP, fields=("id",)) -> DataFrame:
+def staged_ids(raw: DataFrame, fields=("id",)) -> DataFrame:
     """Staged id (and other listed fields) of every document of both entities."""
-    parts = []
-    for spec in (INVOICES, EXPENSES):
-        docs = with_text_struct(documents(entity_pages(raw, spec)), spec, list(fields))
-        parts.append(docs.select(*keep, "pos", *staged_fields(F.col("doc"), spec, list(fields))))
-    return parts[0].unionByName(parts[1])
+    return stage_all(raw, list(fields)).select(*PAGE_KEEP, "pos", *fields)
 
 
 def pagination_overlap(raw: DataFrame) -> DataFrame:
@@ -147,12 +145,7 @@ def staged_with_account(raw: DataFrame, spec: EntitySpec, fields=None) -> DataFr
 
 def width_violation_summary(raw: DataFrame) -> DataFrame:
     """Rejected documents per (entity, reason code), and how many accounts they touch."""
-    parts = []
-    for spec in (INVOICES, EXPENSES):
-        s = staged_with_account(raw, spec)
-        parts.append(s.where(F.size("reasons") > 0)
-                     .select("entity", "account", F.explode("reasons").alias("reason")))
-    r = parts[0].unionByName(parts[1])
+    r = stage_all(raw).select("entity", "account", F.explode("reasons").alias("reason"))
     return r.groupBy("entity", "reason").agg(
         F.count(F.lit(1)).alias("documents"), F.count_distinct("account").alias("accounts"))
 
@@ -163,19 +156,25 @@ def typed_with_pages(raw: DataFrame, spec: EntitySpec) -> DataFrame:
                           keep=("import_id", "pos", "entity", "account", "run_id"))
 
 
+def typed_of_all(raw: DataFrame) -> DataFrame:
+    """Accepted typed documents of both entities in one layout, read in one pass."""
+    return type_all_documents(stage_all(raw).where(F.size("reasons") == 0),
+                              keep=("import_id", "pos", "entity", "account"))
+
+
+def lacks_name() -> Column:
+    """Whether a document's key needs an issuer name and has none."""
+    named = [s.entity for s in SPECS.values() if "your_name" in s.key]
+    return F.col("entity").isin(named) & F.col("your_name").isNull()
+
+
 def null_key_documents(raw: DataFrame) -> DataFrame:
     """Accepted documents with a NULL key part, per (account, entity)."""
-    parts = []
-    for spec in (INVOICES, EXPENSES):
-        t = typed_with_pages(raw, spec)
-        name_null = F.col("your_name").isNull() if "your_name" in spec.key else F.lit(False)
-        parts.append(t.select("account", "entity", F.col("id_source").isNull().alias("ni"),
-                              name_null.alias("nn"), any_null(spec.key).alias("na")))
-    u = parts[0].unionByName(parts[1])
-    g = u.groupBy("account", "entity").agg(
-        F.count(F.when(F.col("ni"), 1)).alias("null_id"),
-        F.count(F.when(F.col("nn"), 1)).alias("null_name"),
-        F.count(F.when(F.col("na"), 1)).alias("documents"))
+    no_id = F.col("id_source").isNull()
+    g = typed_of_all(raw).groupBy("account", "entity").agg(
+        F.count(F.when(no_id, 1)).alias("null_id"),
+        F.count(F.when(lacks_name(), 1)).alias("null_name"),
+        F.count(F.when(no_id | lacks_name(), 1)).alias("documents"))
     return g.where(F.col("documents") > 0)
 
 
@@ -191,36 +190,47 @@ FEED_COLUMNS = ["num", "document_type", "variable_symbol", "issued_on", "client_
                 "client_ic", "supplier_name", "supplier_ic", "subtotal", "tags"]
 
 
-def feed_rows(typed: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Accepted typed rows of `spec` with a full key, in the feed's shared layout."""
-    t = typed.where(~any_null(spec.key))
-    name = F.col("your_name") if "your_name" in spec.key else F.lit(None).cast("string")
-    cols = [F.col(c) if c in t.columns else F.lit(None).cast(column_type(c)).alias(c)
-            for c in FEED_COLUMNS]
-    return t.select(F.lit(spec.entity).alias("entity"), "id_source", name.alias("your_name"),
-                    "import_id", "pos", *cols)
+FEED_KEYS = ["entity", "id_source", "your_name"]
+
 
+def feed_rows(raw: DataFrame) -> DataFrame:
+    """Accepted typed documents of both entities that have a full key."""
+    keyed = typed_of_all(raw).where(F.col("id_source").isNotNull() & ~lacks_name())
+    return keyed.select(*FEED_KEYS, "import_id", "pos", *FEED_COLUMNS)
 
-def change_feed(rows: DataFrame) -> DataFrame:
-    """Landings of a key whose typed values differ from the key's previous landing.
+
+def change_feed(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Landings of a key whose typed values differ from the key's previous landing. `known`
+    holds the last landing of keys seen earlier, which come before all of `rows`.
 
     The previous landing comes from a range-partitioned step, not a per-key window, so
     a key landed very often is spread over several tasks.
     """
-    keys = ["entity", "id_source", "your_name"]
-    prev = with_previous(rows, keys, ["import_id", "pos"], FEED_COLUMNS)
+    rows = rows.withColumn("_new", F.lit(True))
+    if known is not None:
+        rows = rows.unionByName(known.withColumn("_new", F.lit(False)))
+    prev = with_previous(rows, FEED_KEYS, ["_new", "import_id", "pos"], FEED_COLUMNS).where("_new")
     diff = changed_columns(FEED_COLUMNS, "", "_prev_")
     first = ~F.col("_has_prev")
     out = prev.select(
-        *keys, "import_id", "pos",
+        *FEED_KEYS, "import_id", "pos",
         F.when(first, F.lit("new")).otherwise(F.lit("changed")).alias("change"),
         F.when(first, F.array().cast("array<string>")).otherwise(diff).alias("changed_columns"))
     return out.where(first | (F.size("changed_columns") > 0))
 
 
+def last_landings(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The last landing of every key in `rows`, and those of `known` for the other keys."""
+    both = rows.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
+    values = ["import_id", "pos", *FEED_COLUMNS]
+    last = both.groupBy(*FEED_KEYS).agg(
+        F.max_by(F.struct(*values), F.struct("_new", "import_id", "pos")).alias("_last"))
+    return last.select(*FEED_KEYS, "_last.*")
+
+
 def document_change_feed(raw: DataFrame) -> DataFrame:
-    parts = [feed_rows(typed_with_pages(raw, s), s) for s in (INVOICES, EXPENSES)]
-    return change_feed(parts[0].unionByName(parts[1]))
+    """`change_feed` over all accepted documents of the raw log."""
+    return change_feed(feed_rows(raw))
 
 
 def last_versions(raw: DataFrame, spec: EntitySpec) -> DataFrame:
@@ -229,20 +239,19 @@ def last_versions(raw: DataFrame, spec: EntitySpec) -> DataFrame:
                            spec.key)
 
 
-def current_documents_full(raw: DataFrame, spec: EntitySpec) -> DataFrame:
-    """All staged fields of the last accepted version of every key, with its account."""
-    s = staged_with_account(raw, spec, spec.fields).where(F.size("reasons") == 0)
-    keyed = s.select("import_id", "pos", "account", *spec.fields,
-                     to_number(F.col("id")).alias("id_source"))
-    keys = spec.key
-    value_cols = [c for c in keyed.columns if c not in keys]
-    lw = last_write_wins(keyed.select(*keys, *value_cols), keys)
-    return lw.select("import_id", "pos", "account", *spec.fields)
+def current_documents(raw: DataFrame, spec: EntitySpec, fields: list[str]) -> DataFrame:
+    """The listed staged fields of the last accepted version of every key, with its account."""
+    s = staged_with_account(raw, spec, fields).where(F.size("reasons") == 0)
+    names = [k for k in spec.key if k != "id_source" and k not in fields]
+    lw = last_write_wins(s.select("import_id", "pos", "account", *fields, *names,
+                                  to_number(F.col("id")).alias("id_source")), spec.key)
+    return lw.select("import_id", "pos", "account", *fields)
 
 
-def status_by_account(current_full: DataFrame) -> DataFrame:
+def status_by_account(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     """Current documents and subtotal per (account, API status)."""
-    return current_full.groupBy("account", "status").agg(
+    current = current_documents(raw, spec, ["status", "subtotal"])
+    return current.groupBy("account", "status").agg(
         F.count(F.lit(1)).alias("documents"),
         F.sum(F.col("subtotal").try_cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE).alias("subtotal"))
 
@@ -277,16 +286,20 @@ def target_drift(target: DataFrame, winners: DataFrame, spec: EntitySpec) -> Dat
     return out.where(F.size("changed_columns") > 0)
 
 
-def orphan_rows(target: DataFrame, typed: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Target rows whose key appears among no accepted document (NULL keys always)."""
-    keys = spec.key
-    seen = typed.where(~any_null(keys)).select(*keys).distinct()
-    orphans = (target.where(~any_null(keys)).join(seen, keys, "left_anti")
-               .unionByName(target.where(any_null(keys))))
-    return orphans.select(
+def orphan_rows(raw: DataFrame, targets: list[tuple[DataFrame, EntitySpec]]) -> DataFrame:
+    """Rows of the targets whose key appears among no accepted document (NULL keys always)."""
+    rows = reduce(DataFrame.unionByName, [target.select(
         F.lit(spec.entity).alias("entity"), F.col(spec.id_column).alias("row_id"), "id_source",
-        (F.col("your_name") if "your_name" in keys else F.lit(None).cast("string")).alias("your_name"),
-        "issued_on")
+        (F.col("your_name") if "your_name" in spec.key else F.lit(None).cast("string")).alias("your_name"),
+        "issued_on") for target, spec in targets])
+    whole = F.col("id_source").isNotNull() & ~lacks_name()
+    seen = typed_of_all(raw).where(whole).select(
+        F.col("entity").alias("_entity"), F.col("id_source").alias("_id"), F.col("your_name").alias("_name")).distinct()
+    same = ((F.col("entity") == F.col("_entity")) & (F.col("id_source") == F.col("_id"))
+            & F.col("your_name").eqNullSafe(F.col("_name")))
+    # An anti join would be pushed into the union of the targets and read the pages for each.
+    unseen = rows.where(whole).join(seen, same, "left").where(F.col("_entity").isNull()).select(*rows.columns)
+    return unseen.unionByName(rows.where(~whole))
 
 
 def soft_deleted_touched(target: DataFrame, winners: DataFrame) -> DataFrame:

@@ -9,18 +9,18 @@ a large one shuffled).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesync.operators.contract import checked_fields, contract_reasons
-from pagesync.operators.explode import PAGE_COLUMNS, pages_and_documents
-from pagesync.operators.flatten import staged_fields, with_text_struct
+from pagesync.operators.explode import PAGE_COLUMNS, documents, pages_and_documents
+from pagesync.operators.flatten import number_id, staged_fields, with_text_struct
 from pagesync.operators.merge import last_write_wins, upsert
 from pagesync.operators.typed import type_documents
 from pagesync.sources.tables import write_and_read, write_table
-from pagesync.spec import EntitySpec
+from pagesync.spec import EXPENSES, SPECS, EntitySpec
 
 # Fixed run parameters of the stored jobs, so that their results repeat.
 DEFAULT_NOW = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -46,6 +46,25 @@ def stage(raw: DataFrame, spec: EntitySpec, fields: list[str] | None = None) ->
         "reasons", F.when(F.col("pos").isNotNull(), contract_reasons(spec)))
 
 
+# All fields of all entities, whose JSON paths agree.
+_ALL_FIELDS = replace(EXPENSES, fields=list(dict.fromkeys(f for s in SPECS.values() for f in s.fields)))
+
+
+def stage_all(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Documents of every entity, flattened in one pass over the raw log, each with the contract
+    `reasons` of its own entity. Without `fields`, those that the checks and casts read."""
+    checked = [f for s in SPECS.values() for f in checked_fields(s)]
+    wanted = list(dict.fromkeys([*(fields or []), *checked]))
+    docs = with_text_struct(documents(raw.where(F.col("entity").isin(list(SPECS)))), _ALL_FIELDS, wanted)
+    staged = docs.select("import_id", "entity", "account", "run_id", "page", "pos",
+                         *staged_fields(F.col("doc"), _ALL_FIELDS, wanted))
+    numbered = [s.entity for s in SPECS.values() if s.id_is_number]
+    staged = staged.withColumn(
+        "id", F.when(F.col("entity").isin(numbered), number_id(F.col("id"))).otherwise(F.col("id")))
+    return staged.withColumn("reasons", F.coalesce(
+        *[F.when(F.col("entity") == s.entity, contract_reasons(s)) for s in SPECS.values()]))
+
+
 # Page columns renamed in staging, where a document field has the same name.
 PAGE_ALIASES = {"status": "http_status"}
 

@@ -3,20 +3,14 @@ the document change feed, and monthly invoice totals."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pagesync.operators.pandas_steps import change_feed_step
-from pagesync.plans.reports import month_totals
-from pagesync.plans.sync import accepted_typed, stage
-from pagesync.operators.contract import checked_fields
-from pagesync.spec import EXPENSES, INVOICES
+from pagesync.plans.reports import change_feed, feed_rows, last_landings, month_totals
+from pagesync.sources.tables import write_and_read
 from pagesync.streaming.batches import (
-    committed_attempt, committed_batches, new_attempt, run_available,
+    committed_attempt, committed_batches, new_attempt, read_batches, run_available,
 )
 
 
@@ -54,10 +48,6 @@ def page_status_stream(raw_stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.max("created_at").alias("last_created_at"))
 
 
-# Columns of the typed rows that enter the change-feed state, for both entities.
-FEED_VALUE_COLUMNS = ["num", "document_type", "variable_symbol", "issued_on", "client_name",
-                      "client_ic", "supplier_name", "supplier_ic", "subtotal", "tags"]
-
 FEED_SCHEMA = T.StructType([
     T.StructField("entity", T.StringType()), T.StructField("id_source", T.DecimalType(38, 0)),
     T.StructField("your_name", T.StringType()), T.StructField("import_id", T.LongType()),
@@ -66,37 +56,28 @@ FEED_SCHEMA = T.StructType([
 ])
 
 
-def typed_stream(raw_stream: DataFrame) -> DataFrame:
-    """Accepted typed documents of both entities, in one row layout, keys non-NULL."""
-    parts = []
-    for spec in (INVOICES, EXPENSES):
-        t = accepted_typed(stage(raw_stream, spec, checked_fields(spec)), spec)
-        t = t.where(F.col("id_source").isNotNull())
-        if "your_name" in spec.key:
-            t = t.where(F.col("your_name").isNotNull())
-        cols = [F.lit(spec.entity).alias("entity"), "import_id", "pos", "id_source",
-                (F.col("your_name") if "your_name" in t.columns
-                 else F.lit(None).cast("string")).alias("your_name")]
-        for c in FEED_VALUE_COLUMNS:
-            cols.append(F.col(c).cast("string").alias(c) if c in t.columns
-                        else F.lit(None).cast("string").alias(c))
-        parts.append(t.select(*cols))
-    return parts[0].unionByName(parts[1])
-
-
 def change_feed_stream(raw_stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Emit each accepted landing of a key whose typed values differ from the key's
-    previous landing. The last values of every key are kept in streaming state; the feed
-    is appended to a file sink, which commits each batch exactly once."""
+    previous landing.
+
+    Each batch writes the rows it adds to the feed, and a new version of the table of last
+    landings, with which the next batch is compared. The feed is written last, so a batch
+    counts only once both are complete."""
     spark = raw_stream.sparkSession
-    compared = {"invoices": [c for c in INVOICES.updated], "expenses": [c for c in EXPENSES.updated]}
-    feed = typed_stream(raw_stream).groupBy("entity", "id_source", "your_name").applyInPandasWithState(
-        change_feed_step(json.dumps(compared)), FEED_SCHEMA,
-        T.StructType([T.StructField("last", T.StringType())]), "append",
-        GroupStateTimeout.NoTimeout)
-    sink = f"{out_dir}/feed"
-    run_available(feed.writeStream.format("parquet").option("path", sink), checkpoint)
-    return spark.read.schema(FEED_SCHEMA).parquet(sink)
+    root = f"{out_dir}/feed"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if committed_attempt(spark, root, batch_id, "/feed") is not None:
+            return
+        attempt = new_attempt(root, batch_id)
+        rows = write_and_read(feed_rows(batch), f"{attempt}/rows")
+        earlier = [path for number, path in committed_batches(spark, root, "/feed") if number < batch_id]
+        known = batch.sparkSession.read.parquet(f"{earlier[-1]}/last") if earlier else rows.limit(0)
+        last_landings(rows, known).write.parquet(f"{attempt}/last")
+        change_feed(rows, known).write.parquet(f"{attempt}/feed")
+
+    run_available(raw_stream.writeStream.foreachBatch(write), checkpoint)
+    return read_batches(spark, root, FEED_SCHEMA, "/feed")
 
 
 def monthly_totals_writer(out_dir: str):

@@ -59,3 +59,10 @@ def test_reports_stay_in_the_jvm(spark, data_dir):
         p = plan(job(spark, folder))
         assert not any(n in p for n in PYTHON_NODES), job.__name__
         assert "SinglePartition" not in p, job.__name__
+
+
+def test_reports_on_both_entities_scan_the_pages_once(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    for job in (jobs.document_versions, jobs.pagination_overlap, jobs.width_violation_summary,
+                jobs.null_key_documents, jobs.approx_distinct_documents, jobs.orphan_target_rows):
+        assert plan(job(spark, folder)).count("response_json:string") == 1, job.__name__
