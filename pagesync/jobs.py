@@ -25,7 +25,7 @@ from pagesync.operators.explode import explode_documents as _explode
 from pagesync.operators.explode import page_rejects as _page_rejects
 from pagesync.operators.merge import last_write_wins
 from pagesync.operators.requests import page_requests as _page_requests
-from pagesync.plans import approx, pipelines, reports
+from pagesync.plans import approx, debts, pipelines, reports
 from pagesync.plans.sync import (
     DEFAULT_NOW, TOKEN_ACTOR, accepted_typed, entity_pages, rejected_documents,
     stage, staged_documents, sync,
@@ -361,6 +361,16 @@ def expense_status_by_account(spark: SparkSession, folder: str) -> DataFrame:
     return reports.status_by_account(_raw(spark, folder), EXPENSES)
 
 
+def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """What each client still owes each account, by how long it is overdue."""
+    return debts.receivables_aging(_raw(spark, folder), DEFAULT_NOW.date())
+
+
+def mutual_debts(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies that owe an account money and are owed money by it, with the set-off."""
+    return debts.mutual_debts(_raw(spark, folder))
+
+
 # ------------------------------------------------------------------ target reports
 
 
@@ -648,6 +658,7 @@ __all__ = [
     "late_landed_runs",
     "latest_token_per_account",
     "multi_tag_loss",
+    "mutual_debts",
     "newest_token",
     "null_key_documents",
     "orphan_target_rows",
@@ -657,6 +668,7 @@ __all__ = [
     "pagination_overlap",
     "partition_raw_log",
     "raw_log_summary",
+    "receivables_aging",
     "rebuild_expense_target",
     "rebuild_invoice_target",
     "recluster_expense_target",
