@@ -296,6 +296,13 @@ def truncated_listings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.truncated_listings(_raw(spark, folder))
 
 
+def fetch_run_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and entity, the pages the next sync must request to miss no document."""
+    raw = _raw(spark, folder)
+    last = write_and_read(reports.last_runs(raw), f"{run_dir(spark, 'fetch-plan')}/last_runs")
+    return reports.fetch_run_plan(read_table(spark, folder, "api_accounts"), raw, last, PAGES_PER_RUN)
+
+
 def pagination_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Documents served on two or more page numbers of one run."""
     return reports.pagination_overlap(_raw(spark, folder))
@@ -643,6 +650,7 @@ __all__ = [
     "fetch_and_sync_invoices",
     "fetch_outcomes",
     "fetch_pages",
+    "fetch_run_plan",
     "flatten_expense_pages",
     "flatten_invoice_pages",
     "ingest_tokens",

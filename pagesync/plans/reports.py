@@ -72,6 +72,27 @@ def truncated_listings(raw: DataFrame, page_size: int = 40) -> DataFrame:
                                              "documents_seen")
 
 
+def last_runs(raw: DataFrame) -> DataFrame:
+    """The newest run of every account and entity."""
+    return raw.groupBy("account", "entity").agg(F.max("run_id").alias("run_id"))
+
+
+def fetch_run_plan(accounts: DataFrame, raw: DataFrame, last: DataFrame, fixed: int = 3,
+                   page_size: int = 40) -> DataFrame:
+    """Pages the next sync must request to reach the end of each listing, against the `fixed`
+    number it requests now. `last` is the stored result of `last_runs`; only those runs'
+    pages are parsed."""
+    pages = check_pages(raw.join(last, ["account", "entity", "run_id"], "left_semi")).where("reason is null")
+    short = F.size("docs") < page_size
+    ends = pages.groupBy("account", "entity").agg(
+        F.min(F.when(short, F.col("page"))).alias("_end"), F.max(F.when(~short, F.col("page"))).alias("_full"))
+    listings = accounts.select("account", F.explode(F.array(*map(F.lit, SPECS))).alias("entity"))
+    plan = listings.join(last, ["account", "entity"], "left").join(ends, ["account", "entity"], "left")
+    needed = F.coalesce("_end", F.greatest(F.lit(fixed), F.col("_full") + 1)).cast("int")
+    return plan.select("account", "entity", F.col("run_id").alias("last_run_id"), needed.alias("pages"),
+                       F.col("_end").isNotNull().alias("end_known"), (needed - fixed).alias("beyond_fixed"))
+
+
 def duplicate_landings(raw: DataFrame) -> DataFrame:
     """(run_id, page) landed more than once, with all import ids and whether every copy
     carries the same body (NULL equal to NULL, exact text). Only bodies of repeated pages are

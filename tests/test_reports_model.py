@@ -228,3 +228,20 @@ def test_current_full_and_status(spark, world, sample):
                 g[1] = v if g[1] is None else g[1] + v
         want_s = [(a, stt, n, tot) for (a, stt), (n, tot) in agg.items()]
         assert as_bag(status(spark, w["folder"]).collect()) == as_bag(want_s)
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_fetch_run_plan(spark, data_dir, sample):
+    folder = str(data_dir / sample)
+    raw = [r.asDict() for r in spark.read.parquet(f"{folder}/raw_pages.parquet").collect()]
+    want = []
+    for account in [r.account for r in spark.read.parquet(f"{folder}/api_accounts.parquet").collect()]:
+        for s in SPECS:
+            landed = [r for r in raw if account is not None and (r["account"], r["entity"]) == (account, s.entity)]
+            last = max((r["run_id"] for r in landed), default=None)
+            sizes = [(r["page"], len(model.parse(r["response_json"])[1])) for r in landed
+                     if r["run_id"] == last and not model.page_reason(r["status"], r["response_json"])]
+            short, full = [p for p, n in sizes if n < 40], [p for p, n in sizes if n >= 40]
+            pages = min(short) if short else max([3, *(p + 1 for p in full)])
+            want.append((account, s.entity, last, pages, bool(short), pages - 3))
+    assert as_bag(jobs.fetch_run_plan(spark, folder).collect()) == as_bag(want)
