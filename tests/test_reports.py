@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import model
 from helpers import as_bag
 from pagesync import jobs
+from pagesync.spec import EXPENSES, INVOICES
 
 SAMPLES = ["sf0.01", "odd"]
 
@@ -79,15 +80,17 @@ def test_sample_pages_for_audit(spark, data_dir, sample):
 @pytest.mark.parametrize("sample", SAMPLES)
 def test_approx_distinct_within_five_percent(spark, data_dir, sample):
     folder = str(data_dir / sample)
-    from pagesync.plans.reports import staged_ids
-    exact = (staged_ids(spark.read.parquet(f"{folder}/raw_pages.parquet"))
-             .where(F.col("id").isNotNull()).groupBy("account", "entity")
-             .agg(F.count_distinct("id").alias("n")).collect())
+    raw = raw_rows(spark, folder)
+    exact = defaultdict(set)
+    for spec in (INVOICES, EXPENSES):
+        for _, _, account, staged in model.documents(raw, spec):
+            if staged["id"] is not None:
+                exact[account, spec.entity].add(staged["id"])
     est = {(r.account, r.entity): r.distinct_ids
            for r in jobs.approx_distinct_documents(spark, folder).collect()}
     assert len(est) == len(exact)
-    for r in exact:
-        assert abs(est[(r.account, r.entity)] - r.n) <= 0.05 * r.n
+    for key, ids in exact.items():
+        assert abs(est[key] - len(ids)) <= 0.05 * len(ids)
 
 
 @pytest.mark.parametrize("sample", SAMPLES)
