@@ -23,7 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagesync.session import run_dir
+from pagesync.sources.tables import write_and_read
+
 SMALLEST_REVISITED = 1000
+# Join keys over which the pages of one payload are spread.
+SPREAD = 32
 ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 1 << 20
 WARC_DATE = "2024-01-01T00:00:00Z"
@@ -77,14 +82,24 @@ def pack_record(record_id: str, url: str | None, payload: bytes, refers_to: str
 
 def mark_revisits(pages: DataFrame, id_col: str, html_col: str, url_col: str) -> DataFrame:
     """Pages as `id`, `url`, `html` and `refers_to`: the id of the page that holds the same
-    payload, if this one need not store it. Only repeated digests take part in the join."""
+    payload, if this one need not store it.
+
+    Only repeated digests take part in the join, stored first so that the planner knows their
+    size. Where they are too many to broadcast, the pages of a common payload go to SPREAD
+    places, and those too small to be compared each have a key of their own."""
+    folder = run_dir(pages.sparkSession, "revisits")
     html = F.coalesce(F.col(html_col), F.lit(""))
+    digest = F.when(F.octet_length(html) >= SMALLEST_REVISITED, F.sha1(html.cast("binary")))
+    repeated = write_and_read(
+        pages.select(F.col(id_col).alias("id"), digest.alias("digest")).where("digest is not null")
+        .groupBy("digest").agg(F.max("id").alias("holder"), F.count("*").alias("n"))
+        .where("n > 1").select("digest", "holder"), f"{folder}/repeated")
+    place = F.xxhash64(id_col, url_col)
     keyed = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), html.alias("html"),
-        F.when(F.octet_length(html) >= SMALLEST_REVISITED, F.sha1(html.cast("binary"))).alias("digest"))
-    repeated = (keyed.where(F.col("digest").isNotNull()).groupBy("digest")
-                .agg(F.max("id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return keyed.join(repeated, "digest", "left").select(
+        F.coalesce(digest, place.cast("string")).alias("digest"), F.pmod(place, F.lit(SPREAD)).alias("place"))
+    holders = repeated.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<bigint>")))
+    return keyed.join(holders, ["digest", "place"], "left").select(
         "id", "url", "html", F.when(F.col("id") < F.col("holder"), F.col("holder")).alias("refers_to"))
 
 
