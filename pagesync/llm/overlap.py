@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagesync.session import run_dir
+from pagesync.sources.tables import write_and_read
+
 WINDOW = 13
 # Patterns searched for in one pass over the documents; more benchmark text takes more passes.
 PATTERNS_PER_PASS = 500_000
@@ -114,7 +117,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     whose windows occur.
 
     Each pass searches every document for a bounded set of patterns, which is all that is
-    broadcast; later passes add to the spans and items of earlier ones. Null and wordless
+    broadcast; what it found is stored before the next pass adds to it. Null and wordless
     texts have no words and no spans; null and wordless items match nothing, and an item
     without id counts as the item "". Repeated documents are searched each on its own, equal
     items count once, empty tables on either side are allowed, and other columns are not
@@ -124,9 +127,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       F.lit(0).cast("bigint").alias("n_words"),
                       F.array().cast("array<array<bigint>>").alias("spans"),
                       F.array().cast("array<string>").alias("items"))
-    context = docs.sparkSession.sparkContext
-    for tables in _passes(benchmark, item_col, item_text_col):
-        out = out.mapInArrow(_search_step(context.broadcast(tables)), out.schema)
+    spark, shared = docs.sparkSession, None
+    for number, tables in enumerate(_passes(benchmark, item_col, item_text_col)):
+        if shared is not None:  # executors hold the tables of one pass at a time
+            out = write_and_read(out, f"{run_dir(spark, 'overlap')}/pass-{number}")
+            shared.unpersist()
+        shared = spark.sparkContext.broadcast(tables)
+        out = out.mapInArrow(_search_step(shared), out.schema)
     return out.select(F.col("id").alias(id_col), *(f.name for f in FIELDS))
 
 
