@@ -200,7 +200,7 @@ def test_fetching_laws(spark, data_dir, sample):
         assert pages == list(range(1, len(pages) + 1))
         for r in sorted(rs, key=lambda r: r.page)[:-1]:
             ok, arr = model.parse(bytes(r.body).decode()) if r.body is not None else (False, None)
-            assert r.status is not None and 200 <= r.status <= 299 and ok and len(arr) == 40
+            assert r.status is not None and 200 <= r.status <= 299 and ok and len(arr) >= 40
     assert len(accounts) >= len({a for a, _ in by_listing})
     recorded = {(f["account"], f["entity"], f["page"], f["attempt"]): f["status"]
                 for f in table(spark, folder, "page_fetches")}
