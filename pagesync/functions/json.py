@@ -31,6 +31,14 @@ def guard_text(text: Column, v: Column, max_bytes: int = STAGED_MAX_BYTES) -> Co
     )
 
 
+def plain_number(text: Column, v: Column) -> Column:
+    """`text`, but a JSON number that was written with an exponent as plain decimal text. Such
+    numbers are read as doubles; only text with a decimal point pays for the type lookup."""
+    exact = F.call_function("format_number", F.try_variant_get(v, "$", "decimal(38,10)"), F.lit("0.##########"))
+    double = text.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z") & (F.schema_of_variant(v) == "DOUBLE")
+    return F.when(double, F.coalesce(exact, text)).otherwise(text)
+
+
 def variant_text(v: Column, max_bytes: int = STAGED_MAX_BYTES) -> Column:
     """Staged text of one variant value."""
     return guard_text(F.try_variant_get(v, "$", "string"), v, max_bytes)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesync.functions.json import guard_text, json_single_match
+from pagesync.functions.json import guard_text, json_single_match, plain_number
 from pagesync.spec import STAGED_MAX_BYTES, EntitySpec
 
 # Fields read as a single value out of a JSON array.
 SINGLE_MATCH_FIELDS = {"tags"}
+# Fields whose text is cast to a number later.
+NUMBER_FIELDS = {"id", "variable_symbol", "subtotal"}
 
 
 STRUCT_COLUMN = "_st"
@@ -54,8 +56,10 @@ def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None
             c = json_single_match(doc, f, arr=F.col(f"_arr_{f}"))
         else:
             key = spec.path(f)
-            c = guard_text(st.getField(key), F.variant_get(doc, f"$.{key}", "variant"),
-                           STAGED_MAX_BYTES)
+            value = F.variant_get(doc, f"$.{key}", "variant")
+            c = guard_text(st.getField(key), value, STAGED_MAX_BYTES)
+            if f in NUMBER_FIELDS:
+                c = plain_number(c, value)
         if f == "id" and spec.id_is_number:
             c = number_id(c)
         cols.append(c.alias(f))
