@@ -12,6 +12,16 @@ The stored tables are:
     expense_target    typed expenses as earlier syncs left them
 
 Runs use fixed parameters (`DEFAULT_NOW`, the service actors) so that results repeat.
+
+Jobs that write a lasting table take an optional `state` folder, in which runs build on each
+other: a run starts from what the newest complete run left there, and from the stored tables
+where there is nothing yet. It holds
+    raw_log                pages landed by earlier runs, after those of `raw_pages`
+    token_log              versions of the token log
+    invoices, expenses     versions of the targets
+    <name of the job>      output and checkpoint of a streaming job
+Nothing in it is replaced or deleted. Runs on one state folder follow each other; they must
+not overlap. Without `state`, every run stands alone.
 """
 
 from __future__ import annotations
@@ -36,11 +46,11 @@ from pagesync.sources.tables import read_table, write_and_read, write_table
 from pagesync.sources.targets import empty_target, write_clustered
 from pagesync.spec import (
     EXPENSES, INVOICES, PAGE_FETCH_SCHEMA, RAW_LOG_SCHEMA, TOKEN_LOG_SCHEMA,
-    TOKEN_RESPONSE_SCHEMA, EntitySpec,
+    TOKEN_RESPONSE_SCHEMA, EntitySpec, target_schema,
 )
 from pagesync.streaming import landing as stream_landing
 from pagesync.streaming import live
-from pagesync.streaming.batches import table_stream
+from pagesync.streaming.batches import exists, newest_batch, next_attempt, table_stream
 from pagesync.streaming.sync import sync_folder_incremental
 
 # Base URL of the listing API that page requests address.
@@ -50,12 +60,35 @@ PAGES_PER_RUN = 3
 _TARGET_TABLE = {"invoices": "invoice_target", "expenses": "expense_target"}
 
 
-def _raw(spark, folder):
-    return read_table(spark, folder, "raw_pages")
+def _raw(spark, folder, state=None):
+    raw = read_table(spark, folder, "raw_pages")
+    if state and exists(spark, f"{state}/raw_log"):
+        raw = raw.unionByName(landing.read_raw(spark, f"{state}/raw_log"))
+    return raw
+
+
+def _target(spark, folder, spec: EntitySpec, state=None):
+    newest = newest_batch(spark, f"{state}/{spec.entity}", "/target") if state else None
+    if newest is None:
+        return read_table(spark, folder, _TARGET_TABLE[spec.entity])
+    return spark.read.schema(target_schema(spec)).parquet(f"{newest[1]}/target")
+
+
+def _token_log(spark, folder, state=None):
+    newest = newest_batch(spark, f"{state}/token_log", "/token_log") if state else None
+    if newest is None:
+        return read_table(spark, folder, "token_log")
+    return spark.read.parquet(f"{newest[1]}/token_log")
 
 
-def _target(spark, folder, spec: EntitySpec):
-    return read_table(spark, folder, _TARGET_TABLE[spec.entity])
+def _version_dir(spark, job, state, table, marker="/target"):
+    """Where a run writes: the next version of `table` in `state`, or a folder of its own."""
+    return next_attempt(spark, f"{state}/{table}", marker) if state else run_dir(spark, job)
+
+
+def _stream_dir(spark, job, state):
+    """Where a streaming job keeps its output and checkpoint."""
+    return f"{state}/{job}" if state else run_dir(spark, job)
 
 
 # ------------------------------------------------------------------ staging
@@ -130,20 +163,20 @@ def last_version_expenses(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ sync jobs
 
 
-def _sync(spark, folder, spec, raw=None, target=None, job=None):
-    raw = _raw(spark, folder) if raw is None else raw
-    target = _target(spark, folder, spec) if target is None else target
-    return sync(raw, target, spec, run_dir(spark, job or f"sync-{spec.entity}"))
+def _sync(spark, folder, spec, raw=None, target=None, job=None, state=None):
+    raw = _raw(spark, folder, state) if raw is None else raw
+    target = _target(spark, folder, spec, state) if target is None else target
+    return sync(raw, target, spec, _version_dir(spark, job or f"sync-{spec.entity}", state, spec.entity))
 
 
-def sync_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def sync_invoices(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Sync every landed invoice page into the invoice target; returns the new target."""
-    return _sync(spark, folder, INVOICES).target
+    return _sync(spark, folder, INVOICES, state=state).target
 
 
-def sync_expenses(spark: SparkSession, folder: str) -> DataFrame:
+def sync_expenses(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Sync every landed expense page into the expense target; returns the new target."""
-    return _sync(spark, folder, EXPENSES).target
+    return _sync(spark, folder, EXPENSES, state=state).target
 
 
 def rebuild_invoice_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,35 +221,33 @@ def sync_expense_report(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ landing
 
 
-def _land(spark, folder):
-    fetches = read_table(spark, folder, "page_fetches")
+def _land(spark, folder, state=None, answers=None):
+    """Land responses, by default the recorded ones; returns the new rows of the raw log."""
+    fetches = read_table(spark, folder, "page_fetches") if answers is None else answers
     out = run_dir(spark, "land")
-    rows, rejects = landing.land_responses(fetches, _raw(spark, folder), DEFAULT_NOW)
-    rows = write_and_read(rows, f"{out}/new_rows")
+    rows, rejects = landing.land_responses(fetches, _raw(spark, folder, state), DEFAULT_NOW,
+                                           f"{state or out}/raw_log")
     write_table(rejects, f"{out}/quarantine/encoding")
-    landing.append_raw(rows, f"{out}/raw_log")
-    return out, landing.read_raw(spark, f"{out}/raw_log")
+    return rows
 
 
-def land_responses(spark: SparkSession, folder: str) -> DataFrame:
+def land_responses(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Land every recorded page response into the raw log; returns the new rows."""
-    return _land(spark, folder)[1]
+    return _land(spark, folder, state)
 
 
-def _land_and_sync(spark, folder, spec):
-    out, new_rows = _land(spark, folder)
-    return sync(entity_pages(new_rows, spec), _target(spark, folder, spec), spec,
-                f"{out}/sync-{spec.entity}").target
+def _land_and_sync(spark, folder, spec, state):
+    return _sync(spark, folder, spec, raw=_land(spark, folder, state), state=state).target
 
 
-def land_and_sync_fetched_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def land_and_sync_fetched_invoices(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Land the newest recorded responses, then sync only the new invoice pages."""
-    return _land_and_sync(spark, folder, INVOICES)
+    return _land_and_sync(spark, folder, INVOICES, state)
 
 
-def land_and_sync_fetched_expenses(spark: SparkSession, folder: str) -> DataFrame:
+def land_and_sync_fetched_expenses(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Land the newest recorded responses, then sync only the new expense pages."""
-    return _land_and_sync(spark, folder, EXPENSES)
+    return _land_and_sync(spark, folder, EXPENSES, state)
 
 
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,11 +268,11 @@ def extract_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return tok.extract_tokens(read_table(spark, folder, "token_responses"))
 
 
-def ingest_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_tokens(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Append one token-log row per recorded reply; over-long tokens are quarantined."""
-    return pipelines.refresh_tokens(read_table(spark, folder, "token_responses"),
-                                    read_table(spark, folder, "token_log"),
-                                    run_dir(spark, "tokens"), DEFAULT_NOW, TOKEN_ACTOR)
+    return pipelines.refresh_tokens(
+        read_table(spark, folder, "token_responses"), _token_log(spark, folder, state),
+        _version_dir(spark, "tokens", state, "token_log", "/token_log"), DEFAULT_NOW, TOKEN_ACTOR)
 
 
 def newest_token(spark: SparkSession, folder: str) -> DataFrame:
@@ -537,69 +568,65 @@ def retry_throttled_pages(spark: SparkSession, folder: str) -> DataFrame:
                                     max_tries=3, backoff=0.1)
     ids = first.select("account", "entity", "page", "request_id")
     answers = retries.join(ids, ["account", "entity", "page"])
-    out = run_dir(spark, "retry")
-    rows, rejects = landing.land_responses(answers, _raw(spark, folder), DEFAULT_NOW)
-    rows = write_and_read(rows, f"{out}/new_rows")
-    write_table(rejects, f"{out}/quarantine/encoding")
-    landing.append_raw(rows, f"{out}/raw_log")
-    return rows
+    return _land(spark, folder, answers=answers)
 
 
-def _fetch_and_sync(spark, folder, spec):
+def _fetch_and_sync(spark, folder, spec, state):
     transport = fetch.RecordedTransport(_recorded_fetches(spark, folder))
     return pipelines.fetch_and_sync(
-        page_requests(spark, folder), read_table(spark, folder, "token_log"),
-        _target(spark, folder, spec), _raw(spark, folder), spec, transport,
-        run_dir(spark, f"fetch-{spec.entity}")).target
+        page_requests(spark, folder), _token_log(spark, folder, state),
+        _target(spark, folder, spec, state), _raw(spark, folder, state), spec, transport,
+        _version_dir(spark, f"fetch-{spec.entity}", state, spec.entity),
+        log_path=f"{state}/raw_log" if state else None).target
 
 
-def fetch_and_sync_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def fetch_and_sync_invoices(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Newest token per account, request invoice pages 1..3, land, then sync them."""
-    return _fetch_and_sync(spark, folder, INVOICES)
+    return _fetch_and_sync(spark, folder, INVOICES, state)
 
 
-def fetch_and_sync_expenses(spark: SparkSession, folder: str) -> DataFrame:
+def fetch_and_sync_expenses(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Newest token per account, request expense pages 1..3, land, then sync them. Sent
     over HTTP, expense pages are paced (`fetch.http_transport(EXPENSES)`); recorded
     answers need no pause."""
-    return _fetch_and_sync(spark, folder, EXPENSES)
+    return _fetch_and_sync(spark, folder, EXPENSES, state)
 
 
 # ------------------------------------------------------------------ streaming
 
 
-def sync_invoices_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def sync_invoices_incremental(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Apply landed invoice pages to the invoice target micro-batch by micro-batch."""
     return sync_folder_incremental(spark, folder, _target(spark, folder, INVOICES), INVOICES,
-                                   run_dir(spark, "incremental-invoices"))
+                                   _stream_dir(spark, "incremental-invoices", state))
 
 
-def sync_expenses_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def sync_expenses_incremental(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Apply landed expense pages to the expense target micro-batch by micro-batch."""
     return sync_folder_incremental(spark, folder, _target(spark, folder, EXPENSES), EXPENSES,
-                                   run_dir(spark, "incremental-expenses"))
+                                   _stream_dir(spark, "incremental-expenses", state))
 
 
-def stream_invoice_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_invoice_monthly_totals(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Subtotal per issuer and month, replaced after each incrementally applied batch."""
-    out = run_dir(spark, "monthly-totals")
+    out = _stream_dir(spark, "monthly-totals", state)
     root, after = live.monthly_totals_writer(out)
-    sync_folder_incremental(spark, folder, _target(spark, folder, INVOICES), INVOICES, out,
-                            after_batch=after)
-    return live.latest_totals(spark, root)
+    target = sync_folder_incremental(spark, folder, _target(spark, folder, INVOICES), INVOICES, out,
+                                     after_batch=after)
+    return live.latest_totals(spark, root, target)
 
 
-def stream_land_responses(spark: SparkSession, folder: str) -> DataFrame:
+def stream_land_responses(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Land each recorded page response once as it arrives, restartable."""
-    out = run_dir(spark, "stream-land")
+    out = _stream_dir(spark, "stream-land", state)
     return stream_landing.stream_land(
         table_stream(spark, folder, "page_fetches", PAGE_FETCH_SCHEMA), _raw(spark, folder),
         out, f"{out}/checkpoint")
 
 
-def stream_ingest_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_tokens(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Extract and append each recorded token reply as it arrives, restartable."""
-    out = run_dir(spark, "stream-tokens")
+    out = _stream_dir(spark, "stream-tokens", state)
     rows = stream_landing.stream_tokens(
         table_stream(spark, folder, "token_responses", TOKEN_RESPONSE_SCHEMA),
         read_table(spark, folder, "token_log"), TOKEN_ACTOR, out, f"{out}/checkpoint")
@@ -607,23 +634,23 @@ def stream_ingest_tokens(spark: SparkSession, folder: str) -> DataFrame:
                        "crtd_by")
 
 
-def stream_latest_token(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_token(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Each account's newest token, kept current while the token log grows."""
-    out = run_dir(spark, "stream-latest-token")
+    out = _stream_dir(spark, "stream-latest-token", state)
     stream = table_stream(spark, folder, "token_log", TOKEN_LOG_SCHEMA)
     return live.keep_current(live.latest_token_stream(stream), out, f"{out}/checkpoint")
 
 
-def stream_page_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_page_status_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Running landed-page counts per account, entity and status."""
-    out = run_dir(spark, "stream-status")
+    out = _stream_dir(spark, "stream-status", state)
     stream = table_stream(spark, folder, "raw_pages", RAW_LOG_SCHEMA)
     return live.keep_current(live.page_status_stream(stream), out, f"{out}/checkpoint")
 
 
-def stream_document_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+def stream_document_change_feed(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Change feed of accepted document landings, kept by a stateful stream."""
-    out = run_dir(spark, "stream-feed")
+    out = _stream_dir(spark, "stream-feed", state)
     stream = table_stream(spark, folder, "raw_pages", RAW_LOG_SCHEMA)
     return live.change_feed_stream(stream, out, f"{out}/checkpoint")
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesync.functions.audit import load_time
+from pagesync.functions.audit import load_time, resolve_actor
 from pagesync.operators.ids import assign_ids
 from pagesync.spec import EntitySpec, column_type
 
@@ -95,13 +95,14 @@ def insert_unmatched(target: DataFrame, winners: DataFrame, spec: EntitySpec) ->
 
 def stamp_insert(rows: DataFrame, spec: EntitySpec, now: Column, actor: str) -> DataFrame:
     """Target-shaped new rows: columns the sync never writes are NULL, both dates are now,
-    crtd_by and upd_by the actor."""
+    crtd_by and upd_by the creator that the rows name, else the actor."""
+    creator = resolve_actor(F.col("crtd_by") if "crtd_by" in rows.columns else None, actor)
     out = []
     for c in spec.target_columns:
         if c in ("upd_dt", "crtd_dt"):
             out.append(now.alias(c))
         elif c in ("upd_by", "crtd_by"):
-            out.append(F.lit(actor).alias(c))
+            out.append(creator.alias(c))
         elif c in rows.columns:
             out.append(F.col(c))
         else:

@@ -21,10 +21,10 @@ from pagesync.spec import EntitySpec
 def fetch_and_sync(requests: DataFrame, token_log: DataFrame, target: DataFrame,
                    raw_log: DataFrame, spec: EntitySpec, transport, out_dir: str,
                    now: dt.datetime | str = DEFAULT_NOW, actor: str = SYNC_ACTOR,
-                   strict: bool = False) -> SyncResult:
+                   strict: bool = False, log_path: str | None = None) -> SyncResult:
     """Take each account's newest token, request the entity's pages, land every response
-    in the raw log (appended under `out_dir/raw_log`, before any parsing), then sync the
-    newly landed pages into `target`.
+    in the raw log (appended at `log_path`, by default `out_dir/raw_log`, before any
+    parsing), then sync the newly landed pages into `target`.
 
     `requests` has account, entity, page, url and ordinal (see `page_requests`); the
     ordinal becomes the request id. With `strict=True` a request whose account has no
@@ -39,11 +39,9 @@ def fetch_and_sync(requests: DataFrame, token_log: DataFrame, target: DataFrame,
     # stored at once: landing reads the answers twice, and a recomputation after a lost
     # executor must not call the API again
     answers = answers.checkpoint(eager=True)
-    rows, rejects = landing.land_responses(answers, raw_log, now)
-    rows = write_and_read(rows, f"{out_dir}/new_rows")
+    rows, rejects = landing.land_responses(answers, raw_log, now, log_path or f"{out_dir}/raw_log")
     write_table(rejects, f"{out_dir}/quarantine/encoding")
-    landing.append_raw(rows, f"{out_dir}/raw_log")
-    return sync(rows, target, spec, f"{out_dir}/sync", now, actor)
+    return sync(rows, target, spec, out_dir, now, actor)
 
 
 def refresh_tokens(responses: DataFrame, token_log: DataFrame, out_dir: str,

@@ -41,30 +41,38 @@ def fetch_outcomes(fetches: DataFrame) -> DataFrame:
                     F.col("_final.u").alias("final_utf8"))
 
 
-def land_responses(fetches: DataFrame, raw_log: DataFrame, now: dt.datetime | str,
+def land_responses(fetches: DataFrame, raw_log: DataFrame, now: dt.datetime | str, path: str,
                    ) -> tuple[DataFrame, DataFrame]:
-    """(new raw-log rows, encoding rejects) for recorded page responses.
+    """Append recorded page responses to the raw log at `path`; returns (the new rows as
+    stored, encoding rejects).
 
-    Copies of one (request_id, attempt) land once. import_id continues the raw log in
-    order of (fetched_at, request_id, attempt); each (entity, account) gets one new
-    run_id, continuing the log in order of (entity, account). A NULL or non-UTF-8 body
+    Copies of one (request_id, attempt) land once. import_id continues `raw_log`, the log as
+    it is so far, in order of (fetched_at, request_id, attempt); each (entity, account) gets
+    one new run_id, continuing the log in order of (entity, account). A NULL or non-UTF-8 body
     lands as NULL text, byte for byte nothing replaced, and is reported.
+
+    Only the keys of the responses are numbered; the ids then join the bodies where these were
+    de-duplicated, so that bodies move once to meet their ids and once to be written by run.
     """
-    once = fetches.dropDuplicates(["request_id", "attempt"])
-    runs = assign_ids(once.select("entity", "account").distinct(), "run_id",
-                      next_id(raw_log, "run_id"), ["entity", "account"])
+    first_run = next_id(raw_log, "run_id")
+    runs = assign_ids(fetches.select("entity", "account").distinct(), "run_id", first_run,
+                      ["entity", "account"])
+    # One column, so that copies with a NULL in their key meet as well.
+    keyed = fetches.withColumn("key", F.struct("request_id", "attempt"))
     numbered = assign_ids(
-        once.select("request_id", "attempt", "entity", "account", "page", "status",
-                    "fetched_at", "body"),
-        "import_id", next_id(raw_log, "import_id"), ["fetched_at", "request_id", "attempt"])
-    landed = numbered.join(runs, ["entity", "account"]).select(
-        "import_id", "entity", "run_id", "account", "page", "status",
-        load_time(now).alias("created_at"), decode_body(F.col("body")).alias("response_json"),
-        "request_id", "attempt", "body")
-    rejects = landed.where(F.col("response_json").isNull()).select(
-        "import_id", "request_id", "attempt", "entity", "account", "page",
-        F.when(F.col("body").isNull(), F.lit("null_body")).otherwise(F.lit("invalid_utf8")).alias("reason"))
-    return landed.select(*RAW_COLUMNS), rejects
+        keyed.groupBy("key").agg(F.min("fetched_at").alias("fetched_at"),
+                                 F.every(F.col("body").isNull()).alias("no_body")),
+        "import_id", next_id(raw_log, "import_id"), ["fetched_at", "key"])
+    rows = (keyed.select("key", "entity", "account", "page", "status", "body").dropDuplicates(["key"])
+            .join(numbered.select("key", "import_id"), "key").join(runs, ["entity", "account"])
+            .select("import_id", "entity", "run_id", "account", "page", "status",
+                    load_time(now).alias("created_at"), decode_body(F.col("body")).alias("response_json")))
+    append_raw(rows, path)
+    landed = read_raw(fetches.sparkSession, path).where(F.col("run_id") >= first_run)
+    rejects = landed.where(F.col("response_json").isNull()).join(numbered, "import_id").select(
+        "import_id", "key.request_id", "key.attempt", "entity", "account", "page",
+        F.when(F.col("no_body"), F.lit("null_body")).otherwise(F.lit("invalid_utf8")).alias("reason"))
+    return landed, rejects
 
 
 def append_raw(rows: DataFrame, path: str) -> None:

@@ -80,6 +80,26 @@ def committed_batches(spark: SparkSession, root: str, marker: str = "") -> list[
     return out
 
 
+def newest_batch(spark: SparkSession, root: str, marker: str = "",
+                 before: int | None = None) -> tuple[int, str] | None:
+    """(batch id, attempt folder) of the newest complete batch under `root`, or of the newest
+    one before `before`. Looks backwards, so its cost does not grow with the batches."""
+    for name in reversed(list_dirs(spark, root)):
+        if name.startswith("batch="):
+            bid = int(name.split("=", 1)[1])
+            if before is None or bid < before:
+                done = committed_attempt(spark, root, bid, marker)
+                if done is not None:
+                    return bid, done
+    return None
+
+
+def next_attempt(spark: SparkSession, root: str, marker: str = "") -> str:
+    """A fresh folder for the version that follows the newest complete one under `root`."""
+    newest = newest_batch(spark, root, marker)
+    return new_attempt(root, 0 if newest is None else newest[0] + 1)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, marker: str = "",
                  before: int | None = None) -> DataFrame:
     """Union of the complete batch outputs under `root` (those before `before`)."""
@@ -97,9 +117,8 @@ def last_id(spark: SparkSession, root: str, schema: T.StructType, column: str,
     Ids grow with the batch id, so only the newest batch that wrote any row is read, not
     every batch before it.
     """
-    done = [path for bid, path in committed_batches(spark, root, marker)
-            if before is None or bid < before]
-    for path in reversed(done):
+    while (newest := newest_batch(spark, root, marker, before)) is not None:
+        before, path = newest
         top = spark.read.schema(schema).parquet(f"{path}{marker}").agg(F.max(column)).first()[0]
         if top is not None:
             return top

@@ -10,13 +10,14 @@ from pyspark.sql import types as T
 from pagesync.plans.reports import change_feed, feed_rows, last_landings, month_totals
 from pagesync.sources.tables import write_and_read
 from pagesync.streaming.batches import (
-    committed_attempt, committed_batches, new_attempt, read_batches, run_available,
+    committed_attempt, new_attempt, newest_batch, read_batches, run_available,
 )
 
 
-def _latest_version(spark: SparkSession, root: str) -> DataFrame:
-    done = committed_batches(spark, root)
-    return spark.read.parquet(done[-1][1])
+def _latest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest version under `root`; an empty table before anything arrived."""
+    newest = newest_batch(spark, root)
+    return spark.createDataFrame([], schema) if newest is None else spark.read.parquet(newest[1])
 
 
 def keep_current(aggregated: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
@@ -30,7 +31,7 @@ def keep_current(aggregated: DataFrame, out_dir: str, checkpoint: str) -> DataFr
             batch.write.parquet(new_attempt(root, batch_id))
 
     run_available(aggregated.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return _latest_version(spark, root)
+    return _latest_version(spark, root, aggregated.schema)
 
 
 def latest_token_stream(log_stream: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ def change_feed_stream(raw_stream: DataFrame, out_dir: str, checkpoint: str) ->
             return
         attempt = new_attempt(root, batch_id)
         rows = write_and_read(feed_rows(batch), f"{attempt}/rows")
-        earlier = [path for number, path in committed_batches(spark, root, "/feed") if number < batch_id]
-        known = batch.sparkSession.read.parquet(f"{earlier[-1]}/last") if earlier else rows.limit(0)
+        earlier = newest_batch(spark, root, "/feed", batch_id)
+        known = batch.sparkSession.read.parquet(f"{earlier[1]}/last") if earlier else rows.limit(0)
         last_landings(rows, known).write.parquet(f"{attempt}/last")
         change_feed(rows, known).write.parquet(f"{attempt}/feed")
 
@@ -93,5 +94,6 @@ def monthly_totals_writer(out_dir: str):
     return root, after
 
 
-def latest_totals(spark: SparkSession, root: str) -> DataFrame:
-    return _latest_version(spark, root)
+def latest_totals(spark: SparkSession, root: str, target: DataFrame) -> DataFrame:
+    """The newest totals table, or no rows in the layout that `target` gives."""
+    return _latest_version(spark, root, month_totals(target, "your_name", "invoices").schema)

@@ -17,18 +17,17 @@ from pyspark.sql import functions as F
 from pagesync.plans.sync import DEFAULT_NOW, SYNC_ACTOR, sync
 from pagesync.spec import RAW_LOG_SCHEMA, EntitySpec, target_schema
 from pagesync.streaming.batches import (
-    committed_attempt, committed_batches, new_attempt, run_available, table_stream,
+    committed_attempt, new_attempt, newest_batch, run_available, table_stream,
 )
 
 
 def current_version(spark: SparkSession, versions: str, initial: DataFrame, spec: EntitySpec,
                     before: int | None = None) -> DataFrame:
     """The newest complete target version (before batch `before`), else the start."""
-    done = [path for bid, path in committed_batches(spark, versions, "/target")
-            if before is None or bid < before]
-    if not done:
+    newest = newest_batch(spark, versions, "/target", before)
+    if newest is None:
         return initial
-    return spark.read.schema(target_schema(spec)).parquet(f"{done[-1]}/target")
+    return spark.read.schema(target_schema(spec)).parquet(f"{newest[1]}/target")
 
 
 def sync_incremental(raw_stream: DataFrame, initial: DataFrame, spec: EntitySpec,
