@@ -155,10 +155,16 @@ def _detections(text: Column) -> Column:
     return F.flatten(F.transform(F.flatten(F.transform(near, lambda k: k["rules"])), matches))
 
 
-def _unsuppressed(found: Column) -> Column:
-    """Detections that do not lie inside one of higher priority."""
-    return F.filter(found, lambda x: ~F.exists(found, lambda y: (
-        (y["rank"] < x["rank"]) & (y["start"] <= x["start"]) & (y["end"] >= x["end"]))))
+def _unsuppressed(found: Column, stretches: Column, width: Column) -> Column:
+    """Detections that do not lie inside one of higher priority.
+
+    A detection is compared only with those that reach into the stretch of `width` characters
+    where it starts, so that a very long text full of licenses does not compare all with all."""
+    near = F.transform(F.sequence(F.lit(1).cast("long"), stretches), lambda n: F.filter(
+        found, lambda x: (x["start"] < n * width) & (x["end"] > (n - 1) * width)))
+    return F.flatten(F.transform(near, lambda group, n: F.filter(group, lambda x: (
+        x["start"] >= n * width) & ~F.exists(group, lambda y: (
+            (y["rank"] < x["rank"]) & (y["start"] <= x["start"]) & (y["end"] >= x["end"]))))))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -194,7 +200,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.when(gate, F.replace(text, F.lit("  "), F.lit(" "))).alias("plain"))
     found = found.withColumn("found", F.when(F.col("plain").isNotNull(), _detections(F.col("plain")))
                              .otherwise(F.array().cast(none)))
-    kept = found.withColumn("detections", _unsuppressed(F.col("found")))
+    # About as many stretches as each then has detections. Columns of their own are computed once.
+    cut = found.withColumn("stretches", F.greatest(F.ceil(F.sqrt(F.size("found"))), F.lit(1)))
+    cut = cut.withColumn("width", F.ceil(F.coalesce(F.length("plain"), F.lit(0)) / F.col("stretches")) + 1)
+    kept = cut.withColumn("detections", _unsuppressed(F.col("found"), F.col("stretches"), F.col("width")))
     surest = F.array_max(F.transform("detections", lambda x: x["sure"]))
 
     def join(names):
