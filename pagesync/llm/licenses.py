@@ -1,10 +1,11 @@
 """License mentions in documents, found by ordered signature rules.
 
-A rule is a regular expression with a label, a keyword and a priority. Only documents with
-a word that licenses use are searched, each for the rules whose keyword it holds. Where detections overlap,
-one that lies inside a detection of higher priority gives way, so that "GNU General Public
-License version 3" counts as `gpl-3.0` and not also as a bare `gpl`. Four well-known phrases
-are counted apart, wherever they stand. Everything is a column expression.
+A rule is a regular expression with a label, a keyword and a priority. Every match of a rule
+holds its keyword from the start of a word on, so only documents with a keyword are searched,
+each for the rules whose keyword it holds. Where detections overlap, one that lies inside a
+detection of higher priority gives way, so that "GNU General Public License version 3" counts
+as `gpl-3.0` and not also as a bare `gpl`. Four well-known phrases are counted apart, wherever
+they stand. Everything is a column expression.
 
 Patterns are matched on the folded text: its lower-case words with one space around each.
 """
@@ -23,9 +24,6 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Every match of a rule holds one of these in the folded text.
-GATE = ["licen", "gpl", " mpl ", " cddl ", " cc ", " cc0 ", "creative  commons", " permission ",
-        "redistribution and", "unencumbered", "public  domain", "rights  reserved", "wtfpl"]
 # ASCII characters other than letters and digits, one by one, which Java matches fastest.
 _SEPARATORS = "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum())
 _VERSION = "(?: version)? ?v?"
@@ -118,6 +116,13 @@ def fold(text: Column) -> Column:
     return F.regexp_replace(padded, f"[{_SEPARATORS}]+", "  ")
 
 
+def may_mention(folded: Column) -> Column:
+    """Whether a folded text holds the keyword of any rule."""
+    words = {f" {keyword.replace(' ', '  ')}" for _, keyword, _, _ in signature_rules()}
+    needed = sorted(w for w in words if not any(other in w for other in words - {w}))
+    return reduce(lambda a, b: a | b, (F.contains(folded, F.lit(word)) for word in needed))
+
+
 def count_words(folded: Column) -> Column:
     """Words of a folded text, or of what stands before or after a phrase in it."""
     spaces = F.octet_length(folded) - F.octet_length(F.replace(folded, F.lit(" "), F.lit("")))
@@ -131,7 +136,7 @@ def _detections(text: Column) -> Column:
         by_keyword.setdefault(keyword, []).append(F.struct(
             F.lit(rank).alias("rank"), F.lit(label).alias("label"),
             F.lit(f"(?<= )(?:{pattern})(?= )").alias("pattern"), F.lit(sure).alias("sure")))
-    keywords = F.array(*(F.struct(F.lit(keyword).alias("keyword"), F.array(*rules).alias("rules"))
+    keywords = F.array(*(F.struct(F.lit(f" {keyword}").alias("keyword"), F.array(*rules).alias("rules"))
                          for keyword, rules in by_keyword.items()))
     none = F.array().cast("array<struct<start:int,end:int>>")
 
@@ -191,13 +196,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         lasts.append(F.when(there, n_words - len(phrase.split())
                             - count_words(F.substring_index(text, spaced, -1))))
         labels.append(F.when(there, F.lit(label)))
-    gate = reduce(lambda a, b: a | b, (F.contains(text, F.lit(word)) for word in GATE))
     none = "array<struct<start:int,end:int,rank:int,label:string,sure:double>>"
     found = folded.select(
         "id", n_words.alias("n_words"), reduce(lambda a, b: a + b, counts).cast("long").alias("n_base"),
         F.least(*firsts).alias("first_word"), F.greatest(*lasts).alias("last_word"),
         F.array_compact(F.array(*labels)).alias("base"),
-        F.when(gate, F.replace(text, F.lit("  "), F.lit(" "))).alias("plain"))
+        F.when(may_mention(text), F.replace(text, F.lit("  "), F.lit(" "))).alias("plain"))
     found = found.withColumn("found", F.when(F.col("plain").isNotNull(), _detections(F.col("plain")))
                              .otherwise(F.array().cast(none)))
     # About as many stretches as each then has detections. Columns of their own are computed once.
