@@ -2,7 +2,7 @@
 
 Text that says the same thing over and over compresses far better than prose of its length,
 and random text (keys, encoded files) far worse. Each document is compressed whole and in
-fixed chunks, and its ratios must lie in the band of its length. Before that, a few words or
+fixed chunks, the last of which ends with the text, and its ratios must lie in the band of its length. Before that, a few words or
 many repeated word windows reject it.
 """
 
@@ -34,7 +34,7 @@ WHOLE_BANDS = [
 ]
 CHUNK_BYTES = 4096
 CHUNK_BAND = (1.35, 6.0)
-# Percent of full chunks outside their band that a document may have.
+# Percent of chunks outside their band that a document may have.
 MAX_BAD_CHUNK_PERCENT = 30
 
 FIELDS = [
@@ -92,12 +92,14 @@ def _band(size: int) -> tuple[float, float]:
 
 
 def _compression(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, int, bool]:
-    """Ratio of the whole text, number of full chunks outside the band, and the verdict."""
+    """Ratio of the whole text, number of chunks outside the band, and the verdict."""
     if not text:
         return 0.0, 0, False
     ratio = len(text) / len(packer.compress(text))
     low, high = _band(len(text))
-    chunks = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    chunks = [*range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if chunks and len(text) % CHUNK_BYTES:
+        chunks.append(len(text) - CHUNK_BYTES)
     bad = sum(not CHUNK_BAND[0] <= CHUNK_BYTES / len(packer.compress(text[i:i + CHUNK_BYTES]))
               <= CHUNK_BAND[1] for i in chunks)
     return ratio, bad, low <= ratio <= high and 100 * bad <= MAX_BAD_CHUNK_PERCENT * len(chunks)
