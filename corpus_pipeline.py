@@ -19,8 +19,10 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language the model learned from the labelled ones can tell."""
-    return language.keep_identified(docs, jobs.language_model(docs))
+    """Documents in one of the languages that the model learned from the labelled ones."""
+    examples = jobs.language_examples(docs)
+    model = language.train(examples)
+    return language.keep_identified(docs, model, language.least_fits(examples, model))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -64,15 +64,15 @@ def find_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return overlap.contamination(found)
 
 
-def language_model(docs: DataFrame) -> language.LanguageModel:
-    """Learn languages from the labelled documents that are not held out (two in three)."""
-    return language.train(docs.where(remainder("doc_id", 3) != 1))
+def language_examples(docs: DataFrame) -> DataFrame:
+    """The documents from which languages are learned: those not held out (two in three)."""
+    return docs.where(remainder("doc_id", 3) != 1)
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; one document in three is held out of training."""
     docs = read_table(spark, folder, "documents")
-    return language.identify(docs, language_model(docs)).select(
+    return language.identify(docs, language.train(language_examples(docs))).select(
         "doc_id", (remainder("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
 
 

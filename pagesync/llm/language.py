@@ -3,6 +3,10 @@
 Training counts every n-gram of every training text, per language, in a fixed number of
 hash bins; the resulting matrix of log-probabilities (bins x languages) has a fixed size and
 goes to all executors. A text's score in a language is the sum of its n-grams' entries.
+
+Of the languages it knows, the model is nearly always sure of one, even for a text in none of
+them. Such a text shows in its fit: the mean log-probability of its n-grams lies far below that
+of the texts the language was learned from.
 """
 
 from __future__ import annotations
@@ -20,6 +24,10 @@ from pagesync.llm.texts import annotate, keep_where, per_text, slices
 BINS = 1 << 15
 SIZES = (2, 3)
 UNKNOWN = "und"
+# How far below the mean fit of its language a text may lie, in standard deviations of the
+# training texts' fits, and the least deviation assumed, for languages with few texts.
+MAX_DEVIATIONS = 20
+LEAST_DEVIATION = 0.15
 
 FIELDS = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
 
@@ -64,14 +72,15 @@ class LanguageModel:
         self.priors = np.log(texts / texts.sum()) if len(langs) else np.zeros(0)
 
     def judge(self, column: pa.Array) -> dict[str, list]:
-        """Best language and its posterior probability per text; the first in sorted order
-        wins a tie."""
-        langs, scores = [], []
+        """Best language and its posterior probability per text, and `fit`, the mean
+        log-probability of the text's n-grams in it; the first in sorted order wins a tie."""
+        langs, scores, fits = [], [], []
         for _, _, data, offsets in slices(column):
             bins, begins, letters = _ngrams(data, offsets)
             if not self.langs:
                 langs += [UNKNOWN] * len(letters)
                 scores += [0.0] * len(letters)
+                fits += [0.0] * len(letters)
                 continue
             logs = np.stack([prior + sum(per_text(row[b], begins) for b in bins)
                              for row, prior in zip(self.weights, self.priors)])
@@ -79,7 +88,10 @@ class LanguageModel:
             sure = 1 / np.exp(logs - logs.max(axis=0)).sum(axis=0)
             langs += [self.langs[i] if n else UNKNOWN for i, n in zip(best, letters)]
             scores += np.where(letters > 0, sure, 0.0).tolist()
-        return {"lang_pred": pa.array(langs, pa.string()), "score": pa.array(scores, pa.float64())}
+            grams = sum(per_text(b != BINS, begins) for b in bins)
+            fits += ((logs.max(axis=0) - self.priors[best]) / np.maximum(grams, 1)).tolist()
+        return {"lang_pred": pa.array(langs, pa.string()), "score": pa.array(scores, pa.float64()),
+                "fit": pa.array(fits, pa.float64())}
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -132,14 +144,36 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     return annotate(docs, id_col, text_col, FIELDS, lambda column: known.value.judge(column))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                    least_score: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, whose language the model can tell."""
+def least_fits(labelled: DataFrame, model: LanguageModel, text_col: str = "text",
+               lang_col: str = "lang") -> dict[str, float]:
+    """Per language the least fit of a text in it, from all texts it was learned from that the
+    model assigns to it."""
+    known = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def step(batches):
+        for batch in batches:
+            found = known.value.judge(batch.column(0))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1), found["lang_pred"], found["fit"]], ["lang", "lang_pred", "fit"])
+
+    rows = (labelled.select(F.col(text_col), F.col(lang_col).cast("string"))
+            .where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+            .mapInArrow(step, "lang string, lang_pred string, fit double").where("lang = lang_pred")
+            .groupBy("lang").agg(F.avg("fit").alias("mean"), F.stddev_pop("fit").alias("deviation")).collect())
+    return {r.lang: r["mean"] - MAX_DEVIATIONS * max(r.deviation, LEAST_DEVIATION) for r in rows}
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least_fit: dict[str, float],
+                    text_col: str = "text", least_score: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, whose language the model can tell and whose text
+    fits it as `least_fits` asks."""
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(column):
         found = known.value.judge(column)
-        score = found["score"].to_numpy(zero_copy_only=False)
-        return (score >= least_score) & np.array([x != UNKNOWN for x in found["lang_pred"].to_pylist()], bool)
+        score, fit = (found[name].to_numpy(zero_copy_only=False) for name in ("score", "fit"))
+        langs = found["lang_pred"].to_pylist()
+        least = np.array([least_fit.get(x, -np.inf) for x in langs], float)
+        return (score >= least_score) & (fit >= least) & np.array([x != UNKNOWN for x in langs], bool)
 
     return keep_where(docs, text_col, judge)
