@@ -69,8 +69,18 @@ def page_rejects(raw: DataFrame) -> DataFrame:
 
 def documents(raw: DataFrame, non_array: str = "reject") -> DataFrame:
     """One row per array element of each valid page: page columns, `pos` and `doc` (variant)."""
-    return (check_pages(raw, non_array=non_array).where(F.col("reason").isNull())
-            .select(*PAGE_COLUMNS, F.posexplode("docs").alias("pos", "doc")))
+    return (check_pages(raw, non_array=non_array)
+            .select(*PAGE_COLUMNS, F.posexplode_outer("docs").alias("pos", "doc")).where("pos is not null"))
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of `df` that meet `condition`, which reads columns that are costly to compute.
+
+    Spark moves an ordinary filter below the steps that compute its columns and repeats them
+    there, so that every body would be parsed again for each field the condition reads. It does
+    not move a filter on what a generator makes."""
+    row = F.when(condition, F.array(F.struct(*df.columns)))
+    return df.select(F.posexplode_outer(row).alias("_kept", "_row")).where("_kept is not null").select("_row.*")
 
 
 def pages_and_documents(raw: DataFrame) -> DataFrame:

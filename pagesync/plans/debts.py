@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesync.functions.casts import to_amount, to_day, to_number
+from pagesync.operators.explode import where_computed
 from pagesync.plans.sync import entity_pages, stage_all
 from pagesync.spec import AMOUNT_TYPE, INVOICES
 
@@ -19,7 +20,7 @@ def newest_documents(raw: DataFrame, fields: list[str]) -> DataFrame:
     """Listed staged fields of the accepted document landed last, per entity, account and id.
 
     A renamed issuer's invoice counts once here, unlike in the target, whose key has the name."""
-    staged = (stage_all(raw, fields).where(F.size("reasons") == 0)
+    staged = (where_computed(stage_all(raw, fields), F.size("reasons") == 0)
               .withColumn("id_source", to_number(F.col("id"))).where(F.col("id_source").isNotNull()))
     last = staged.groupBy("entity", "account", "id_source").agg(
         F.max_by(F.struct(*fields), F.struct("import_id", "pos")).alias("_last"))

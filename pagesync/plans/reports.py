@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pagesync.functions.casts import to_number
 from pagesync.functions.json import tag_count_class
 from pagesync.operators.contract import checked_fields
-from pagesync.operators.explode import check_pages, documents
+from pagesync.operators.explode import check_pages, documents, where_computed
 from pagesync.operators.merge import any_null, last_write_wins
 from pagesync.operators.sequence import next_smaller, with_previous
 from pagesync.operators.typed import type_all_documents
@@ -179,7 +179,7 @@ def typed_with_pages(raw: DataFrame, spec: EntitySpec) -> DataFrame:
 
 def typed_of_all(raw: DataFrame) -> DataFrame:
     """Accepted typed documents of both entities in one layout, read in one pass."""
-    return type_all_documents(stage_all(raw).where(F.size("reasons") == 0),
+    return type_all_documents(where_computed(stage_all(raw), F.size("reasons") == 0),
                               keep=("import_id", "pos", "entity", "account"))
 
 
@@ -262,7 +262,7 @@ def last_versions(raw: DataFrame, spec: EntitySpec) -> DataFrame:
 
 def current_documents(raw: DataFrame, spec: EntitySpec, fields: list[str]) -> DataFrame:
     """The listed staged fields of the last accepted version of every key, with its account."""
-    s = staged_with_account(raw, spec, fields).where(F.size("reasons") == 0)
+    s = where_computed(stage(raw, spec, fields), F.size("reasons") == 0)
     names = [k for k in spec.key if k != "id_source" and k not in fields]
     lw = last_write_wins(s.select("import_id", "pos", "account", *fields, *names,
                                   to_number(F.col("id")).alias("id_source")), spec.key)

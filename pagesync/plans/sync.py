@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesync.operators.contract import checked_fields, contract_reasons
-from pagesync.operators.explode import PAGE_COLUMNS, documents, pages_and_documents
+from pagesync.operators.explode import PAGE_COLUMNS, documents, pages_and_documents, where_computed
 from pagesync.operators.flatten import number_id, staged_fields, with_text_struct
 from pagesync.operators.merge import last_write_wins, upsert
 from pagesync.operators.typed import type_documents
@@ -80,12 +80,12 @@ def rejected_pages(staged: DataFrame) -> DataFrame:
 
 
 def rejected_documents(staged: DataFrame) -> DataFrame:
-    return (staged_documents(staged).where(F.size("reasons") > 0)
+    return (where_computed(staged, F.size("reasons") > 0)
             .select("import_id", "pos", "id", "reasons"))
 
 
 def accepted_typed(staged: DataFrame, spec: EntitySpec, keep=("import_id", "pos")) -> DataFrame:
-    ok = staged_documents(staged).where(F.size("reasons") == 0)
+    ok = where_computed(staged, F.size("reasons") == 0)
     return type_documents(ok, spec, keep)
 
 

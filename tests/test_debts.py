@@ -9,7 +9,8 @@ import pytest
 import model
 from helpers import as_bag
 from pagesync import jobs
-from pagesync.spec import EXPENSES, INVOICES
+from pagesync.plans.debts import mutual_debts, receivables_aging
+from pagesync.spec import EXPENSES, INVOICES, RAW_LOG_SCHEMA
 
 
 def amount(text):
@@ -53,3 +54,18 @@ def test_debt_reports(spark, data_dir, sample):
         (*k, len(v), sum(v)) for k, v in aging.items())
     assert as_bag(jobs.mutual_debts(spark, folder).collect()) == as_bag(
         (*k, v, owing[k], min(v, owing[k])) for k, v in owed.items() if k[1] is not None and v > 0 and owing[k] > 0)
+
+
+def test_amounts_written_with_an_exponent_count(spark):
+    amounts = ["1e10", "12345678.5e0", "100", "2.5e-4"]
+    page = ",".join(f'{{"id":{i},"your_name":"a","client_registration_no":"7","remaining_native_amount":{a}}}'
+                    for i, a in enumerate(amounts))
+    bill = '{"id":1,"status":"open","supplier_registration_no":"7","native_total":2e10}'
+    raw = spark.createDataFrame(
+        [(1, "invoices", 1, "acc", 1, 200, None, f"[{page}]"), (2, "expenses", 2, "acc", 1, 200, None, f"[{bill}]")],
+        RAW_LOG_SCHEMA)
+    total = sum(map(Decimal, amounts))
+    (aged,) = receivables_aging(raw, dt.date(2026, 7, 1)).collect()
+    assert (aged.invoices, aged.remaining) == (4, total)
+    (both,) = mutual_debts(raw).collect()
+    assert (both.receivable, both.payable, both.set_off) == (total, Decimal("2e10"), total)

@@ -14,6 +14,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
 
 
 def plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -66,3 +67,11 @@ def test_reports_on_both_entities_scan_the_pages_once(spark, data_dir):
     for job in (jobs.document_versions, jobs.pagination_overlap, jobs.width_violation_summary,
                 jobs.null_key_documents, jobs.approx_distinct_documents, jobs.orphan_target_rows):
         assert plan(job(spark, folder)).count("response_json:string") == 1, job.__name__
+
+
+def test_filters_do_not_repeat_the_parsing(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    for job in (jobs.explode_documents, jobs.type_invoices, jobs.last_version_expenses, jobs.receivables_aging,
+                jobs.null_key_documents, jobs.invoice_status_by_account):
+        p = plan(job(spark, folder))
+        assert p.count("parseJson") == 1 and p.count("try_cast(doc") <= 1, job.__name__
