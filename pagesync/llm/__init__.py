@@ -12,6 +12,9 @@ Modules:
     language     language identification by naive Bayes over hashed character n-grams
     warc         web archives: deduplicated writing and sequential reading
     licenses     license mentions by ordered signature rules
+    spelling     spelling variants of corpus words by bidirectional FM-index search
+    divergence   vocabulary differences between sources, counted through a minimal transducer
+    quality_model  quality classifier over hashed word n-grams, trained from labels
     jobs         the operators applied to the stored tables of a corpus folder
 
 Nothing outside this package imports it.

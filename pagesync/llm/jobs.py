@@ -1,5 +1,5 @@
 """The operators applied to the stored tables of a corpus folder: `documents` (doc_id, text,
-lang, source), `benchmark` (item_id, text), `pages` (page_id, url, html).
+lang, source), `labels` (doc_id, quality), `benchmark` (item_id, text), `pages` (page_id, url, html).
 
 Each job takes `(spark, folder)` and returns one row per document or page: what the operator
 found, with digests in place of long outputs, so that runs can be compared.
@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesync.llm import bpe, language, licenses, near_dups, overlap, pitman_yor, quality, sharding, warc
+from pagesync.llm import (
+    bpe, divergence, language, licenses, near_dups, overlap, pitman_yor, quality, quality_model, sharding, warc,
+)
 from pagesync.session import run_dir
 from pagesync.sources.tables import read_table
 
@@ -93,3 +95,16 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License mentions of every document."""
     return licenses.scan_licenses(read_table(spark, folder, "documents")).drop("detections")
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def score_with_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document as `labels` marks it; one document in five is held out of training."""
+    docs, held_out = read_table(spark, folder, "documents"), remainder("doc_id", 5) == 0
+    weights = quality_model.train(docs, read_table(spark, folder, "labels").where(~held_out), "quality")
+    return quality_model.score_texts(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
