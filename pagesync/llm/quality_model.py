@@ -28,7 +28,7 @@ SPACE = re.compile(rb"\s")
 PIECE_BYTES = 1 << 20
 
 # Learning rate, its damping, and the penalties on a weight's size and on its square.
-RATE, DAMPING, LASSO, RIDGE = 1.0, 1.0, 1e-3, 1e-3
+RATE, DAMPING, LASSO, RIDGE = 3.0, 1.0, 1e-3, 1e-3
 
 
 def _bins(keys: np.ndarray) -> np.ndarray:
@@ -78,13 +78,13 @@ class Leader:
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text",
-          most_examples: int = 20_000, passes: int = 5) -> np.ndarray:
+          most_examples: int = 20_000) -> np.ndarray:
     """Weights learned from labels 0 and 1 (`labels` has the document's id and the label; nulls in
     either are left out).
 
     Learning is sequential, so it takes a bounded sample: at most `most_examples` labelled ids, by a
-    hash of the id. One task reads their vectors `passes` times, each time in another order, and
-    holds one batch of them at a time. Without examples all weights are 0."""
+    hash of the id. One task reads their vectors once, in the order of another hash, and holds one
+    batch of them at a time. Without examples all weights are 0."""
     sample = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
               .select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(most_examples))
@@ -94,14 +94,12 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc
         for batch in batches:
             found = [text_vector(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([b for b, _ in found], pa.list_(pa.int64())),
-                 pa.array([v for _, v in found], pa.list_(pa.float64()))], ["id", "label", "bins", "values"])
+                [batch.column(0), batch.column(2), pa.array([b for b, _ in found], pa.list_(pa.int32())),
+                 pa.array([v for _, v in found], pa.list_(pa.float32()))], ["id", "label", "bins", "values"])
 
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("label", T.IntegerType()),
-                           T.StructField("bins", T.ArrayType(T.LongType())), T.StructField("values", T.ArrayType(T.DoubleType()))])
-    rounds = F.explode(F.sequence(F.lit(1), F.lit(passes))).alias("round")
-    ordered = (texts.mapInArrow(vectors, schema).select("*", rounds).repartition(1)
-               .sortWithinPartitions("round", F.xxhash64("round", "id"), "id"))
+                           T.StructField("bins", T.ArrayType(T.IntegerType())), T.StructField("values", T.ArrayType(T.FloatType()))])
+    ordered = texts.mapInArrow(vectors, schema).repartition(1).sortWithinPartitions(F.hash("id"), "id", "label")
 
     def learn(batches):
         leader = Leader()
