@@ -17,6 +17,7 @@ Jobs that write a lasting table take an optional `state` folder, in which runs b
 other: a run starts from what the newest complete run left there, and from the stored tables
 where there is nothing yet. It holds
     raw_log                pages landed by earlier runs, after those of `raw_pages`
+    archive                splits of the raw log into needed and superseded pages
     token_log              versions of the token log
     invoices, expenses     versions of the targets
     <name of the job>      output and checkpoint of a streaming job
@@ -33,11 +34,11 @@ from pagesync.operators import tokens as tok
 from pagesync.operators.contract import checked_fields
 from pagesync.operators.explode import explode_documents as _explode
 from pagesync.operators.explode import page_rejects as _page_rejects
-from pagesync.operators.merge import last_write_wins
+from pagesync.operators.merge import last_write_wins, restore_missing
 from pagesync.operators.requests import page_requests as _page_requests
-from pagesync.plans import approx, debts, pipelines, reports
+from pagesync.plans import approx, archive, debts, history, pipelines, removals, reports
 from pagesync.plans.sync import (
-    DEFAULT_NOW, TOKEN_ACTOR, accepted_typed, entity_pages, rejected_documents,
+    DEFAULT_NOW, SYNC_ACTOR, TOKEN_ACTOR, accepted_typed, entity_pages, rejected_documents,
     stage, staged_documents, sync,
 )
 from pagesync.session import run_dir
@@ -60,11 +61,18 @@ PAGES_PER_RUN = 3
 _TARGET_TABLE = {"invoices": "invoice_target", "expenses": "expense_target"}
 
 
-def _raw(spark, folder, state=None):
+def _raw(spark, folder, state=None, archived=False):
+    """The raw log; pages that were archived as superseded are left out unless asked for."""
     raw = read_table(spark, folder, "raw_pages")
-    if state and exists(spark, f"{state}/raw_log"):
+    if not state:
+        return raw
+    if exists(spark, f"{state}/raw_log"):
         raw = raw.unionByName(landing.read_raw(spark, f"{state}/raw_log"))
-    return raw
+    newest = None if archived else newest_batch(spark, f"{state}/archive", "/pages")
+    if newest is None:
+        return raw
+    last = spark.read.parquet(f"{newest[1]}/pages").agg(F.max("import_id")).first()[0]
+    return archive.read_part(spark, newest[1], False).unionByName(raw.where(F.col("import_id") > (last or 0)))
 
 
 def _target(spark, folder, spec: EntitySpec, state=None):
@@ -200,6 +208,56 @@ def replay_latest_invoice_runs(spark: SparkSession, folder: str) -> DataFrame:
     return _sync(spark, folder, INVOICES, raw=pages, job="replay-invoices").target
 
 
+def restore_invoice_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the invoice target from the raw log, and bring back those rows of the stored target,
+    taken as a backup, whose key the log no longer covers. They keep their creator."""
+    out = run_dir(spark, "restore-invoices")
+    rebuilt = sync(_raw(spark, folder), empty_target(spark, INVOICES), INVOICES, f"{out}/rebuilt").target
+    return write_and_read(restore_missing(rebuilt, _target(spark, folder, INVOICES), INVOICES, DEFAULT_NOW, SYNC_ACTOR),
+                          f"{out}/target")
+
+
+def soft_delete_removed_expenses(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Sync the expenses, then flag those that have disappeared from their account's listing."""
+    raw = _raw(spark, folder, state)
+    out = _version_dir(spark, "removed-expenses", state, "expenses")
+    result = sync(raw, _target(spark, folder, EXPENSES, state), EXPENSES, out, fields=("created_at",))
+    pages = entity_pages(raw, EXPENSES).select("import_id", "account", "run_id", "page")
+    listings = write_and_read(removals.newest_listings(pages, result.staged), f"{out}/listings")
+    removed = write_and_read(removals.removed_ids(listings, result.staged), f"{out}/removed")
+    flagged = _version_dir(spark, "removed-expenses", state, "expenses")
+    return write_and_read(removals.flag_removed(result.target, removed, DEFAULT_NOW), f"{flagged}/target")
+
+
+def _unsynced(spark, state, spec):
+    """Pages landed in `state` after those that the newest target there was synced from."""
+    before, last = None, 0
+    while (newest := newest_batch(spark, f"{state}/{spec.entity}", "/target", before)) is not None:
+        before, path = newest
+        if exists(spark, f"{path}/staging"):
+            last = spark.read.parquet(f"{path}/staging").agg(F.max("import_id")).first()[0] or 0
+            break
+    return landing.read_raw(spark, f"{state}/raw_log").where(F.col("import_id") > last)
+
+
+def scheduled_sync_run(spark: SparkSession, folder: str, state: str | None = None, strict: bool = False) -> DataFrame:
+    """Store new tokens, land the responses of accounts that can authorize, sync both entities;
+    returns what each account and entity gave. With `state`, also syncs pages that an earlier run
+    landed but broke off before syncing."""
+    out, specs = run_dir(spark, "scheduled"), (INVOICES, EXPENSES)
+    broken_off = state and exists(spark, f"{state}/raw_log")
+    return pipelines.scheduled_run(
+        read_table(spark, folder, "token_responses"), read_table(spark, folder, "page_fetches"),
+        pipelines.Tables(
+            token_log=_token_log(spark, folder, state), raw_log=_raw(spark, folder, state, archived=True),
+            targets={s.entity: _target(spark, folder, s, state) for s in specs},
+            token_dir=_version_dir(spark, "tokens", state, "token_log", "/token_log"),
+            log_path=f"{state or out}/raw_log", run_dir=out,
+            target_dirs={s.entity: _version_dir(spark, f"scheduled-{s.entity}", state, s.entity) for s in specs},
+            pending={s.entity: write_and_read(_unsynced(spark, state, s), f"{out}/pending/{s.entity}")
+                     for s in specs} if broken_off else {}), strict=strict)
+
+
 def _report(spark, folder, spec):
     raw, target = _raw(spark, folder), _target(spark, folder, spec)
     out = run_dir(spark, f"sync-{spec.entity}")
@@ -225,7 +283,7 @@ def _land(spark, folder, state=None, answers=None):
     """Land responses, by default the recorded ones; returns the new rows of the raw log."""
     fetches = read_table(spark, folder, "page_fetches") if answers is None else answers
     out = run_dir(spark, "land")
-    rows, rejects = landing.land_responses(fetches, _raw(spark, folder, state), DEFAULT_NOW,
+    rows, rejects = landing.land_responses(fetches, _raw(spark, folder, state, archived=True), DEFAULT_NOW,
                                            f"{state or out}/raw_log")
     write_table(rejects, f"{out}/quarantine/encoding")
     return rows
@@ -260,6 +318,15 @@ def partition_raw_log(spark: SparkSession, folder: str) -> DataFrame:
     return landing.partition_raw_log(_raw(spark, folder), f"{run_dir(spark, 'raw-log')}/raw_log")
 
 
+def archive_superseded_pages(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Pages that no current document comes from, moved to an archive. With `state`, later runs read
+    the remaining pages only; new pages are still numbered after all that ever landed."""
+    out = _version_dir(spark, "archive", state, "archive", "/pages")
+    _, superseded = archive.split_raw_log(_raw(spark, folder, state), out)
+    return superseded.select("import_id", "entity", "account", "run_id", "page",
+                             F.octet_length("response_json").cast("long").alias("bytes"))
+
+
 # ------------------------------------------------------------------ tokens
 
 
@@ -359,6 +426,16 @@ def document_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return reports.document_change_feed(_raw(spark, folder))
 
 
+def invoice_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every invoice with the time span in which it was the current one."""
+    return write_and_read(history.invoice_history(_raw(spark, folder)), f"{run_dir(spark, 'history')}/invoices")
+
+
+def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The line items of all current invoices."""
+    return write_and_read(debts.invoice_lines(_raw(spark, folder)), f"{run_dir(spark, 'lines')}/invoice_lines")
+
+
 def multi_tag_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Per account and entity: documents with no, one or several (lost) tags."""
     return reports.multi_tag_loss(_raw(spark, folder))
@@ -479,6 +556,11 @@ def expense_subtotal_by_supplier_month(spark: SparkSession, folder: str) -> Data
                                 deleted=True)
 
 
+def invoice_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """After the invoice sync: numbers missing from each issuer's series."""
+    return history.number_gaps(sync_invoices(spark, folder))
+
+
 def client_registry(spark: SparkSession, folder: str) -> DataFrame:
     """After the invoice sync: one entry per client registration number."""
     return reports.registry(sync_invoices(spark, folder), "client_ic", "client_name", "invoices")
@@ -575,7 +657,7 @@ def _fetch_and_sync(spark, folder, spec, state):
     transport = fetch.RecordedTransport(_recorded_fetches(spark, folder))
     return pipelines.fetch_and_sync(
         page_requests(spark, folder), _token_log(spark, folder, state),
-        _target(spark, folder, spec, state), _raw(spark, folder, state), spec, transport,
+        _target(spark, folder, spec, state), _raw(spark, folder, state, archived=True), spec, transport,
         _version_dir(spark, f"fetch-{spec.entity}", state, spec.entity),
         log_path=f"{state}/raw_log" if state else None).target
 

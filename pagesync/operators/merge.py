@@ -130,3 +130,15 @@ def upsert(target: DataFrame, winners: DataFrame, spec: EntitySpec,
     numbered = assign_ids(new, spec.id_column, next_id(target, spec.id_column),
                           ["first_import_id", "first_pos"])
     return updated.unionByName(stamp_insert(numbered, spec, ts, actor))
+
+
+def restore_missing(target: DataFrame, backup: DataFrame, spec: EntitySpec, now: dt.datetime | str, actor: str) -> DataFrame:
+    """`target` and, as new rows, those of `backup` whose key it does not hold, rows with a NULL key
+    part included. They keep their values and their creator and are numbered after the target's
+    rows, in the order of their old ids."""
+    whole = ~any_null(spec.key)
+    lost = backup.where(whole).join(target.where(whole).select(*spec.key).distinct(), spec.key, "left_anti").unionByName(
+        backup.where(any_null(spec.key)))
+    numbered = assign_ids(lost.withColumnRenamed(spec.id_column, "_old_id"), spec.id_column,
+                          next_id(target, spec.id_column), ["_old_id"])
+    return target.unionByName(stamp_insert(numbered, spec, load_time(now), actor))

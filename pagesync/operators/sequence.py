@@ -12,25 +12,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagesync.session import shared_dir
 
 
+def _split_by_range(df: DataFrame, by: list[str], num_partitions: int | None) -> DataFrame:
+    """`df` range-partitioned on `by`, stored, with the number of each row's partition (`_pid`).
+
+    The input is stored once, so that sampling for the range split does not recompute it, then the
+    split itself: the sample is seeded per job, and all steps must read the same partitions."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.checkpoint(eager=True).repartitionByRange(n, *by)
+            .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
                   num_partitions: int | None = None) -> DataFrame:
     """`df` plus `_has_prev` and `_prev_<c>` for each of `cols`: the values of the row of
     the same key just before this one in `order` ((keys, order) must be unique; a NULL
     key part groups like a value)."""
     spark = df.sparkSession
-    shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Store the input once, so that sampling for the range split does not recompute it,
-    # then store the split itself: the sample is seeded per job, so the tails and the lag
-    # must read the same stored partition ids.
-    stored = df.checkpoint(eager=True)
-    ranged = (stored.repartitionByRange(n, *keys, *order)
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = _split_by_range(df, [*keys, *order], num_partitions)
     w = Window.partitionBy("_pid", *keys).orderBy(*order)
     lagged = ranged.select("*", F.row_number().over(w).alias("_rn"),
                            *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols])
@@ -54,6 +59,49 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], cols: list[s
           for c in cols])
 
 
+def with_place(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
+               num_partitions: int | None = None) -> DataFrame:
+    """`df` plus `_place`, the row's place among the rows of its key in `order`, counted from 1,
+    and `_next_<c>` for each of `cols`: the values of the key's next row, NULL for the last.
+    (keys, order) must be unique; a NULL key part groups like a value.
+
+    The driver sees the first and last key of each partition. From these follow how many rows
+    the first key has in earlier partitions, and the row that comes after the last one."""
+    ranged = _split_by_range(df, [*keys, *order], num_partitions)
+    pieces = ranged.groupBy("_pid", *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min_by(F.struct(*cols), F.struct(*order)).alias("head"))
+    end = F.struct(F.struct(*keys).alias("key"), "n", "head")
+    ends = pieces.groupBy("_pid").agg(F.min_by(end, F.struct(*keys)).alias("first"),
+                                      F.max_by(end, F.struct(*keys)).alias("last")).collect()
+    ends.sort(key=lambda r: r["_pid"])
+    before, after, earlier = [], [], 0
+    for i, r in enumerate(ends):
+        continued = i > 0 and ends[i - 1]["last"]["key"] == r["first"]["key"]
+        earlier = earlier + ends[i - 1]["last"]["n"] if continued else 0
+        before.append((r["_pid"], r["first"]["key"], earlier))
+        if continued:
+            after.append((ends[i - 1]["_pid"], r["first"]["key"], r["first"]["head"]))
+        if r["first"]["key"] != r["last"]["key"]:
+            earlier = 0
+
+    w = Window.partitionBy("_pid", *keys).orderBy(*order)
+    placed = ranged.select("*", F.row_number().over(w).alias("_rn"), F.lead(F.struct(*cols)).over(w).alias("_lead"))
+    key = pieces.select(F.struct(*keys).alias("_key"), F.col("head").alias("_head")).schema
+    spark = df.sparkSession
+    before = spark.createDataFrame(before, T.StructType([T.StructField("_p", T.IntegerType()), key["_key"],
+                                                         T.StructField("_before", T.LongType())]))
+    after = spark.createDataFrame(after, T.StructType([T.StructField("_p", T.IntegerType()), key["_key"], key["_head"]]))
+
+    def joined(rows, ends):
+        same = [rows[c].eqNullSafe(ends[f"_key.{c}"]) for c in keys]
+        return rows.join(F.broadcast(ends), [rows["_pid"] == ends["_p"], *same], "left").drop("_p", "_key")
+
+    rows = joined(joined(placed, before), after)
+    following = F.coalesce("_lead", "_head")
+    return rows.select(*df.columns, (F.col("_rn") + F.coalesce("_before", F.lit(0))).alias("_place"),
+                       *[following[c].alias(f"_next_{c}") for c in cols])
+
+
 def next_smaller(df: DataFrame, group: list[str], order: str, value: str) -> DataFrame:
     """`df` plus `_next`: the `order` value of the nearest later row of the same group (in
     `order`) whose `value` is smaller than this row's, or NULL when there is none.

@@ -1,14 +1,15 @@
-"""What clients owe and what is owed to suppliers, from the newest state of every document."""
+"""What clients bought and owe and what is owed to suppliers, from the newest state of every document."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesync.functions.casts import to_amount, to_day, to_number
 from pagesync.operators.explode import where_computed
+from pagesync.functions.json import json_scalar, plain_number, variant_text
 from pagesync.plans.sync import entity_pages, stage_all
 from pagesync.spec import AMOUNT_TYPE, INVOICES
 
@@ -16,11 +17,12 @@ from pagesync.spec import AMOUNT_TYPE, INVOICES
 UNPAID = ["open", "overdue"]
 
 
-def newest_documents(raw: DataFrame, fields: list[str]) -> DataFrame:
-    """Listed staged fields of the accepted document landed last, per entity, account and id.
+def newest_documents(raw: DataFrame, fields: list[str], values: dict[str, Column] | None = None) -> DataFrame:
+    """Listed staged fields of the accepted document landed last, per entity, account and id. `fields`
+    may also name columns of `values`, which are computed from the parsed document `doc`.
 
     A renamed issuer's invoice counts once here, unlike in the target, whose key has the name."""
-    staged = (where_computed(stage_all(raw, fields), F.size("reasons") == 0)
+    staged = (where_computed(stage_all(raw, fields, values=values), F.size("reasons") == 0)
               .withColumn("id_source", to_number(F.col("id"))).where(F.col("id_source").isNotNull()))
     last = staged.groupBy("entity", "account", "id_source").agg(
         F.max_by(F.struct(*fields), F.struct("import_id", "pos")).alias("_last"))
@@ -55,3 +57,24 @@ def mutual_debts(raw: DataFrame) -> DataFrame:
         .cast(AMOUNT_TYPE).alias("payable"))
     return (sums.where("registration_no is not null and receivable > 0 and payable > 0")
             .withColumn("set_off", F.least("receivable", "payable")))
+
+
+def invoice_lines(raw: DataFrame) -> DataFrame:
+    """The line items of every current invoice: one row per element of its `lines`, with its place.
+
+    An invoice is current in the version its account landed last, whatever issuer name it has. Equal
+    lines are all kept; an element that is no object has only NULLs."""
+    lines = F.try_variant_get("doc", "$.lines", "array<variant>")
+    newest = newest_documents(entity_pages(raw, INVOICES), ["import_id", "pos", "id_source", "your_name", "lines"],
+                              values={"lines": lines})
+    items = newest.select("import_id", "pos", F.posexplode("lines").alias("line", "_item"),
+                          "account", "id_source", "your_name")
+
+    def number(name):
+        value = F.variant_get("_item", f"$.{name}", "variant")
+        return to_amount(plain_number(variant_text(value), value)).alias(name)
+
+    return items.select("import_id", "pos", "line", "account", "id_source", "your_name",
+                        json_scalar(F.col("_item"), "$.name").alias("name"), number("quantity"),
+                        json_scalar(F.col("_item"), "$.unit_name").alias("unit_name"),
+                        number("unit_price"), number("vat_rate"))

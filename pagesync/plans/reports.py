@@ -220,9 +220,9 @@ def feed_rows(raw: DataFrame) -> DataFrame:
     return keyed.select(*FEED_KEYS, "import_id", "pos", *FEED_COLUMNS)
 
 
-def change_feed(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Landings of a key whose typed values differ from the key's previous landing. `known`
-    holds the last landing of keys seen earlier, which come before all of `rows`.
+def changed_landings(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Landings of a key, with all their values, that differ from the key's previous landing.
+    `known` holds the last landing of keys seen earlier, which come before all of `rows`.
 
     The previous landing comes from a range-partitioned step, not a per-key window, so
     a key landed very often is spread over several tasks.
@@ -234,10 +234,15 @@ def change_feed(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
     diff = changed_columns(FEED_COLUMNS, "", "_prev_")
     first = ~F.col("_has_prev")
     out = prev.select(
-        *FEED_KEYS, "import_id", "pos",
+        *FEED_KEYS, "import_id", "pos", *FEED_COLUMNS,
         F.when(first, F.lit("new")).otherwise(F.lit("changed")).alias("change"),
         F.when(first, F.array().cast("array<string>")).otherwise(diff).alias("changed_columns"))
-    return out.where(first | (F.size("changed_columns") > 0))
+    return out.where((F.col("change") == "new") | (F.size("changed_columns") > 0))
+
+
+def change_feed(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """`changed_landings` by key and place, with what changed."""
+    return changed_landings(rows, known).select(*FEED_KEYS, "import_id", "pos", "change", "changed_columns")
 
 
 def last_landings(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesync.operators.contract import checked_fields, contract_reasons
@@ -50,19 +50,26 @@ def stage(raw: DataFrame, spec: EntitySpec, fields: list[str] | None = None) ->
 _ALL_FIELDS = replace(EXPENSES, fields=list(dict.fromkeys(f for s in SPECS.values() for f in s.fields)))
 
 
-def stage_all(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
+def stage_all(raw: DataFrame, fields: list[str] | None = None, rejects: bool = False,
+              values: dict[str, Column] | None = None) -> DataFrame:
     """Documents of every entity, flattened in one pass over the raw log, each with the contract
-    `reasons` of its own entity. Without `fields`, those that the checks and casts read."""
+    `reasons` of its own entity. Without `fields`, those that the checks and casts read.
+
+    `rejects` adds a row per rejected page, with its `reason` and NULL `pos`; `values` names further
+    columns, computed from the parsed document `doc`."""
     checked = [f for s in SPECS.values() for f in checked_fields(s)]
     wanted = list(dict.fromkeys([*(fields or []), *checked]))
-    docs = with_text_struct(documents(raw.where(F.col("entity").isin(list(SPECS)))), _ALL_FIELDS, wanted)
-    staged = docs.select("import_id", "entity", "account", "run_id", "page", "pos",
-                         *staged_fields(F.col("doc"), _ALL_FIELDS, wanted))
+    known = raw.where(F.col("entity").isin(list(SPECS)))
+    docs = with_text_struct(pages_and_documents(known) if rejects else documents(known), _ALL_FIELDS, wanted)
+    staged = docs.select("import_id", "entity", "account", "run_id", "page", *(["reason"] if rejects else []), "pos",
+                         *staged_fields(F.col("doc"), _ALL_FIELDS, wanted),
+                         *[column.alias(name) for name, column in (values or {}).items()])
     numbered = [s.entity for s in SPECS.values() if s.id_is_number]
     staged = staged.withColumn(
         "id", F.when(F.col("entity").isin(numbered), number_id(F.col("id"))).otherwise(F.col("id")))
     return staged.withColumn("reasons", F.coalesce(
-        *[F.when(F.col("entity") == s.entity, contract_reasons(s)) for s in SPECS.values()]))
+        *[F.when((F.col("entity") == s.entity) & F.col("pos").isNotNull(), contract_reasons(s))
+          for s in SPECS.values()]))
 
 
 # Page columns renamed in staging, where a document field has the same name.
@@ -99,9 +106,9 @@ class SyncResult:
 
 
 def sync(raw: DataFrame, target: DataFrame, spec: EntitySpec, out_dir: str,
-         now: dt.datetime | str = DEFAULT_NOW, actor: str = SYNC_ACTOR) -> SyncResult:
+         now: dt.datetime | str = DEFAULT_NOW, actor: str = SYNC_ACTOR, fields: tuple = ()) -> SyncResult:
     """Flatten, check and cast every page of `raw` for `spec`, then upsert the last
-    version of each key into `target`. Writes under `out_dir`:
+    version of each key into `target`. `fields` names further fields to stage. Writes under `out_dir`:
 
     staging/               documents checked once, and rejected pages
     quarantine/pages/      pages giving no documents, with the reason
@@ -109,7 +116,7 @@ def sync(raw: DataFrame, target: DataFrame, spec: EntitySpec, out_dir: str,
     winners/               the merge source: last version per key
     target/                the new target version (the old one is left as it was)
     """
-    staged = write_and_read(stage(raw, spec, checked_fields(spec)), f"{out_dir}/staging")
+    staged = write_and_read(stage(raw, spec, [*checked_fields(spec), *fields]), f"{out_dir}/staging")
     pages = rejected_pages(staged)
     docs = rejected_documents(staged)
     write_table(pages, f"{out_dir}/quarantine/pages")

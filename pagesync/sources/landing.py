@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagesync.functions.audit import load_time
 from pagesync.functions.text import decode_body
@@ -82,10 +83,11 @@ def append_raw(rows: DataFrame, path: str) -> None:
      .partitionBy("entity", "run_id").parquet(path))
 
 
-def read_raw(spark, path: str) -> DataFrame:
+def read_raw(spark, path: str, *extra: T.StructField) -> DataFrame:
     """Read a raw log with its declared types (partition folders would otherwise give
-    `run_id` the narrowest type that fits its values)."""
-    return spark.read.schema(RAW_LOG_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+    `run_id` the narrowest type that fits its values), and with `extra` columns."""
+    schema = T.StructType([*RAW_LOG_SCHEMA, *extra])
+    return spark.read.schema(schema).parquet(path).select(*RAW_COLUMNS, *[f.name for f in extra])
 
 
 def scan_raw(spark, path: str, entity: str | None = None, import_ids=None) -> DataFrame:
