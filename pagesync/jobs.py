@@ -222,8 +222,7 @@ def soft_delete_removed_expenses(spark: SparkSession, folder: str, state: str |
     raw = _raw(spark, folder, state)
     out = _version_dir(spark, "removed-expenses", state, "expenses")
     result = sync(raw, _target(spark, folder, EXPENSES, state), EXPENSES, out, fields=("created_at",))
-    pages = entity_pages(raw, EXPENSES).select("import_id", "account", "run_id", "page")
-    listings = write_and_read(removals.newest_listings(pages, result.staged), f"{out}/listings")
+    listings = write_and_read(removals.newest_listings(result.staged), f"{out}/listings")
     removed = write_and_read(removals.removed_ids(listings, result.staged), f"{out}/removed")
     flagged = _version_dir(spark, "removed-expenses", state, "expenses")
     return write_and_read(removals.flag_removed(result.target, removed, DEFAULT_NOW), f"{flagged}/target")

@@ -84,14 +84,11 @@ def where_computed(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def pages_and_documents(raw: DataFrame) -> DataFrame:
-    """Documents and rejected pages in one pass over the raw log.
+    """Documents and pages without any in one pass over the raw log.
 
-    Document rows have `pos` set and `reason` NULL; a rejected page is one row with its
-    `reason` and NULL `pos`. Valid empty pages give no row.
-    """
-    out = check_pages(raw).select(
-        *PAGE_COLUMNS, "reason", F.posexplode_outer("docs").alias("pos", "doc"))
-    return out.where(F.col("pos").isNotNull() | F.col("reason").isNotNull())
+    Document rows have `pos` set and `reason` NULL. A rejected page is one row with its `reason`
+    and NULL `pos`; a valid empty page is one row with neither."""
+    return check_pages(raw).select(*PAGE_COLUMNS, "reason", F.posexplode_outer("docs").alias("pos", "doc"))
 
 
 def explode_documents(raw: DataFrame) -> DataFrame:

@@ -19,22 +19,20 @@ from pagesync.plans.sync import SYNC_ACTOR
 PAGE_SIZE = 40
 
 
-def newest_listings(pages: DataFrame, staged: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def newest_listings(staged: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per account its newest run, whether it shows the listing without a gap (`whole`), whether
     it reached the listing's end (`ended`), and when its oldest document was created (`since`).
 
-    `pages` has import_id, account, run_id and page of one entity's landed pages, and `staged` their
-    documents and rejected pages, with `created_at`. A valid page without documents is in `pages` only."""
+    `staged` is the stored staging of one entity's whole raw log, with `created_at`."""
     created = F.col("created_at").try_cast("timestamp")
-    shown = staged.groupBy("import_id").agg(
+    pages = staged.groupBy("import_id", "account", "run_id", "page").agg(
         F.count("pos").alias("documents"), F.count("reason").alias("rejected"), F.min(created).alias("since"))
-    newest = pages.groupBy("account").agg(F.max("run_id").alias("run_id"))
-    runs = pages.join(newest, ["account", "run_id"], "left_semi").join(shown, "import_id", "left")
-    per_run = runs.groupBy("account", "run_id").agg(
+    newest = staged.groupBy("account").agg(F.max("run_id").alias("run_id"))
+    per_run = pages.join(newest, ["account", "run_id"], "left_semi").groupBy("account", "run_id").agg(
         F.sum("rejected").alias("rejected"), F.min("page").alias("first"), F.max("page").alias("last"),
-        F.count_distinct("page").alias("different"), F.min(F.coalesce("documents", F.lit(0))).alias("fewest"),
+        F.count_distinct("page").alias("different"), F.min("documents").alias("fewest"),
         F.min("since").alias("since"))
-    whole = (F.coalesce("rejected", F.lit(0)) == 0) & (F.col("first") == 1) & (F.col("last") == F.col("different"))
+    whole = (F.col("rejected") == 0) & (F.col("first") == 1) & (F.col("last") == F.col("different"))
     return per_run.select("account", F.col("run_id").alias("newest"), whole.alias("whole"),
                           (F.col("fewest") < page_size).alias("ended"), "since")
 

@@ -33,8 +33,8 @@ def entity_pages(raw: DataFrame, spec: EntitySpec) -> DataFrame:
 
 
 def stage(raw: DataFrame, spec: EntitySpec, fields: list[str] | None = None) -> DataFrame:
-    """Documents of `spec`'s pages flattened, with contract `reasons`, plus one row per
-    rejected page (`reason` set, `pos` NULL). Reads the raw log once. The page's HTTP
+    """Documents of `spec`'s pages flattened, with contract `reasons`, plus one row per page
+    without documents (`pos` NULL, and `reason` if it was rejected). Reads the raw log once. The page's HTTP
     status is kept as `http_status`, since documents have a `status` field."""
     if fields is not None:
         fields = sorted(set(fields) | set(checked_fields(spec)))
@@ -55,8 +55,8 @@ def stage_all(raw: DataFrame, fields: list[str] | None = None, rejects: bool = F
     """Documents of every entity, flattened in one pass over the raw log, each with the contract
     `reasons` of its own entity. Without `fields`, those that the checks and casts read.
 
-    `rejects` adds a row per rejected page, with its `reason` and NULL `pos`; `values` names further
-    columns, computed from the parsed document `doc`."""
+    `rejects` adds `reason` and a row with NULL `pos` per page without documents; `values` names
+    further columns, computed from the parsed document `doc`."""
     checked = [f for s in SPECS.values() for f in checked_fields(s)]
     wanted = list(dict.fromkeys([*(fields or []), *checked]))
     known = raw.where(F.col("entity").isin(list(SPECS)))
@@ -110,7 +110,7 @@ def sync(raw: DataFrame, target: DataFrame, spec: EntitySpec, out_dir: str,
     """Flatten, check and cast every page of `raw` for `spec`, then upsert the last
     version of each key into `target`. `fields` names further fields to stage. Writes under `out_dir`:
 
-    staging/               documents checked once, and rejected pages
+    staging/               documents checked once, and pages without any
     quarantine/pages/      pages giving no documents, with the reason
     quarantine/documents/  documents failing a cast or width, with every reason
     winners/               the merge source: last version per key
