@@ -20,8 +20,9 @@ where there is nothing yet. It holds
     archive                splits of the raw log into needed and superseded pages
     token_log              versions of the token log
     invoices, expenses     versions of the targets
+    staging, invoice_history, ...   tables loaded whole by each run (`sources.targets.read_replaced`)
     <name of the job>      output and checkpoint of a streaming job
-Nothing in it is replaced or deleted. Runs on one state folder follow each other; they must
+Nothing in it is overwritten or deleted: a new load or version stands beside the old ones. Runs on one state folder follow each other; they must
 not overlap. Without `state`, every run stands alone.
 """
 
@@ -44,7 +45,7 @@ from pagesync.plans.sync import (
 from pagesync.session import run_dir
 from pagesync.sources import fetch, landing
 from pagesync.sources.tables import read_table, write_and_read, write_table
-from pagesync.sources.targets import empty_target, write_clustered
+from pagesync.sources.targets import empty_target, replace_tables, write_clustered
 from pagesync.spec import (
     EXPENSES, INVOICES, PAGE_FETCH_SCHEMA, RAW_LOG_SCHEMA, TOKEN_LOG_SCHEMA,
     TOKEN_RESPONSE_SCHEMA, EntitySpec, target_schema,
@@ -112,20 +113,40 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _page_rejects(_raw(spark, folder))
 
 
-def _flatten(spark, folder, spec: EntitySpec) -> DataFrame:
-    staged = staged_documents(stage(_raw(spark, folder), spec, spec.fields))
-    out = staged.select("import_id", "pos", *spec.fields)
-    return write_and_read(out, f"{run_dir(spark, 'staging')}/{spec.entity}")
+def _replace(spark, name, df, state):
+    """Load table `name` in place of what the run before left in `state`."""
+    return replace_tables({name: df}, f"{state}/{name}" if state else run_dir(spark, name))[name]
 
 
-def flatten_invoice_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """All invoice documents in the 82-column text staging layout (staging replaced)."""
-    return _flatten(spark, folder, INVOICES)
+def _flatten(spark, folder, spec: EntitySpec, state) -> DataFrame:
+    staged = staged_documents(stage(_raw(spark, folder, state), spec, spec.fields))
+    return _replace(spark, f"{spec.entity}_flat", staged.select("import_id", "pos", *spec.fields), state)
 
 
-def flatten_expense_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """All expense documents in the 47-column text staging layout (staging replaced)."""
-    return _flatten(spark, folder, EXPENSES)
+def flatten_invoice_pages(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """All invoice documents in the 82-column text staging layout (table `invoices_flat`)."""
+    return _flatten(spark, folder, INVOICES, state)
+
+
+def flatten_expense_pages(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """All expense documents in the 47-column text staging layout (table `expenses_flat`)."""
+    return _flatten(spark, folder, EXPENSES, state)
+
+
+def replace_staging(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Load the documents of every account's newest run into the staging tables `staging/invoices`
+    and `staging/expenses`, all fields as text, in place of everything they held; returns the main
+    fields of both."""
+    raw, tables = _raw(spark, folder, state), {}
+    for spec in (INVOICES, EXPENSES):
+        pages = entity_pages(raw, spec)
+        newest = pages.join(reports.last_runs(pages), ["account", "entity", "run_id"], "left_semi")
+        tables[spec.entity] = staged_documents(stage(newest, spec, spec.fields)).select(
+            "entity", "account", "run_id", "import_id", "pos", *spec.fields)
+    loaded = replace_tables(tables, f"{state}/staging" if state else run_dir(spark, "staging"))
+    main = ["entity", "account", "run_id", "import_id", "pos", "id", "num", "document_type", "variable_symbol", "status",
+            "issued_on", "subtotal", "tags", "updated_at"]
+    return loaded["invoices"].select(*main).unionByName(loaded["expenses"].select(*main))
 
 
 def _typed(spark, folder, spec):
@@ -351,6 +372,12 @@ def latest_token_per_account(spark: SparkSession, folder: str) -> DataFrame:
     return tok.latest_token(read_table(spark, folder, "token_log"))
 
 
+def token_refresh_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose newest usable token has expired, or may have."""
+    return tok.refresh_due(read_table(spark, folder, "api_accounts"), read_table(spark, folder, "token_responses"),
+                           DEFAULT_NOW)
+
+
 def token_health_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Per account: tokens, NULL tokens, newest and last good time, blocked."""
     return tok.token_health(read_table(spark, folder, "token_log"))
@@ -425,14 +452,15 @@ def document_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return reports.document_change_feed(_raw(spark, folder))
 
 
-def invoice_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every state of every invoice with the time span in which it was the current one."""
-    return write_and_read(history.invoice_history(_raw(spark, folder)), f"{run_dir(spark, 'history')}/invoices")
+def invoice_history(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Every state of every invoice with the time span in which it was the current one. With `state`,
+    it covers all pages that ever landed, archived ones too."""
+    return _replace(spark, "invoice_history", history.invoice_history(_raw(spark, folder, state, archived=True)), state)
 
 
-def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_lines(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The line items of all current invoices."""
-    return write_and_read(debts.invoice_lines(_raw(spark, folder)), f"{run_dir(spark, 'lines')}/invoice_lines")
+    return _replace(spark, "invoice_lines", debts.invoice_lines(_raw(spark, folder, state)), state)
 
 
 def multi_tag_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,19 +478,19 @@ def null_key_documents(spark: SparkSession, folder: str) -> DataFrame:
     return reports.null_key_documents(_raw(spark, folder))
 
 
-def _current_full(spark, folder, spec):
-    out = reports.current_documents(_raw(spark, folder), spec, spec.fields)
-    return write_and_read(out, f"{run_dir(spark, 'current')}/{spec.entity}")
+def _current_full(spark, folder, spec, state):
+    out = reports.current_documents(_raw(spark, folder, state), spec, spec.fields)
+    return _replace(spark, f"{spec.entity}_current", out, state)
 
 
-def current_invoice_documents_full(spark: SparkSession, folder: str) -> DataFrame:
-    """All 82 staged fields of the last accepted version of every invoice key."""
-    return _current_full(spark, folder, INVOICES)
+def current_invoice_documents_full(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """All 82 staged fields of the last accepted version of every invoice key (`invoices_current`)."""
+    return _current_full(spark, folder, INVOICES, state)
 
 
-def current_expense_documents_full(spark: SparkSession, folder: str) -> DataFrame:
-    """All 47 staged fields of the last accepted version of every expense id."""
-    return _current_full(spark, folder, EXPENSES)
+def current_expense_documents_full(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """All 47 staged fields of the last accepted version of every expense id (`expenses_current`)."""
+    return _current_full(spark, folder, EXPENSES, state)
 
 
 def invoice_status_by_account(spark: SparkSession, folder: str) -> DataFrame:
@@ -631,6 +659,11 @@ def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
                              fetch.RecordedTransport(_recorded_fetches(spark, folder)))
 
 
+def resume_interrupted_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Page requests that the newest fetch run left without an answer, which a resumed run sends."""
+    return fetch.open_requests(authorize_requests(spark, folder), _recorded_fetches(spark, folder))
+
+
 def fetch_all_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Page through every listing until a page is short or fails, replaying the newest
     landed body of each page as the API's answer."""

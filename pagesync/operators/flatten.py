@@ -11,8 +11,7 @@ from pagesync.spec import STAGED_MAX_BYTES, EntitySpec
 # Fields read as a single value out of a JSON array.
 SINGLE_MATCH_FIELDS = {"tags"}
 # Fields whose text is cast to a number later.
-NUMBER_FIELDS = {"id", "variable_symbol", "subtotal", "total", "native_subtotal", "native_total",
-                 "remaining_amount", "remaining_native_amount", "exchange_rate"}
+NUMBER_FIELDS = {"id", "variable_symbol", "subtotal", "native_subtotal", "native_total", "remaining_native_amount"}
 
 
 STRUCT_COLUMN = "_st"

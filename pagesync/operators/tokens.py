@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pagesync.functions.audit import load_time
 from pagesync.functions.text import concat_text, extract_token
+from pagesync.operators.explode import json_root
 from pagesync.operators.ids import assign_ids
 from pagesync.operators.merge import next_id
 from pagesync.spec import TOKEN_MAX_BYTES
@@ -95,6 +96,27 @@ def token_health(log: DataFrame) -> DataFrame:
     ))
 
 
+def refresh_due(accounts: DataFrame, responses: DataFrame, now: dt.datetime | str) -> DataFrame:
+    """Accounts whose newest usable token is no longer valid at `now`, with the reply it came in and
+    when it expired. An unknown life time counts as over; so does having no usable token at all.
+
+    The life time is the reply's top-level `expires_in`, a whole JSON number of seconds."""
+    value, root = json_root(F.col("body"))
+    usable = extract_tokens(responses).where("outcome = 'ok'").select("response_id")
+    replies = responses.where("account is not null").join(usable, "response_id", "left_semi")
+    newest = replies.groupBy("account").agg(
+        F.max_by(F.struct("response_id", "received_at", "body"), F.struct("received_at", "response_id")).alias("r"))
+    parsed = newest.select("account", "r.*").withColumn("_parsed", value).withColumn("_body", root(F.col("_parsed")))
+    seconds = F.try_variant_get("_body", "$.expires_in", "variant")
+    whole = F.schema_of_variant(seconds).rlike("^(BIGINT|DECIMAL)")
+    exact = F.try_variant_get(seconds, "$", "decimal(38,10)")
+    expires_in = F.when(whole & (exact == F.floor(exact)), exact.try_cast("long"))
+    dated = parsed.select("account", "response_id", "received_at", expires_in.alias("expires_in")).withColumn(
+        "expires_at", F.expr("received_at + make_dt_interval(0, 0, 0, expires_in)"))
+    return (accounts.select("account").join(dated, "account", "left")
+            .where(F.col("expires_at").isNull() | (F.col("expires_at") <= load_time(now))))
+
+
 def authorize_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Each request with `authorization` = 'Bearer ' || newest token of its account, or
     `error` = 'token_missing' (and no header) when there is no usable newest token.

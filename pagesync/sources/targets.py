@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagesync.sources.tables import write_and_read
 from pagesync.spec import (
     EXPENSES, INVOICES, RAW_LOG_SCHEMA, TOKEN_LOG_SCHEMA, EntitySpec, staging_schema, target_schema,
 )
+from pagesync.streaming.batches import mark_complete, newest_batch, next_attempt
 
 TABLE_SCHEMAS = {
     "token_log": TOKEN_LOG_SCHEMA,
@@ -23,11 +25,24 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
 
-def replace_staging(staged: DataFrame, path: str) -> DataFrame:
-    """Write exactly `staged` as the staging table of a run at `path` (a fresh folder per
-    run, so earlier staging is never read again) and read it back."""
-    staged.write.parquet(path)
-    return staged.sparkSession.read.schema(staged.schema).parquet(path)
+def replace_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Load tables in place of everything that the tables under `root` held; returns them read back.
+
+    Readers (`read_replaced`) get the new load once all its tables are written, so they never see
+    half of it, and a load that fails leaves the one before readable."""
+    spark = next(iter(tables.values())).sparkSession
+    load = next_attempt(spark, root)
+    written = {name: write_and_read(df, f"{load}/{name}") for name, df in tables.items()}
+    mark_complete(spark, load)
+    return written
+
+
+def read_replaced(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table `name` of the newest complete load under `root`."""
+    newest = newest_batch(spark, root)
+    if newest is None:
+        raise FileNotFoundError(f"no complete load under {root}")
+    return spark.read.parquet(f"{newest[1]}/{name}")
 
 
 def empty_target(spark: SparkSession, spec: EntitySpec) -> DataFrame:

@@ -94,6 +94,12 @@ def newest_batch(spark: SparkSession, root: str, marker: str = "",
     return None
 
 
+def mark_complete(spark: SparkSession, attempt: str) -> None:
+    """Let an attempt of several tables count, now that all of them are written."""
+    fs, marker = _fs(spark, f"{attempt}/_SUCCESS")
+    fs.create(marker).close()
+
+
 def next_attempt(spark: SparkSession, root: str, marker: str = "") -> str:
     """A fresh folder for the version that follows the newest complete one under `root`."""
     newest = newest_batch(spark, root, marker)
