@@ -37,7 +37,7 @@ from pagesync.operators.explode import explode_documents as _explode
 from pagesync.operators.explode import page_rejects as _page_rejects
 from pagesync.operators.merge import last_write_wins, restore_missing
 from pagesync.operators.requests import page_requests as _page_requests
-from pagesync.plans import approx, archive, debts, history, pipelines, removals, reports
+from pagesync.plans import approx, archive, cleanup, debts, history, pipelines, removals, reports
 from pagesync.plans.sync import (
     DEFAULT_NOW, SYNC_ACTOR, TOKEN_ACTOR, accepted_typed, entity_pages, rejected_documents,
     stage, staged_documents, sync,
@@ -513,6 +513,33 @@ def mutual_debts(spark: SparkSession, folder: str) -> DataFrame:
     return debts.mutual_debts(_raw(spark, folder))
 
 
+def payment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """When each unpaid invoice will probably be paid, from how late its client paid before."""
+    return debts.payment_forecast(_raw(spark, folder))
+
+
+def vat_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """VAT charged against VAT paid, per account and month."""
+    return debts.vat_by_month(_raw(spark, folder))
+
+
+# ------------------------------------------------------------------ upkeep of the tables
+
+
+def clean_invoice_target(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """One row per invoice where renames and repeated inserts have left several. The others go to a
+    table `repeated`, each with the id of the row kept in its place."""
+    out = _version_dir(spark, "clean-invoices", state, "invoices")
+    marked = write_and_read(cleanup.mark_repeated_invoices(_target(spark, folder, INVOICES, state)), f"{out}/marked")
+    write_table(marked.where("invoice_id != kept_id"), f"{out}/repeated")
+    return write_and_read(marked.where("invoice_id = kept_id").drop("kept_id"), f"{out}/target")
+
+
+def offboard_inactive_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the rows of closed accounts out of all tables; returns how many move and stay."""
+    return cleanup.move_out_closed_accounts(spark, folder, run_dir(spark, "offboard"))
+
+
 # ------------------------------------------------------------------ target reports
 
 

@@ -11,7 +11,10 @@ from pagesync.spec import STAGED_MAX_BYTES, EntitySpec
 # Fields read as a single value out of a JSON array.
 SINGLE_MATCH_FIELDS = {"tags"}
 # Fields whose text is cast to a number later.
-NUMBER_FIELDS = {"id", "variable_symbol", "subtotal", "native_subtotal", "native_total", "remaining_native_amount"}
+NUMBER_FIELDS = {"id", "variable_symbol", "subtotal"}
+# Amounts that only reports read. Staging leaves their spelling as it is, which keeps the code that
+# Spark generates for a row of all fields within its size limit.
+REPORTED_AMOUNTS = {"native_subtotal", "native_total", "remaining_native_amount"}
 
 
 STRUCT_COLUMN = "_st"
@@ -41,9 +44,11 @@ def number_id(c: Column) -> Column:
     return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("decimal(38,0)").cast("string"))
 
 
-def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None) -> list[Column]:
+def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None,
+                  numbers: set[str] = frozenset(NUMBER_FIELDS)) -> list[Column]:
     """One staged text column per field of `spec` (or the listed subset), in spec order,
-    over a DataFrame prepared by `with_text_struct`.
+    over a DataFrame prepared by `with_text_struct`. JSON numbers in `numbers` stage as plain
+    decimals even if written with an exponent.
 
     Only values that look like a container are looked up again in the document, to tell
     a JSON object from a string that starts with '{'.
@@ -58,7 +63,7 @@ def staged_fields(doc: Column, spec: EntitySpec, fields: list[str] | None = None
             key = spec.path(f)
             value = F.variant_get(doc, f"$.{key}", "variant")
             c = guard_text(st.getField(key), value, STAGED_MAX_BYTES)
-            if f in NUMBER_FIELDS:
+            if f in numbers:
                 c = plain_number(c, value)
         if f == "id" and spec.id_is_number:
             c = number_id(c)

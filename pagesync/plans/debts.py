@@ -78,3 +78,44 @@ def invoice_lines(raw: DataFrame) -> DataFrame:
                         json_scalar(F.col("_item"), "$.name").alias("name"), number("quantity"),
                         json_scalar(F.col("_item"), "$.unit_name").alias("unit_name"),
                         number("unit_price"), number("vat_rate"))
+
+
+def payment_forecast(raw: DataFrame) -> DataFrame:
+    """When each unpaid invoice can be expected to be paid: its due date and the delay usual for its
+    client, the median over the client's settled invoices, or over the account's if it has none.
+
+    Delays are whole days, negative if paid early; of an even number the lower middle one counts."""
+    invoices = newest_documents(entity_pages(raw, INVOICES), [
+        "id_source", "client_registration_no", "remaining_native_amount", "due_on", "paid_on"]).select(
+        "account", "id_source", F.col("client_registration_no").alias("client_ic"),
+        to_amount(F.col("remaining_native_amount")).alias("remaining"), to_day(F.col("due_on")).alias("due_on"),
+        F.date_diff(to_day(F.col("paid_on")), to_day(F.col("due_on"))).alias("delay"))
+    settled = invoices.where("remaining = 0 and delay is not null")
+    median = F.expr("percentile_disc(0.5) within group (order by delay)").cast("int")
+    of_client = settled.where("client_ic is not null").groupBy("account", "client_ic").agg(median.alias("_of_client"))
+    of_account = settled.groupBy("account").agg(median.alias("_of_account"))
+    unpaid = (invoices.where("remaining != 0").join(of_client, ["account", "client_ic"], "left")
+              .join(of_account, "account", "left").withColumn("usual_delay", F.coalesce("_of_client", "_of_account")))
+    return unpaid.select("account", "id_source", "client_ic", "remaining", "due_on", "usual_delay",
+                         F.date_add("due_on", F.col("usual_delay")).alias("expected_on"))
+
+
+def vat_by_month(raw: DataFrame) -> DataFrame:
+    """VAT charged on invoices, VAT paid on expenses and their balance, per account and month of
+    taxable fulfilment. Proforma and cancelled invoices charge none. Documents without both amounts
+    add nothing and are counted as `incomplete`."""
+    docs = newest_documents(raw, ["document_type", "status", "native_total", "native_subtotal", "taxable_fulfillment_due"])
+    sold = F.col("entity") == INVOICES.entity
+    void = sold & (F.col("document_type").eqNullSafe("proforma") | F.col("status").eqNullSafe("cancelled"))
+    vat = to_amount(F.col("native_total")) - to_amount(F.col("native_subtotal"))
+    charged = docs.where(~void).select(
+        "account", F.trunc(to_day(F.col("taxable_fulfillment_due")), "month").alias("month"), sold.alias("sold"),
+        vat.cast(AMOUNT_TYPE).alias("vat"))
+
+    def total(side):
+        return F.coalesce(F.sum(F.when(side, F.col("vat"))), F.lit(0)).cast(AMOUNT_TYPE)
+    return charged.groupBy("account", "month").agg(
+        total(F.col("sold")).alias("output_vat"), total(~F.col("sold")).alias("input_vat"),
+        F.count_if(F.col("vat").isNull()).alias("incomplete")).select(
+        "account", "month", "output_vat", "input_vat",
+        (F.col("output_vat") - F.col("input_vat")).cast(AMOUNT_TYPE).alias("balance"), "incomplete")

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from pagesync.operators.contract import checked_fields, contract_reasons
 from pagesync.operators.explode import PAGE_COLUMNS, documents, pages_and_documents, where_computed
-from pagesync.operators.flatten import number_id, staged_fields, with_text_struct
+from pagesync.operators.flatten import (
+    NUMBER_FIELDS, REPORTED_AMOUNTS, number_id, staged_fields, with_text_struct,
+)
 from pagesync.operators.merge import last_write_wins, upsert
 from pagesync.operators.typed import type_documents
 from pagesync.sources.tables import write_and_read, write_table
@@ -62,7 +64,7 @@ def stage_all(raw: DataFrame, fields: list[str] | None = None, rejects: bool = F
     known = raw.where(F.col("entity").isin(list(SPECS)))
     docs = with_text_struct(pages_and_documents(known) if rejects else documents(known), _ALL_FIELDS, wanted)
     staged = docs.select("import_id", "entity", "account", "run_id", "page", *(["reason"] if rejects else []), "pos",
-                         *staged_fields(F.col("doc"), _ALL_FIELDS, wanted),
+                         *staged_fields(F.col("doc"), _ALL_FIELDS, wanted, NUMBER_FIELDS | REPORTED_AMOUNTS),
                          *[column.alias(name) for name, column in (values or {}).items()])
     numbered = [s.entity for s in SPECS.values() if s.id_is_number]
     staged = staged.withColumn(
