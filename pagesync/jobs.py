@@ -37,7 +37,7 @@ from pagesync.operators.explode import explode_documents as _explode
 from pagesync.operators.explode import page_rejects as _page_rejects
 from pagesync.operators.merge import last_write_wins, restore_missing
 from pagesync.operators.requests import page_requests as _page_requests
-from pagesync.plans import approx, archive, cleanup, debts, history, pipelines, removals, reports
+from pagesync.plans import approx, archive, cleanup, debts, history, partners, pipelines, profile, removals, reports
 from pagesync.plans.sync import (
     DEFAULT_NOW, SYNC_ACTOR, TOKEN_ACTOR, accepted_typed, entity_pages, rejected_documents,
     stage, staged_documents, sync,
@@ -523,6 +523,17 @@ def vat_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return debts.vat_by_month(_raw(spark, folder))
 
 
+def business_partners(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """One list of the companies that all accounts deal with, matched by any mark they share."""
+    found = partners.business_partners(_raw(spark, folder, state), run_dir(spark, "partners"))
+    return _replace(spark, "business_partners", found, state)
+
+
+def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that the API delivers, by JSON type, with what staging loses of it."""
+    return profile.field_profile(_raw(spark, folder))
+
+
 # ------------------------------------------------------------------ upkeep of the tables
 
 
