@@ -63,7 +63,7 @@ def check_pages(raw: DataFrame, keep: tuple = (), non_array: str = "reject") ->
 
 def page_rejects(raw: DataFrame) -> DataFrame:
     """One row per landed page that yields no documents, with the first reason that applies."""
-    return (check_pages(raw).where(F.col("reason").isNotNull())
+    return (where_computed(check_pages(raw).drop("docs"), F.col("reason").isNotNull())
             .select("import_id", "entity", "account", "run_id", "page", "status", "reason"))
 
 
