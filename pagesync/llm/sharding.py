@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagesync.session import run_dir
+from pagesync.streaming.batches import exists
 
 SLOTS = 8192
 MAP_SCHEMA = T.StructType([
@@ -30,12 +31,19 @@ def rebalance(shard_of: list[int], slot_bytes: list[int], shards: int) -> list[i
     """Move slots from the fullest shard to the emptiest until no move brings them closer.
 
     Each move takes the slot that comes nearest to halving their gap. More shards than
-    before start empty and fill up the same way."""
+    before start empty and fill up the same way; with fewer, the slots of those that are gone first
+    go to the emptiest shards, the largest slots ahead."""
     shard_of = list(shard_of)
     held: list[set[int]] = [set() for _ in range(shards)]
     for slot, shard in enumerate(shard_of):
-        held[shard].add(slot)
+        if shard < shards:
+            held[shard].add(slot)
     total = [sum(slot_bytes[s] for s in slots) for slots in held]
+    homeless = [slot for slot, shard in enumerate(shard_of) if shard >= shards]
+    for slot in sorted(homeless, key=lambda s: -slot_bytes[s]):
+        shard_of[slot] = empty = min(range(shards), key=lambda i: (total[i], len(held[i])))
+        held[empty].add(slot)
+        total[empty] += slot_bytes[slot]
     while True:
         full, empty = total.index(max(total)), total.index(min(total))
         gap = total[full] - total[empty]
@@ -70,8 +78,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", tex
     """Place every document: its `virtual_slot`, `shard` and gapless place (`slot`) in the
     shard, with the `size` (UTF-8 bytes of the text plus 1) and `text_crc32` it was judged by.
 
-    `map_path` names a map table from an earlier run, whose newest version is edited; without
-    one the run starts a table of its own. Only one row per slot reaches the driver.
+    `map_path` names the map table that runs share: the first run creates it, and each later one
+    edits its newest version. Without it the run keeps a table of its own. Only one row per slot reaches the driver.
 
     Null texts have size 1 and no checksum; a null id is hashed as such. Rows equal in id and
     text share a slot, and their places follow in any order. An empty table gives an empty
@@ -91,8 +99,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", tex
     measured = {r.virtual_slot: r for r in records.groupBy("virtual_slot")
                 .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()}
     slot_bytes = [measured[s].bytes if s in measured else 0 for s in range(slots)]
-    if map_path is None:
-        map_path = f"{folder}/slot_map"
+    map_path = map_path or f"{folder}/slot_map"
+    if not exists(spark, map_path):
         write_map(spark, map_path, 0, first_map(shards, slots), [0] * slots)
     newest = spark.read.schema(MAP_SCHEMA).parquet(map_path).agg(F.max("version")).first()[0]
     shard_of = rebalance(read_map(spark, map_path, newest), slot_bytes, shards)
