@@ -1,96 +1,74 @@
-"""A hierarchical Pitman-Yor language model, trained and scored where the words are.
-
-The model is a Chinese restaurant franchise of two levels. Each context has a restaurant
-whose customers are the words seen after it; its tables are the customers of one parent
-restaurant that all contexts share, whose tables in turn draw from a uniform base. Contexts
-are the hashed word before, in a fixed number of restaurants, so that all that restaurants
-share (customers and tables in each) fits a small array.
-
-Everything else about a word is needed only where the word itself is. So the occurrences of
-each word, from all documents, are brought to one partition once, packed. There its seating
-is sampled by Gibbs sweeps, given the restaurants' totals of the round before, and there its
-occurrences are scored; only sums per document travel back.
-
-Some words are too frequent for that: a few make up a good part of any text. Words with more
-occurrences than an even partition holds are split by context, and dishes (a word in a
-context) with that many stay with their documents. There are at most some such words and
-dishes for each partition, so their counts and tables are shared like those of restaurants.
+"""A hierarchical Pitman-Yor language model, trained and scored where the contexts are.
+
+The model is a Chinese restaurant franchise of two levels. Each context, the word before, has
+a restaurant of its own, whose customers are the words seen after it. Its tables are the
+customers of one parent restaurant that all contexts share, whose tables in turn draw from a
+uniform base.
+
+A dish is a word in a context. Documents are worked through in blocks, which send each of
+their dishes once, with its number of training occurrences, to the partition of the dish's
+context. There the restaurants are whole, and their seating is sampled by Gibbs sweeps. What
+the parent knows of a word lies in the word's partition: restaurants tell it their tables of
+the word and get the word's probability back. In the end every block gets one value for each
+dish that it sent, and sums them up by document. So what travels grows with the text, and not
+with the number of partitions, and a dish costs a block the same however often it occurs.
+
+A few words make up a good part of any text, and the restaurants after them are too large for
+one partition. They are split by dish. There are at most some for each partition, so that
+their customers and tables can be summed up in the driver.
 """
 
 from __future__ import annotations
 
+import pickle
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import RDD, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagesync.llm.texts import LOWER_WORDS, find_words, mix, slices
 
-RESTAURANTS = 1 << 14
-START = RESTAURANTS - 1  # the context of a text's first word
+# Text in a block of documents, and text per partition of restaurants. Both are held in memory.
+BLOCK_BYTES = 32 << 20
+PARTITION_BYTES = 24 << 20
+ROUNDS = 2  # how often restaurants tell the parent their tables; before the first, one for each dish
 SWEEPS, BURN_IN = 4, 2
 STRENGTH = 1.0
 # Up to so many customers of a dish, the number of their tables is drawn from its exact
 # conditional distribution; the tables that later customers open are a Poisson number.
 EXACT_CUSTOMERS = 48
 
-_END = mix(np.array([0x656E64], np.uint64))[0]  # the token that ends every text
+_END, _START = mix(np.array([0x656E64, 0x737461], np.uint64))  # the token that ends a text; the context of its first
 
-_NEXT_WORD = np.uint32(1 << 31)  # on the first place of each word
 
-
-class Frequent(NamedTuple):
-    """Words and dishes that are split over partitions, by ascending hash; for the dishes also
-    the place of their word among the words, and their context."""
-    words: np.ndarray
-    dishes: np.ndarray
-    dish_word: np.ndarray
-    dish_context: np.ndarray
-
-
-class Totals(NamedTuple):
+class Model(NamedTuple):
     """What all partitions share: training tokens and types, discounts of contexts and parent,
-    customers and tables per restaurant, the parent's customers and tables; then the training
-    occurrences, tables and parent tables of frequent words, and the customers and tables of
-    frequent dishes."""
+    the parent's customers and tables, and customers and tables of the split restaurants."""
     tokens: int
     types: int
     discount: float
     parent_discount: float
-    customers: np.ndarray
-    tables: np.ndarray
     parent_customers: float
     parent_tables: float
-    word_count: np.ndarray
-    word_tables: np.ndarray
-    word_parent_tables: np.ndarray
-    dish_customers: np.ndarray
-    dish_tables: np.ndarray
+    split_customers: np.ndarray
+    split_tables: np.ndarray
 
 
-# ---------------------------------------------------------------- packing occurrences
+# ---------------------------------------------------------------- blocks of documents
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray):
-    """Token hash, context and text of every token of some texts, the ends included."""
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens of some texts, the ends included, and their number per text."""
     words = find_words(data, offsets, LOWER_WORDS)
-    text = words.text_index()
     count = np.diff(words.first) + 1
-    place = np.arange(len(text)) + text  # every earlier text has put one end before it
     tokens = np.full(count.sum(), _END, np.uint64)
-    tokens[place] = words.hashes
-    context = np.empty(len(tokens), np.uint16)
-    context[1:] = tokens[:-1] % np.uint64(START)
-    context[np.cumsum(count) - count] = START
-    return tokens, context, np.repeat(np.arange(len(count)), count), count
-
-
-def _dish_hashes(words: np.ndarray, context: np.ndarray) -> np.ndarray:
-    return mix(words + (context.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
+    tokens[np.arange(len(words.hashes)) + words.text_index()] = words.hashes  # one end after each earlier text
+    return tokens, count
 
 
 def _places(hashes: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,126 +80,110 @@ def _places(hashes: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return here, at[here]
 
 
-def find_frequent(texts: DataFrame, partitions: int) -> Frequent:
-    """All words and dishes with at least 1 in `partitions` of all occurrences, and none with
-    less than half of that, so at most 2 * `partitions` of each.
+def _owner(hashes: np.ndarray, partitions: int) -> np.ndarray:
+    """Partition of each hash; partitions hold consecutive ranges of hashes."""
+    return ((hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
+
+
+def _dish_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(words + mix(contexts) * np.uint64(0xD6E8FEB86659FD93))
+
+
+def _small(counts: np.ndarray) -> np.ndarray:
+    """The same counts in the narrowest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+def find_frequent(texts: DataFrame, partitions: int) -> np.ndarray:
+    """Ascending hashes of all words with at least 1 in `partitions` of all tokens, and of none
+    with less than half of that, so of at most 2 * `partitions`.
 
     Each slice of texts only counts those that have half that share in it: what is left out of
-    a count is then less than half of that share of all occurrences."""
+    a count is then less than half of that share of all tokens."""
     def step(batches):
         for batch in batches:
             for _, _, data, offsets in slices(batch.column(0)):
-                tokens, context, _, _ = _tokens(data, offsets)
+                tokens, _ = _tokens(data, offsets)
                 words, count = np.unique(tokens, return_counts=True)
                 often = count * 2 * partitions >= len(tokens)
-                words, count = words[often], count[often]
-                here, at = _places(tokens, words)
-                pairs, times = np.unique(at << 14 | context[here], return_counts=True)
-                often = times * 2 * partitions >= len(tokens)
-                pairs, times = pairs[often], times[often]
                 yield pa.RecordBatch.from_pydict({
-                    "word": pa.array(np.concatenate([[0], words.view(np.int64), words[pairs >> 14].view(np.int64)])),
-                    "context": pa.array(np.concatenate([[-2], np.full(len(words), -1), pairs & (RESTAURANTS - 1)]), pa.int32()),
-                    "times": pa.array(np.concatenate([[len(tokens)], count, times]), pa.int64())})
-
-    counted = (texts.select("text").mapInArrow(step, "word long, context int, times long")
-               .groupBy("word", "context").agg(F.sum("times").alias("times"))
-               .orderBy(F.desc("times")).limit(4 * partitions + 1).collect())
-    total = max((r.times for r in counted), default=0)  # of all occurrences, in context -2
-    often = [r for r in counted if r.context != -2 and r.times * 2 * partitions >= total]
-    words = np.sort(np.array([r.word for r in often if r.context == -1], np.int64).view(np.uint64))
-    dish_word = np.array([r.word for r in often if r.context >= 0], np.int64).view(np.uint64)
-    dish_context = np.array([r.context for r in often if r.context >= 0], np.int64)
-    dishes = _dish_hashes(dish_word, dish_context)
-    order = np.argsort(dishes)
-    return Frequent(words, dishes[order], np.searchsorted(words, dish_word[order]), dish_context[order])
-
-
-def _pack(texts: DataFrame, partitions: int, frequent: Frequent) -> DataFrame:
-    """Occurrences by word: rows (`part`, `chunk`, `docs`, `words`, `places`). A chunk is a run
-    of documents of one task; `places` holds context and document of each occurrence of its
-    words, in order of the words, and marks where the next word begins. The chunk's documents
-    travel with one of its rows."""
+                    "word": pa.array([None, *words[often].view(np.int64).tolist()], pa.int64()),
+                    "times": pa.array([len(tokens), *count[often].tolist()], pa.int64())})
+
+    counted = (texts.select("text").mapInArrow(step, "word long, times long")
+               .groupBy("word").agg(F.sum("times").alias("times"))
+               .orderBy(F.desc("times")).limit(2 * partitions + 1).collect())
+    total = max((r.times for r in counted), default=0)
+    return np.sort(np.array([r.word for r in counted if r.word is not None and r.times * 2 * partitions >= total],
+                            np.int64).view(np.uint64))
+
+
+def _messages(texts: DataFrame, partitions: int, frequent: np.ndarray) -> RDD:
+    """What blocks of documents send, by partition: their dishes to the partitions of the
+    contexts, and what is needed to sum up the answers to a partition of the block's own."""
     def step(batches):
-        task, serial = TaskContext.get().partitionId(), 0
+        task, serial, held, size = TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
-            ids, train = batch.column(0), batch.column(2).to_numpy(zero_copy_only=False)
+            ids, train = batch.column(0), batch.column(2)
             for row, end, data, offsets in slices(batch.column(1)):
-                for a in range(row, end, 1 << 15):  # documents are numbered in 15 bits
-                    b = min(end, a + (1 << 15))
-                    part = offsets[a - row:b - row + 1]
-                    yield _packed_chunk(ids.slice(a, b - a), train[a:b], data[part[0]:part[-1]], part - part[0],
-                                        partitions, frequent, (task << 32) + serial, (task + serial) % partitions)
-                    serial += 1
-
-    return texts.select("row", "text", "train").mapInArrow(
-        step, "part int, chunk long, docs binary, words binary, places binary")
-
-
-def _packed_chunk(ids, train, data, offsets, partitions, frequent, chunk, home):
-    tokens, context, text, count = _tokens(data, offsets)
-    part = (tokens >> np.uint64(20)) % np.uint64(partitions)
-    split, _ = _places(tokens, frequent.words)
-    dishes = _dish_hashes(tokens[split], context[split])
-    part[split] = (dishes >> np.uint64(20)) % np.uint64(partitions)
-    part[split[_places(dishes, frequent.dishes)[0]]] = home
-    order = np.lexsort((tokens, part))
-    tokens, part = tokens[order], part[order]
-    places = (context[order].astype(np.uint32) << np.uint32(16)) | (
-        text[order].astype(np.uint32) << np.uint32(1)) | train[text[order]].astype(np.uint32)
-    opens = np.flatnonzero(np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (part[1:] != part[:-1])]))
-    places[opens] |= _NEXT_WORD
-    words = tokens[opens]
-    by_word = np.searchsorted(part[opens], np.arange(partitions + 1))
-    by_place = np.searchsorted(part, np.arange(partitions + 1))
-    documents = pa.RecordBatch.from_arrays([ids, pa.array(count), pa.array(train)], ["row", "n_tokens", "train"])
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, documents.schema) as writer:
-        writer.write_batch(documents)
+                if held and (size + len(data) > BLOCK_BYTES or sum(len(h[0]) for h in held) + end - row > 1 << 16):
+                    yield _block_messages(held, (task, serial), partitions, frequent)
+                    serial, held, size = serial + 1, [], 0
+                held.append((ids.slice(row, end - row), train.slice(row, end - row), *_tokens(data, offsets)))
+                size += len(data)
+        if held:
+            yield _block_messages(held, (task, serial), partitions, frequent)
+
+    sent = texts.select("row", "text", "train").mapInArrow(step, "part int, kind string, message binary")
+    return sent.rdd.map(lambda r: (r.part, (r.kind, bytes(r.message)))).partitionBy(partitions)
+
+
+def _block_messages(held, block, partitions, frequent) -> pa.RecordBatch:
+    ids, train, tokens, count = zip(*held)
+    train, count = np.concatenate([t.to_numpy(zero_copy_only=False) for t in train]), np.concatenate(count)
+    words, word = np.unique(np.concatenate(tokens), return_inverse=True)
+    context = np.roll(word, 1)
+    context[np.cumsum(count) - count] = len(words)
+    hashes = np.append(words, _START)
+    key = context * len(hashes) + word
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    opens = np.flatnonzero(np.diff(key, prepend=-1))
+    contexts, words = hashes[key[opens] // len(hashes)], hashes[key[opens] % len(hashes)]
+    times = np.diff(opens, append=len(key))
+    text = np.repeat(np.arange(len(count)), count)[order]
+    customers = np.add.reduceat(train[text], opens, dtype=np.int64)
+
+    part = _owner(contexts, partitions)
+    split, _ = _places(contexts, frequent)
+    part[split] = _owner(_dish_hashes(contexts[split], words[split]), partitions)
+    order = np.argsort(part, kind="stable")
+    contexts, words, customers, opens, times = (x[order] for x in (contexts, words, customers, opens, times))
+    text = text[np.repeat(opens - np.cumsum(times) + times, times) + np.arange(len(text))]
+    bounds = np.searchsorted(part[order], np.arange(partitions + 1))
+    home = (block[0] + block[1]) % partitions
+    to, messages = [home], [(block, [i for x in ids for i in x.to_pylist()], train, count,
+                            text.astype(np.uint16), _small(times))]
+    for p, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        if a < b:
+            new = np.diff(contexts[a:b], prepend=~contexts[a]) != 0
+            to.append(p)
+            messages.append((block, home, contexts[a:b][new], np.packbits(new), words[a:b], _small(customers[a:b])))
     return pa.RecordBatch.from_pydict({
-        "part": pa.array(range(partitions), pa.int32()),
-        "chunk": pa.array([chunk] * partitions, pa.int64()),
-        "docs": pa.array([sink.getvalue().to_pybytes() if p == home else None for p in range(partitions)], pa.binary()),
-        "words": pa.array([words[a:b].tobytes() for a, b in zip(by_word, by_word[1:])], pa.binary()),
-        "places": pa.array([places[a:b].tobytes() for a, b in zip(by_place, by_place[1:])], pa.binary())})
+        "part": pa.array(to, pa.int32()), "kind": pa.array(["block"] + ["dishes"] * (len(to) - 1)),
+        "message": pa.array([pickle.dumps(m, 5) for m in messages], pa.binary())})
 
 
-class Part:
-    """The occurrences in one partition, and its dishes: a word in a context, with its customers
-    (training occurrences). Words and dishes are all here, but for the frequent ones."""
+def _message(to: int, kind: str, *content) -> tuple[int, tuple[str, bytes]]:
+    return int(to), (kind, pickle.dumps(content, 5))
 
-    def __init__(self, batches, frequent: Frequent):
-        self.chunks, self.docs, words, places, sizes = [], [], [], [], []
-        for batch in batches:
-            for chunk, docs, w, p in zip(*(batch.column(i).to_pylist() for i in range(1, 5))):
-                self.chunks.append(chunk)
-                self.docs.append(docs)
-                here = np.frombuffer(p, np.uint32)
-                words.append(np.frombuffer(w, np.uint64)[np.cumsum(here >> 31, dtype=np.int64) - 1])
-                places.append(here & ~_NEXT_WORD)
-                sizes.append(len(places[-1]))
-        self.bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        words = np.concatenate([*words, np.zeros(0, np.uint64)])
-        self.places = np.concatenate([*places, np.zeros(0, np.uint32)])
-        hashes, self.word = np.unique(words, return_inverse=True)
-        key = self.word.astype(np.int64) << 14 | self.places >> 16
-        dishes, self.dish = np.unique(key, return_inverse=True)
-        train = (self.places & 1).astype(bool)
-        self.customers = np.bincount(self.dish[train], minlength=len(dishes))
-        self.dish_word, self.dish_context = dishes >> 14, dishes & (RESTAURANTS - 1)
-        self.word_count = np.bincount(self.word[train], minlength=len(hashes))
-        self.split_words, self.words_at = _places(hashes, frequent.words)
-        self.split_dishes, self.dishes_at = _places(
-            _dish_hashes(hashes[self.dish_word], self.dish_context), frequent.dishes)
-        self.own_word, self.own_dish = np.ones(len(hashes), bool), np.ones(len(dishes), bool)
-        self.own_word[self.split_words] = False
-        self.own_dish[self.split_dishes] = False
-
-    def complete(self, totals: Totals) -> Part:
-        """Give frequent words and dishes their counts over all partitions."""
-        self.word_count[self.split_words] = totals.word_count[self.words_at]
-        self.customers[self.split_dishes] = totals.dish_customers[self.dishes_at]
-        return self
+
+def _received(messages) -> dict[str, list[tuple]]:
+    """The messages to a partition by kind, in an order that does not depend on the shuffle."""
+    found = {"block": [], "dishes": [], "tables": [], "figures": [], "chances": [], "scores": []}
+    for _, (kind, content) in messages:
+        found[kind].append(pickle.loads(content))
+    return {kind: sorted(content, key=lambda m: m[0]) for kind, content in found.items()}
 
 
 # ---------------------------------------------------------------- seating
@@ -263,196 +225,172 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float,
     return tables
 
 
-def _new_in_parent(totals: Totals) -> float:
-    """Weight of a word of its own at a new table of the parent."""
-    return (STRENGTH + totals.parent_discount * totals.parent_tables) / (totals.types + 1)
-
-
-def _parent_chance(customers: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
-    """Probability in the parent of words with so many customers and tables there."""
-    return ((customers - totals.parent_discount * tables + _new_in_parent(totals))
-            / (STRENGTH + totals.parent_customers))
-
-
-def seat(part: Part, totals: Totals, seed: int):
-    """Gibbs sweeps over the dishes of a completed partition. Yields, after each, the tables per
-    dish, and per word its tables in the parent and its probability there. Frequent words and
-    dishes keep the tables of the round before."""
-    random = np.random.default_rng(seed)
-    shared_chance = _parent_chance(totals.word_tables, totals.word_parent_tables, totals)[part.words_at]
-    open_table = STRENGTH + totals.discount * totals.tables[part.dish_context]
-    new_parent = np.full(len(part.word_count), _new_in_parent(totals))
-
-    def chances(parent, parent_tables):
-        chance = _parent_chance(parent, parent_tables, totals)
-        chance[part.split_words] = shared_chance
-        return chance
-
-    tables = np.minimum(part.customers, 1)
-    chance = chances(np.bincount(part.dish_word, tables, len(part.word_count)), np.minimum(part.word_count, 1))
-    for _ in range(SWEEPS):
-        tables = draw_tables(part.customers, open_table * chance[part.dish_word], totals.discount, random)
-        tables[part.split_dishes] = totals.dish_tables[part.dishes_at]
-        parent = np.bincount(part.dish_word, tables, len(part.word_count)).astype(np.int64)
-        parent_tables = draw_tables(parent, new_parent, totals.parent_discount, random)
-        chance = chances(parent, parent_tables)
-        yield tables, parent_tables, chance
-
-
-def seat_frequent(frequent: Frequent, totals: Totals, elsewhere: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sample the tables of frequent dishes, and the tables and parent tables of frequent words,
-    of which `elsewhere` counts the tables at other dishes."""
-    random = np.random.default_rng(0)
-    chance = _parent_chance(totals.word_tables, totals.word_parent_tables, totals)
-    open_table = STRENGTH + totals.discount * totals.tables[frequent.dish_context]
-    dish_tables = draw_tables(totals.dish_customers, open_table * chance[frequent.dish_word], totals.discount, random)
-    tables = elsewhere + np.bincount(frequent.dish_word, dish_tables, len(elsewhere)).astype(np.int64)
-    return dish_tables, tables, draw_tables(
-        tables, np.full(len(tables), _new_in_parent(totals)), totals.parent_discount, random)
-
-
-# ---------------------------------------------------------------- the three passes
-
-
-def _summed(packed: DataFrame, frequent: Frequent, measure) -> list[np.ndarray]:
-    """Add up what `measure` gives for every partition: pairs of arrays, for the restaurants, for
-    three single figures, for the frequent words and for the frequent dishes. Their number is
-    bounded by that of restaurants and partitions, and the sums are all that reaches the driver."""
-    sizes = [RESTAURANTS, 3, len(frequent.words), len(frequent.dishes)]
-
-    def step(batches):
-        found = [np.concatenate(side).astype(np.int64) for side in zip(*measure(Part(batches, frequent)))]
-        key = np.flatnonzero(found[0] | found[1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(key, pa.int32()), pa.array(found[0][key]), pa.array(found[1][key])], ["key", "a", "b"])
-
-    sums = np.zeros((sum(sizes), 2), np.int64)
-    for key, *pair in (packed.mapInArrow(step, "key int, a long, b long")
-                       .groupBy("key").agg(F.sum("a"), F.sum("b")).collect()):
-        sums[key] = pair
-    return np.split(sums, np.cumsum(sizes)[:-1])
-
-
-def _first_totals(packed: DataFrame, frequent: Frequent) -> Totals:
-    """Counts of tokens, types and restaurants, with one table per dish, and discounts from
-    how many dishes have one and two customers."""
-    def once_and_twice(customers):
-        return (customers == 1).sum(), (customers == 2).sum()
-
-    def measure(part):
-        laid = (part.customers > 0) & part.own_dish
-        parents = np.bincount(part.dish_word, laid, len(part.word_count))
-        figures = np.array([(part.word_count.sum(), (part.word_count[part.own_word] > 0).sum()),
-                            once_and_twice(part.customers[part.own_dish]), once_and_twice(parents[part.own_word])])
-        words, dishes = len(frequent.words), len(frequent.dishes)
-        return [(np.bincount(part.dish_context, part.customers, RESTAURANTS), np.bincount(part.dish_context, laid, RESTAURANTS)),
-                (figures[:, 0], figures[:, 1]),
-                (np.bincount(part.words_at, part.word_count[part.split_words], words),
-                 np.bincount(part.words_at, parents[part.split_words], words)),
-                (np.bincount(part.dishes_at, part.customers[part.split_dishes], dishes), np.zeros(dishes))]
-
-    def discount(ones, twos):
-        return min(max(ones / (ones + 2 * twos), 0.1), 0.9) if ones else 0.5
-
-    restaurants, figures, words, dishes = _summed(packed, frequent, measure)
-    customers = dishes[:, 0]
-    laid = np.minimum(customers, 1)
-    word_tables = words[:, 1] + np.bincount(frequent.dish_word, laid, len(words)).astype(np.int64)
-    tables = restaurants[:, 1] + np.bincount(frequent.dish_context, laid, RESTAURANTS)
-    types = int(figures[0, 1] + (words[:, 0] > 0).sum())
-    return Totals(int(figures[0, 0]), types, discount(*(figures[1] + once_and_twice(customers))),
-                  discount(*(figures[2] + once_and_twice(word_tables))), restaurants[:, 0].astype(float), tables,
-                  float(tables.sum()), float(types), words[:, 0], word_tables, np.minimum(word_tables, 1),
-                  customers, laid)
-
-
-def _sampled_totals(packed: DataFrame, frequent: Frequent, totals: Totals) -> Totals:
-    """The shared totals after a round of Gibbs sweeps in all partitions."""
-    known = packed.sparkSession.sparkContext.broadcast(totals)
-
-    def measure(part):
-        for tables, parent_tables, _ in seat(part.complete(known.value), known.value, TaskContext.get().partitionId()):
-            pass
-        tables = tables * part.own_dish
-        parents = np.bincount(part.dish_word, tables, len(part.word_count))
-        words, dishes = len(frequent.words), len(frequent.dishes)
-        return [(np.zeros(RESTAURANTS), np.bincount(part.dish_context, tables, RESTAURANTS)),
-                (np.array([parent_tables[part.own_word].sum(), 0, 0]), np.zeros(3)),
-                (np.zeros(words), np.bincount(part.words_at, parents[part.split_words], words)),
-                (np.zeros(dishes), np.zeros(dishes))]
-
-    restaurants, figures, words, _ = _summed(packed, frequent, measure)
-    dish_tables, word_tables, word_parent_tables = seat_frequent(frequent, totals, words[:, 1])
-    tables = restaurants[:, 1] + np.bincount(frequent.dish_context, dish_tables, RESTAURANTS)
-    return totals._replace(
-        tables=tables, parent_customers=float(tables.sum()), parent_tables=float(figures[0, 0] + word_parent_tables.sum()),
-        word_tables=word_tables, word_parent_tables=word_parent_tables, dish_tables=dish_tables)
-
-
-def _scores(packed: DataFrame, frequent: Frequent, totals: Totals) -> DataFrame:
-    """Per chunk and partition, sums over each document's tokens, as packed arrays."""
-    known = packed.sparkSession.sparkContext.broadcast(totals)
-
-    def step(batches):
-        all_ = known.value
-        part = Part(batches, frequent).complete(all_)
-        room = STRENGTH + all_.customers[part.dish_context]
-        chance = np.zeros(len(part.customers))
-        for sweep, (tables, _, parent) in enumerate(seat(part, all_, TaskContext.get().partitionId())):
+class Restaurants:
+    """The restaurants in one partition: their dishes, with context, word and customers (training
+    occurrences) of each, and the blocks that sent them."""
+
+    def __init__(self, messages: list[tuple], frequent: np.ndarray):
+        self.blocks = [m[:2] for m in messages]
+        self.bounds = np.cumsum([0, *(len(m[4]) for m in messages)])
+        none = np.zeros(0, np.uint64)
+        contexts = np.concatenate([none, *(m[2][np.cumsum(np.unpackbits(m[3], count=len(m[4])), dtype=np.int64) - 1]
+                                           for m in messages)])
+        words = np.concatenate([none, *(m[4] for m in messages)])
+        _, first, self.dish = np.unique(_dish_hashes(contexts, words), return_index=True, return_inverse=True)
+        times = np.concatenate([none, *(m[5] for m in messages)])
+        self.customers = np.bincount(self.dish, times, len(first)).astype(np.int64)
+        names, self.context = np.unique(contexts[first], return_inverse=True)
+        self.words, self.word = np.unique(words[first], return_inverse=True)
+        self.split, self.split_at = _places(names, frequent)
+        self.room = np.bincount(self.context, self.customers, len(names))
+
+    def tables(self, per_dish: np.ndarray) -> np.ndarray:
+        """Tables in each restaurant."""
+        return np.bincount(self.context, per_dish, len(self.room))
+
+    def seat(self, chance: np.ndarray, model: Model, seed: int):
+        """Gibbs sweeps over all dishes, given the parent's probability of each word. Yields, after
+        each, the tables per dish and the weight at which a customer of it opens a new one. Split
+        restaurants keep their number of tables of the round before."""
+        random, per_dish = np.random.default_rng(seed), np.minimum(self.customers, 1)
+        for sweep in range(SWEEPS + 1):
+            tables = self.tables(per_dish)
+            tables[self.split] = model.split_tables[self.split_at]
+            weight = (STRENGTH + model.discount * tables[self.context]) * chance[self.word]
+            if sweep:
+                yield per_dish, weight
+            if sweep < SWEEPS:
+                per_dish = draw_tables(self.customers, weight, model.discount, random)
+
+    def score(self, chance: np.ndarray, model: Model, seed: int) -> np.ndarray:
+        """Probability of each dish's word in its context, averaged over the sweeps after burn-in."""
+        room = self.room.copy()
+        room[self.split] = model.split_customers[self.split_at]
+        found = np.zeros(len(self.customers))
+        for sweep, (per_dish, weight) in enumerate(self.seat(chance, model, seed)):
             if sweep >= BURN_IN:
-                chance += ((part.customers - all_.discount * tables)
-                           + (STRENGTH + all_.discount * all_.tables[part.dish_context])
-                           * parent[part.dish_word]) / room
-        score = np.log10(chance / (SWEEPS - BURN_IN))
-        base, seen = np.log10(part.word_count + 1.0), part.word_count > 0
-        for i, (chunk, docs) in enumerate(zip(part.chunks, part.docs)):
-            at = slice(part.bounds[i], part.bounds[i + 1])
-            doc, dish, word = part.places[at] >> 1 & 0x7FFF, part.dish[at], part.word[at]
-            yield pa.RecordBatch.from_pydict({
-                "chunk": pa.array([chunk], pa.int64()), "docs": pa.array([docs], pa.binary()),
-                "known": pa.array([np.bincount(doc, seen[word]).astype(np.uint32).tobytes()], pa.binary()),
-                "base": pa.array([np.bincount(doc, base[word]).tobytes()], pa.binary()),
-                "score": pa.array([np.bincount(doc, score[dish]).tobytes()], pa.binary())})
-
-    return packed.mapInArrow(step, "chunk long, docs binary, known binary, base binary, score binary")
-
-
-def _by_document(scores: DataFrame, totals: Totals, row_type: str) -> DataFrame:
-    """Bring the sums of each chunk together and give its documents their rows."""
-    denominator = np.log10(totals.tokens + totals.types + 1.0)
-
-    def rows(docs, sums):
-        table = pa.ipc.open_stream(docs).read_all().combine_chunks()
-        size = table.num_rows
-        known, base, score = (np.pad(x, (0, size - len(x))) for x in sums)
-        count = table.column("n_tokens").to_numpy()
-        return pa.Table.from_arrays(
-            [table.column("row"), table.column("train"), table.column("n_tokens"),
-             pa.array(known.astype(np.int64)), pa.array(base - count * denominator), pa.array(score)],
-            ["row", "train", "n_tokens", "n_known", "base_score", "score"]).to_batches()
-
-    def add(total, new):
-        if len(total) < len(new):
-            total, new = new.copy(), total
-        total[:len(new)] += new
-        return total
-
-    def step(batches):
-        now, docs, sums = None, None, None
-        for batch in batches:
-            for chunk, home, *packed in zip(*(c.to_pylist() for c in batch.columns)):
-                new = [np.frombuffer(x, t).astype(np.float64) for x, t in zip(packed, (np.uint32, float, float))]
-                if chunk != now:
-                    if now is not None:
-                        yield from rows(docs, sums)
-                    now, docs, sums = chunk, home, new
-                else:
-                    docs, sums = docs or home, [add(a, b) for a, b in zip(sums, new)]
-        if now is not None:
-            yield from rows(docs, sums)
-
-    return scores.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
-        step, f"row {row_type}, train boolean, n_tokens long, n_known long, base_score double, score double")
+                found += self.customers - model.discount * per_dish + weight
+        return found / (SWEEPS - BURN_IN) / (STRENGTH + room[self.context])
+
+
+def _chances(messages: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The parent's answers: probability and training occurrences of each word in a partition."""
+    none = np.zeros(0)
+    return tuple(np.concatenate([none, *(m[i] for m in messages)]) for i in (1, 2))
+
+
+def _tell_tables(messages: RDD, frequent: np.ndarray, model: Model | None) -> RDD:
+    """Restaurants tell the parent their tables of each word: those sampled under `model`, or
+    one for each dish where there is none yet."""
+    partitions = messages.getNumPartitions()
+
+    def step(part, sent):
+        sent = _received(sent)
+        here = Restaurants(sent["dishes"], frequent)
+        per_dish = np.minimum(here.customers, 1)
+        if model:
+            for per_dish, _ in here.seat(_chances(sent["chances"])[0], model, part):
+                pass
+        split = np.zeros((2, len(frequent)), np.int64)
+        split[:, here.split_at] = here.room[here.split], here.tables(per_dish)[here.split]
+        yield _message(part, "figures", part, np.array([(here.customers == 1).sum(), (here.customers == 2).sum()]), split)
+        tables = np.bincount(here.word, per_dish, len(here.words)).astype(np.int64)
+        times = np.bincount(here.word, here.customers, len(here.words)).astype(np.int64)
+        bounds = np.searchsorted(_owner(here.words, partitions), np.arange(partitions + 1))
+        for to, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            if a < b:
+                yield _message(to, "tables", part, here.words[a:b], _small(tables[a:b]), _small(times[a:b]))
+
+    return messages.mapPartitionsWithIndex(step).partitionBy(partitions)
+
+
+class Parent:
+    """The parent's customers (tables of all contexts) and training occurrences of the words in
+    one partition, and who asked for them."""
+
+    def __init__(self, messages: list[tuple]):
+        self.asked = [m[0] for m in messages]
+        self.bounds = np.cumsum([0, *(len(m[1]) for m in messages)])
+        none = np.zeros(0, np.uint64)
+        words, self.word = np.unique(np.concatenate([none, *(m[1] for m in messages)]), return_inverse=True)
+        self.customers, self.times = (
+            np.bincount(self.word, np.concatenate([none, *(m[i] for m in messages)]), len(words)).astype(np.int64)
+            for i in (2, 3))
+
+    def seat(self, model: Model, seed: int) -> np.ndarray:
+        """Sample the tables of each word, from one table for each type."""
+        weight = (STRENGTH + model.parent_discount * model.types) / (model.types + 1)
+        return draw_tables(self.customers, np.full(len(self.customers), weight), model.parent_discount,
+                           np.random.default_rng(seed))
+
+
+def _discount(ones: int, twos: int) -> float:
+    return min(max(ones / (ones + 2 * twos), 0.1), 0.9) if ones else 0.5
+
+
+def _learn(told: RDD) -> Model:
+    """Sum up what all partitions share. Only single figures, and those of split restaurants,
+    reach the driver."""
+    def count(sent):
+        sent = _received(sent)
+        here = Parent(sent["tables"])
+        figures = [here.times.sum(), (here.times > 0).sum(), here.customers.sum(),
+                   (here.customers == 1).sum(), (here.customers == 2).sum()]
+        (_, dishes, split), = sent["figures"]
+        yield np.concatenate([figures, dishes, split.ravel()])
+
+    tokens, types, customers, *ones_and_twos = (sums := told.mapPartitions(count).treeReduce(np.add))[:7].tolist()
+    split = sums[7:].reshape(2, -1)
+    model = Model(tokens, types, _discount(*ones_and_twos[2:]), _discount(*ones_and_twos[:2]), customers, types, *split)
+    tables = told.mapPartitionsWithIndex(
+        lambda part, sent: [int(Parent(_received(sent)["tables"]).seat(model, part).sum())]).sum()
+    return model._replace(parent_tables=tables)
+
+
+def _answer(told: RDD, model: Model) -> RDD:
+    """The parent tells restaurants the probability of their words, and how often they occur."""
+    def step(part, sent):
+        here = Parent(_received(sent)["tables"])
+        new = (STRENGTH + model.parent_discount * model.parent_tables) / (model.types + 1)
+        chance = ((here.customers - model.parent_discount * here.seat(model, part) + new)
+                  / (STRENGTH + model.parent_customers)).astype(np.float32)
+        times = here.times.astype(np.float32)
+        for to, a, b in zip(here.asked, here.bounds, here.bounds[1:]):
+            yield _message(to, "chances", part, chance[here.word[a:b]], times[here.word[a:b]])
+
+    return told.mapPartitionsWithIndex(step).partitionBy(told.getNumPartitions())
+
+
+def _scores(messages: RDD, frequent: np.ndarray, model: Model) -> RDD:
+    """Answer each block: probability of its dishes, and how often their words occur."""
+    def step(part, sent):
+        sent = _received(sent)
+        here = Restaurants(sent["dishes"], frequent)
+        chance, times = _chances(sent["chances"])
+        score = here.score(chance, model, part).astype(np.float32)
+        times = times.astype(np.float32)[here.word]
+        for (block, home), a, b in zip(here.blocks, here.bounds, here.bounds[1:]):
+            yield _message(home, "scores", (block, part), score[here.dish[a:b]], times[here.dish[a:b]])
+
+    return messages.mapPartitionsWithIndex(step).partitionBy(messages.getNumPartitions())
+
+
+def _by_document(messages: RDD, model: Model) -> RDD:
+    """Sum up the answers to each block by document."""
+    def step(sent):
+        sent = _received(sent)
+        answers = {}
+        for (block, _), score, times in sent["scores"]:
+            answers.setdefault(block, []).append((score, times))
+        for block, ids, train, count, text, repeats in sent["block"]:
+            score, times = (np.concatenate(x).astype(float) for x in zip(*answers.pop(block)))
+            known, base, score = (np.bincount(text, np.repeat(x, repeats), len(count))
+                                  for x in (times > 0, np.log10(times + 1), np.log10(score)))
+            base -= count * np.log10(model.tokens + model.types + 1.0)
+            yield from zip(ids, (~train).tolist(), count.tolist(), known.astype(int).tolist(),
+                           [model.tokens] * len(ids), base.tolist(), score.tolist())
+
+    return messages.mapPartitions(step)
 
 
 def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -469,16 +407,20 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     read, whatever their names. The table must be stored, so that reading it again gives its
     rows in the same order.
     """
-    spark = docs.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).alias("row"), F.col(text_col).alias("text"),
                         F.coalesce(train, F.lit(False)).alias("train"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = size // PARTITION_BYTES + 1
     frequent = find_frequent(texts, partitions)
-    packed = (_pack(texts, partitions, frequent).repartitionById(partitions, F.col("part"))
-              .persist(StorageLevel.DISK_ONLY))
-    totals = _first_totals(packed, frequent)
-    totals = _sampled_totals(packed, frequent, totals)
-    found = _by_document(_scores(packed, frequent, totals), totals, docs.schema[id_col].dataType.simpleString())
-    return found.select(
-        F.col("row").alias(id_col), (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
-        F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    sent = _messages(texts, partitions, frequent)
+    heard, model = sent, None
+    for _ in range(ROUNDS):
+        told = _tell_tables(heard, frequent, model)
+        model = _learn(told)
+        heard = sent.union(_answer(told, model))
+    scored = _by_document(sent.union(_scores(heard, frequent, model)), model)
+    return docs.sparkSession.createDataFrame(scored, T.StructType([
+        T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType()),
+        T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+        T.StructField("train_tokens", T.LongType()), T.StructField("base_score", T.DoubleType()),
+        T.StructField("score", T.DoubleType())]), verifySchema=False)
