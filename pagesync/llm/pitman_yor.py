@@ -26,6 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import RDD, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 from pagesync.llm.texts import LOWER_WORDS, find_words, mix, slices
 
 # Text in a block of documents, and text per partition of restaurants. Both are held in memory.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 PARTITION_BYTES = 24 << 20
 ROUNDS = 2  # how often restaurants tell the parent their tables; before the first, one for each dish
 SWEEPS, BURN_IN = 4, 2
@@ -94,6 +95,20 @@ def _small(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
+def _encode(content: tuple) -> bytes:
+    """A message's content, compressed. Of the numbers in an array first all low bytes are written,
+    then all higher ones, which are mostly alike."""
+    parts = [(x.dtype.str, np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T.tobytes())
+             if isinstance(x, np.ndarray) else (None, x) for x in content]
+    return zstandard.compress(pickle.dumps(parts, 5), 1)
+
+
+def _decode(message: bytes) -> tuple:
+    return tuple(x if kind is None else np.frombuffer(
+        np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.tobytes(), kind)
+        for kind, x in pickle.loads(zstandard.decompress(message)))
+
+
 def find_frequent(texts: DataFrame, partitions: int) -> np.ndarray:
     """Ascending hashes of all words with at least 1 in `partitions` of all tokens, and of none
     with less than half of that, so of at most 2 * `partitions`.
@@ -171,18 +186,18 @@ def _block_messages(held, block, partitions, frequent) -> pa.RecordBatch:
             messages.append((block, home, contexts[a:b][new], np.packbits(new), words[a:b], _small(customers[a:b])))
     return pa.RecordBatch.from_pydict({
         "part": pa.array(to, pa.int32()), "kind": pa.array(["block"] + ["dishes"] * (len(to) - 1)),
-        "message": pa.array([pickle.dumps(m, 5) for m in messages], pa.binary())})
+        "message": pa.array([_encode(m) for m in messages], pa.binary())})
 
 
 def _message(to: int, kind: str, *content) -> tuple[int, tuple[str, bytes]]:
-    return int(to), (kind, pickle.dumps(content, 5))
+    return int(to), (kind, _encode(content))
 
 
 def _received(messages) -> dict[str, list[tuple]]:
     """The messages to a partition by kind, in an order that does not depend on the shuffle."""
     found = {"block": [], "dishes": [], "tables": [], "figures": [], "chances": [], "scores": []}
     for _, (kind, content) in messages:
-        found[kind].append(pickle.loads(content))
+        found[kind].append(_decode(content))
     return {kind: sorted(content, key=lambda m: m[0]) for kind, content in found.items()}
 
 
@@ -293,7 +308,8 @@ def _tell_tables(messages: RDD, frequent: np.ndarray, model: Model | None) -> RD
                 pass
         split = np.zeros((2, len(frequent)), np.int64)
         split[:, here.split_at] = here.room[here.split], here.tables(per_dish)[here.split]
-        yield _message(part, "figures", part, np.array([(here.customers == 1).sum(), (here.customers == 2).sum()]), split)
+        once_and_twice = [(here.customers == 1).sum(), (here.customers == 2).sum()]
+        yield _message(part, "figures", part, np.concatenate([once_and_twice, split.ravel()]))
         tables = np.bincount(here.word, per_dish, len(here.words)).astype(np.int64)
         times = np.bincount(here.word, here.customers, len(here.words)).astype(np.int64)
         bounds = np.searchsorted(_owner(here.words, partitions), np.arange(partitions + 1))
@@ -336,8 +352,8 @@ def _learn(told: RDD) -> Model:
         here = Parent(sent["tables"])
         figures = [here.times.sum(), (here.times > 0).sum(), here.customers.sum(),
                    (here.customers == 1).sum(), (here.customers == 2).sum()]
-        (_, dishes, split), = sent["figures"]
-        yield np.concatenate([figures, dishes, split.ravel()])
+        (_, restaurants), = sent["figures"]
+        yield np.concatenate([figures, restaurants])
 
     tokens, types, customers, *ones_and_twos = (sums := told.mapPartitions(count).treeReduce(np.add))[:7].tolist()
     split = sums[7:].reshape(2, -1)
@@ -354,9 +370,8 @@ def _answer(told: RDD, model: Model) -> RDD:
         new = (STRENGTH + model.parent_discount * model.parent_tables) / (model.types + 1)
         chance = ((here.customers - model.parent_discount * here.seat(model, part) + new)
                   / (STRENGTH + model.parent_customers)).astype(np.float32)
-        times = here.times.astype(np.float32)
         for to, a, b in zip(here.asked, here.bounds, here.bounds[1:]):
-            yield _message(to, "chances", part, chance[here.word[a:b]], times[here.word[a:b]])
+            yield _message(to, "chances", part, chance[here.word[a:b]], _small(here.times[here.word[a:b]]))
 
     return told.mapPartitionsWithIndex(step).partitionBy(told.getNumPartitions())
 
@@ -368,9 +383,9 @@ def _scores(messages: RDD, frequent: np.ndarray, model: Model) -> RDD:
         here = Restaurants(sent["dishes"], frequent)
         chance, times = _chances(sent["chances"])
         score = here.score(chance, model, part).astype(np.float32)
-        times = times.astype(np.float32)[here.word]
+        times = times.astype(np.int64)[here.word]
         for (block, home), a, b in zip(here.blocks, here.bounds, here.bounds[1:]):
-            yield _message(home, "scores", (block, part), score[here.dish[a:b]], times[here.dish[a:b]])
+            yield _message(home, "scores", (block, part), score[here.dish[a:b]], _small(times[here.dish[a:b]]))
 
     return messages.mapPartitionsWithIndex(step).partitionBy(messages.getNumPartitions())
 
