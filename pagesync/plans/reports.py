@@ -165,8 +165,12 @@ def staged_with_account(raw: DataFrame, spec: EntitySpec, fields=None) -> DataFr
 
 
 def width_violation_summary(raw: DataFrame) -> DataFrame:
-    """Rejected documents per (entity, reason code), and how many accounts they touch."""
-    r = stage_all(raw).select("entity", "account", F.explode("reasons").alias("reason"))
+    """Rejected documents per (entity, reason code), and how many accounts they touch.
+
+    The outer explode keeps documents without a reason until the filter: before an inner one, Spark
+    filters on `reasons`, and repeats for that all the parsing and checks that compute them."""
+    r = (stage_all(raw).select("entity", "account", F.explode_outer("reasons").alias("reason"))
+         .where("reason is not null"))
     return r.groupBy("entity", "reason").agg(
         F.count(F.lit(1)).alias("documents"), F.count_distinct("account").alias("accounts"))
 

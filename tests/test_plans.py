@@ -72,6 +72,6 @@ def test_reports_on_both_entities_scan_the_pages_once(spark, data_dir):
 def test_filters_do_not_repeat_the_parsing(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     for job in (jobs.explode_documents, jobs.type_invoices, jobs.last_version_expenses, jobs.receivables_aging,
-                jobs.null_key_documents, jobs.invoice_status_by_account):
+                jobs.null_key_documents, jobs.invoice_status_by_account, jobs.width_violation_summary):
         p = plan(job(spark, folder))
         assert p.count("parseJson") == 1 and p.count("try_cast(doc") <= 1, job.__name__
