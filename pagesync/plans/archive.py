@@ -36,13 +36,14 @@ def needed_pages(raw: DataFrame, folder: str) -> DataFrame:
 def split_raw_log(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """(pages still needed, superseded pages), both as written under `folder`/pages, unchanged.
 
-    One job writes both parts, so every page is in exactly one of them."""
+    One job writes both parts, so every page is in exactly one of them. They are not cut into a folder
+    for each run: the number of files follows the bytes, and Spark lists all files in its driver."""
     known = [s.entity for s in SPECS.values()]
     needed = write_and_read(needed_pages(raw, folder).withColumn("_needed", F.lit(True)), f"{folder}/needed")
     marked = raw.join(needed, "import_id", "left").withColumn(
         "superseded", F.col("_needed").isNull() & F.coalesce(F.col("entity").isin(known), F.lit(False))).drop("_needed")
     write_table(marked.hint("rebalance", "superseded", "entity", "run_id"), f"{folder}/pages",
-                partition_by=["superseded", "entity", "run_id"])
+                partition_by=["superseded", "entity"])
     return read_part(raw.sparkSession, folder, False), read_part(raw.sparkSession, folder, True)
 
 

@@ -193,6 +193,18 @@ def test_superseded_pages_are_not_needed(spark, world, tmp_path):
     assert archive.split_raw_log(kept, str(tmp_path / "again"))[1].isEmpty()
 
 
+def test_many_runs_are_archived_in_few_files(spark, tmp_path):
+    # Made-up pages: of each run, an empty one that is superseded and a malformed one that is kept.
+    rows = [(2 * run + page, entity, run, "a", page, 200, None, ("[]", "[{")[page])
+            for run in range(60) for page in range(2) for entity in [("invoices", "expenses")[run % 2]]]
+    log = spark.createDataFrame(rows, "import_id long, entity string, run_id long, account string, page int, "
+                                      "status int, created_at timestamp, response_json string")
+    kept, superseded = archive.split_raw_log(log, str(tmp_path / "split"))
+    assert as_bag(superseded.collect()) == as_bag([r for r in rows if r[4] == 0])
+    assert as_bag(kept.collect()) == as_bag([r for r in rows if r[4] == 1])
+    assert len(list((tmp_path / "split" / "pages").rglob("*.parquet"))) < 60
+
+
 def test_later_runs_read_the_remaining_pages(spark, data_dir, tmp_path):
     folder, state = str(data_dir / "sf0.001"), str(tmp_path / "state")
     jobs.land_responses(spark, folder, state)
