@@ -81,6 +81,20 @@ def _places(hashes: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return here, at[here]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and which of them each value is. Like `np.unique`, in half its memory."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    values = values[new]
+    rank = np.cumsum(new, dtype=np.int32)
+    rank -= 1
+    which = np.empty_like(rank)
+    which[order] = rank
+    return values, which
+
+
 def _owner(hashes: np.ndarray, partitions: int) -> np.ndarray:
     """Partition of each hash; partitions hold consecutive ranges of hashes."""
     return ((hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
@@ -144,10 +158,13 @@ def _messages(texts: DataFrame, partitions: int, frequent: np.ndarray) -> RDD:
                 if held and (size + len(data) > BLOCK_BYTES or sum(len(h[0]) for h in held) + end - row > 1 << 16):
                     yield _block_messages(held, (task, serial), partitions, frequent)
                     serial, held, size = serial + 1, [], 0
+                    pa.default_memory_pool().release_unused()
                 held.append((ids.slice(row, end - row), train.slice(row, end - row), *_tokens(data, offsets)))
                 size += len(data)
         if held:
             yield _block_messages(held, (task, serial), partitions, frequent)
+        del held
+        pa.default_memory_pool().release_unused()  # this process stays, idle, beside those that seat customers
 
     sent = texts.select("row", "text", "train").mapInArrow(step, "part int, kind string, message binary")
     return sent.rdd.map(lambda r: (r.part, (r.kind, bytes(r.message)))).partitionBy(partitions)
@@ -156,17 +173,21 @@ def _messages(texts: DataFrame, partitions: int, frequent: np.ndarray) -> RDD:
 def _block_messages(held, block, partitions, frequent) -> pa.RecordBatch:
     ids, train, tokens, count = zip(*held)
     train, count = np.concatenate([t.to_numpy(zero_copy_only=False) for t in train]), np.concatenate(count)
-    words, word = np.unique(np.concatenate(tokens), return_inverse=True)
-    context = np.roll(word, 1)
-    context[np.cumsum(count) - count] = len(words)
+    words, word = _distinct(np.concatenate(tokens))
+    key = np.roll(word, 1).astype(np.int64)  # the context
+    key[np.cumsum(count) - count] = len(words)
     hashes = np.append(words, _START)
-    key = context * len(hashes) + word
+    key *= len(hashes)
+    key += word
+    del word
     order = np.argsort(key, kind="stable")
     key = key[order]
-    opens = np.flatnonzero(np.diff(key, prepend=-1))
-    contexts, words = hashes[key[opens] // len(hashes)], hashes[key[opens] % len(hashes)]
+    text = np.repeat(np.arange(len(count), dtype=np.int32), count)[order]
+    del order
+    opens = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
     times = np.diff(opens, append=len(key))
-    text = np.repeat(np.arange(len(count)), count)[order]
+    key = key[opens]
+    contexts, words = hashes[key // len(hashes)], hashes[key % len(hashes)]
     customers = np.add.reduceat(train[text], opens, dtype=np.int64)
 
     part = _owner(contexts, partitions)
@@ -174,7 +195,10 @@ def _block_messages(held, block, partitions, frequent) -> pa.RecordBatch:
     part[split] = _owner(_dish_hashes(contexts[split], words[split]), partitions)
     order = np.argsort(part, kind="stable")
     contexts, words, customers, opens, times = (x[order] for x in (contexts, words, customers, opens, times))
-    text = text[np.repeat(opens - np.cumsum(times) + times, times) + np.arange(len(text))]
+    at = np.repeat(opens - np.cumsum(times) + times, times)
+    at += np.arange(len(text), dtype=np.int32)
+    text = text[at]
+    del at
     bounds = np.searchsorted(part[order], np.arange(partitions + 1))
     home = (block[0] + block[1]) % partitions
     to, messages = [home], [(block, [i for x in ids for i in x.to_pylist()], train, count,
@@ -240,22 +264,32 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float,
     return tables
 
 
+def _contexts(dishes: tuple) -> np.ndarray:
+    """Context of each dish in a message."""
+    return dishes[2][np.cumsum(np.unpackbits(dishes[3], count=len(dishes[4])), dtype=np.int64) - 1]
+
+
 class Restaurants:
     """The restaurants in one partition: their dishes, with context, word and customers (training
-    occurrences) of each, and the blocks that sent them."""
+    occurrences) of each, and the blocks that sent them.
+
+    The list of messages is used up, so that they do not take memory beside what is made of them."""
 
     def __init__(self, messages: list[tuple], frequent: np.ndarray):
         self.blocks = [m[:2] for m in messages]
         self.bounds = np.cumsum([0, *(len(m[4]) for m in messages)])
-        none = np.zeros(0, np.uint64)
-        contexts = np.concatenate([none, *(m[2][np.cumsum(np.unpackbits(m[3], count=len(m[4])), dtype=np.int64) - 1]
-                                           for m in messages)])
-        words = np.concatenate([none, *(m[4] for m in messages)])
-        _, first, self.dish = np.unique(_dish_hashes(contexts, words), return_index=True, return_inverse=True)
-        times = np.concatenate([none, *(m[5] for m in messages)])
-        self.customers = np.bincount(self.dish, times, len(first)).astype(np.int64)
-        names, self.context = np.unique(contexts[first], return_inverse=True)
-        self.words, self.word = np.unique(words[first], return_inverse=True)
+        hashes = np.empty(self.bounds[-1], np.uint64)
+        for m, a, b in zip(messages, self.bounds, self.bounds[1:]):
+            hashes[a:b] = _dish_hashes(_contexts(m), m[4])
+        hashes, self.dish = _distinct(hashes)
+        contexts, words, self.customers = hashes, np.empty_like(hashes), np.zeros(len(hashes), np.int64)
+        for a, b in zip(self.bounds, self.bounds[1:]):
+            m = messages.pop(0)
+            at = self.dish[a:b]  # no dish is twice in a message
+            contexts[at], words[at] = _contexts(m), m[4]
+            self.customers[at] += m[5]
+        names, self.context = _distinct(contexts)
+        self.words, self.word = _distinct(words)
         self.split, self.split_at = _places(names, frequent)
         self.room = np.bincount(self.context, self.customers, len(names))
 
@@ -328,7 +362,7 @@ class Parent:
         self.asked = [m[0] for m in messages]
         self.bounds = np.cumsum([0, *(len(m[1]) for m in messages)])
         none = np.zeros(0, np.uint64)
-        words, self.word = np.unique(np.concatenate([none, *(m[1] for m in messages)]), return_inverse=True)
+        words, self.word = _distinct(np.concatenate([none, *(m[1] for m in messages)]))
         self.customers, self.times = (
             np.bincount(self.word, np.concatenate([none, *(m[i] for m in messages)]), len(words)).astype(np.int64)
             for i in (2, 3))

@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,20 @@ def test_restaurants_after_frequent_words_are_split(table):
     sizes = pitman_yor._messages(docs, 8, frequent).map(
         lambda m: (m[0], len(m[1][1]) if m[1][0] == "dishes" else 0)).reduceByKey(int.__add__).values().collect()
     assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+
+
+def test_restaurants_take_little_memory_beside_the_messages():
+    pick, none = np.random.default_rng(1), np.zeros(0, np.uint64)
+    contexts = pick.integers(0, 1 << 63, 4000, np.uint64)
+    words = pick.integers(0, 1 << 63, 50, np.uint64)
+    new = np.packbits(np.arange(200_000) % 50 == 0)
+    tracemalloc.start()
+    messages = [((0, i), 0, contexts.copy(), new.copy(), np.tile(words, 4000), np.full(200_000, i, np.uint8))
+                for i in range(10)]
+    sent = tracemalloc.get_traced_memory()[0]
+    tracemalloc.reset_peak()
+    here = pitman_yor.Restaurants(messages, none)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(here.customers) == 200_000 and set(here.customers) == {45}
+    assert peak - sent < 32 * 2_000_000  # bytes for each dish sent
